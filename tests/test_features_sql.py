@@ -29,3 +29,11 @@ CASES = [
 def test_feature_matches_sql(spark, scale, name, sql):
     root = data_dir(scale)
     assert_same(getattr(features, name)(spark, root), duck(root), sql)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_interval_trade_range(spark, scale):
+    from tidemark.plans import maker, maker_sql
+
+    root = data_dir(scale)
+    assert_same(maker.interval_trade_range(spark, root), duck(root), maker_sql.INTERVAL_TRADE_RANGE_SQL)
