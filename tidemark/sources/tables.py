@@ -69,8 +69,21 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def tune(spark: SparkSession) -> None:
+    """Session settings the multi-way as-of plans need.
+
+    Constraint propagation infers filters from every alias of every join
+    input; over a join of a dozen feeds with forty derived columns those
+    constraint sets grow combinatorially and exhaust the driver, while the
+    inferred filters prune nothing here (the series keys are already equi-join
+    keys).
+    """
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one stored table with its declared schema."""
+    """Read one stored table with its declared schema (and apply ``tune``)."""
+    tune(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
