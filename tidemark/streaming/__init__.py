@@ -1,0 +1,8 @@
+"""Structured Streaming jobs: feed ingest, feed health, live bars, live features and decisions."""
+
+from tidemark.streaming.bars import stream_bars
+from tidemark.streaming.health import feed_health
+from tidemark.streaming.ingest import ingest_feed
+from tidemark.streaming.live import stream_features, stream_signals
+
+__all__ = ["ingest_feed", "feed_health", "stream_bars", "stream_features", "stream_signals"]
