@@ -1,7 +1,7 @@
 """Feed health: receipt lag and silent gaps per feed, from the message stream.
 
 The stream keeps, per message, only its feed, receipt time and payload
-lag, with redelivered copies dropped within a watermark; the health table
+lag, with redelivered copies dropped exactly once per key; the health table
 is then an exact batch aggregation over that narrow log, so it equals the
 batch definition whatever order messages arrived in.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.series import lag_lead, with_index
 from tidemark.sources.feed import MESSAGE_KEY, distinct_messages, whole_number
 from tidemark.sources.tables import read_table
-from tidemark.streaming.ingest import output_root, read_messages, stream_glob
+from tidemark.streaming.ingest import message_keys, output_root, read_messages, stream_glob
 
 SILENCE_MS = 120_000
 
@@ -50,8 +50,15 @@ def feed_health(spark: SparkSession, root: str, out_root: str | None = None) ->
     """Per feed: messages, first and last receipt, silences over 120 s, largest gap and payload lag."""
     out_root = out_root or output_root(spark, "feed-log")
 
+    seen = message_keys(out_root)
+
     def write_batch(df: DataFrame, batch_id: int) -> None:
-        message_log(df).write.mode("overwrite").parquet(f"{out_root}/log/batch={batch_id}")
+        fresh = seen.fresh(df, batch_id).persist()
+        try:
+            message_log(fresh).write.mode("overwrite").parquet(f"{out_root}/log/batch={batch_id}")
+            seen.commit(fresh, batch_id)
+        finally:
+            fresh.unpersist()
 
     q = (read_messages(spark, stream_glob(root, "feed_messages")).writeStream.foreachBatch(write_batch)
          .option("checkpointLocation", f"{out_root}/_checkpoint").trigger(availableNow=True).start())

@@ -207,7 +207,16 @@ def _step(decide: bool):
     return fn
 
 
+#: Redelivered copies are recognised within this receipt-time window; a live
+#: buffer has moved on long before, so older stragglers are dropped.
+REDELIVERY_WINDOW = "1 hour"
+
+
 def live_stream(messages: DataFrame, decide: bool) -> DataFrame:
+    receipt = F.timestamp_millis(F.substring_index("entry_id", "-", 1).try_cast("long"))
+    messages = (messages.withColumn("_receipt_ts", F.coalesce(receipt, F.timestamp_millis(F.lit(0))))
+                .withWatermark("_receipt_ts", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(["stream_key", "entry_id"])
+                .drop("_receipt_ts"))
     ev = events(messages)
     return ev.groupBy("exchange_id", "symbol").applyInPandasWithState(
         _step(decide), DECISION_SCHEMA if decide else FEATURE_SCHEMA, "state string", "append",
