@@ -33,20 +33,25 @@ _MAX = int(np.iinfo(np.int64).max)
 _MIN = int(np.iinfo(np.int64).min)
 
 
-def _next_kept(t: np.ndarray, r: np.ndarray) -> np.ndarray:
-    """Index of the next kept row after each row, ``len(t)`` when none."""
-    nxt = np.searchsorted(t, r, side="left")
-    return np.maximum(nxt, np.arange(1, len(t) + 1))
+def _chain_helpers():
+    """The chain arithmetic, built inside a function so that the task
+    functions carry it with them and executors need no package import."""
 
+    def next_kept(t: np.ndarray, r: np.ndarray) -> np.ndarray:
+        """Index of the next kept row after each row, ``len(t)`` when none."""
+        nxt = np.searchsorted(t, r, side="left")
+        return np.maximum(nxt, np.arange(1, len(t) + 1))
 
-def _exit_release(nxt: np.ndarray, r: np.ndarray) -> np.ndarray:
-    """Release time of the last kept row of the chain starting at each row."""
-    m = len(r)
-    out = np.empty(m, dtype=np.int64)
-    for k in range(m - 1, -1, -1):
-        j = nxt[k]
-        out[k] = out[j] if j < m else r[k]
-    return out
+    def exit_release(nxt: np.ndarray, r: np.ndarray) -> np.ndarray:
+        """Release time of the last kept row of the chain starting at each row."""
+        m = len(r)
+        out = np.empty(m, dtype=np.int64)
+        for k in range(m - 1, -1, -1):
+            j = nxt[k]
+            out[k] = out[j] if j < m else r[k]
+        return out
+
+    return next_kept, exit_release
 
 
 def select_sequential(df: DataFrame, keys: Sequence[str], order: Sequence[str], release: str,
@@ -68,6 +73,8 @@ def select_sequential(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)).alias("_bound"))
     with_bound = narrow.join(bound, keys + ["_slice"])
 
+    _next_kept, _exit_release = _chain_helpers()
+    lowest, highest = _MIN, _MAX
     types = {f.name: f.dataType.simpleString() for f in narrow.schema.fields}
     key_ddl = ", ".join(f"{k} {types[k]}" for k in keys)
 
@@ -77,9 +84,9 @@ def select_sequential(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         r = pdf["_rel"].to_numpy(np.int64)
         b = pdf["_bound"].iloc[0]
         exit_rel = _exit_release(_next_kept(t, r), r)
-        prev_t = np.r_[_MIN, t[:-1]]
+        prev_t = np.r_[lowest, t[:-1]]
         first_of_time = np.r_[True, t[1:] != t[:-1]]
-        reachable = prev_t < (int(b) if pd.notna(b) else _MIN)
+        reachable = prev_t < (int(b) if pd.notna(b) else lowest)
         reachable[0] = True
         cand = np.flatnonzero(first_of_time & reachable)
         res = pd.DataFrame({"_lo": prev_t[cand], "_hi": t[cand], "_exit": exit_rel[cand]})
@@ -93,7 +100,7 @@ def select_sequential(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
     def resolve(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["_slice", "_hi"], kind="mergesort")
-        theta = _MIN + 1
+        theta = lowest + 1
         slices, thetas = [], []
         for s, g in pdf.groupby("_slice", sort=True):
             slices.append(s)
@@ -118,7 +125,7 @@ def select_sequential(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         theta = int(pdf["_theta"].iloc[0])
         nxt = _next_kept(t, r)
         kept = []
-        k = int(np.searchsorted(t, theta, side="left")) if theta < _MAX else len(t)
+        k = int(np.searchsorted(t, theta, side="left")) if theta < highest else len(t)
         while k < len(t):
             kept.append(k)
             k = int(nxt[k])

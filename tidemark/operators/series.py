@@ -49,9 +49,12 @@ def with_index(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: s
     slices, not rows.
     """
     keys = list(keys)
-    s = slice_col(time_col, slice_ms)
-    sliced = df.withColumn("_slice", s)
-    counts = sliced.groupBy(*keys, "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    sliced = df.withColumn("_slice", slice_col(time_col, slice_ms))
+    ranked = sliced.withColumn(
+        "_rn", F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*order)))
+    # slice sizes from the ranked rows themselves: same partitioning, so the
+    # input is shuffled once and the size table needs no second scan
+    counts = ranked.groupBy(*keys, "_slice").agg(F.max("_rn").alias("_n"))
     offsets = counts.select(
         *keys, "_slice",
         F.coalesce(
@@ -61,9 +64,6 @@ def with_index(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: s
             F.lit(0),
         ).alias("_off"),
     )
-    ranked = sliced.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*order))
-    )
     return (
         ranked.join(offsets, keys + ["_slice"])
         .withColumn(name, (F.col("_off") + F.col("_rn") - 1).cast("long"))
@@ -147,20 +147,23 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], slice_expr
     w_in = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     order_key = F.struct(*[F.col(c) for c in order])
 
-    part_aggs = []
+    out = base
     for i, (name, (kind, _)) in enumerate(aggs.items()):
         v = F.col(f"_v{i}")
         if kind == "sum":
-            part_aggs.append(F.sum(v).alias(f"_p{i}"))
+            out = out.withColumn(f"_r{i}", F.sum(v).over(w_in))
         elif kind in ("max", "any"):
-            part_aggs.append(F.max(v).alias(f"_p{i}"))
+            out = out.withColumn(f"_r{i}", F.max(v).over(w_in))
         elif kind == "min":
-            part_aggs.append(F.min(v).alias(f"_p{i}"))
+            out = out.withColumn(f"_r{i}", F.min(v).over(w_in))
         elif kind == "last":
-            part_aggs.append(F.max_by(v, F.when(v.isNotNull(), order_key)).alias(f"_p{i}"))
+            out = out.withColumn(f"_r{i}", F.last(v, ignorenulls=True).over(w_in))
         else:
             raise ValueError(f"unknown running aggregate {kind}")
-    totals = base.groupBy(*keys, "_slice").agg(*part_aggs)
+    # each slice's total is its last running value: computed from the
+    # windowed rows, which share their partitioning, so the input is read once
+    totals = out.groupBy(*keys, "_slice").agg(
+        *[F.max_by(F.col(f"_r{i}"), order_key).alias(f"_p{i}") for i in range(len(aggs))])
     w_prev = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = []
     for i, (name, (kind, _)) in enumerate(aggs.items()):
@@ -175,17 +178,6 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], slice_expr
             carry_cols.append(F.last(p, ignorenulls=True).over(w_prev).alias(f"_c{i}"))
     carry = totals.select(*keys, "_slice", *carry_cols)
 
-    out = base
-    for i, (name, (kind, _)) in enumerate(aggs.items()):
-        v = F.col(f"_v{i}")
-        if kind == "sum":
-            out = out.withColumn(f"_r{i}", F.sum(v).over(w_in))
-        elif kind in ("max", "any"):
-            out = out.withColumn(f"_r{i}", F.max(v).over(w_in))
-        elif kind == "min":
-            out = out.withColumn(f"_r{i}", F.min(v).over(w_in))
-        else:
-            out = out.withColumn(f"_r{i}", F.last(v, ignorenulls=True).over(w_in))
     out = out.join(carry, keys + ["_slice"])
     for i, (name, (kind, _)) in enumerate(aggs.items()):
         r, c = F.col(f"_r{i}"), F.col(f"_c{i}")

@@ -15,6 +15,7 @@ from tidemark.operators.asof import Side, asof_join
 from tidemark.operators.sampling import select_sequential
 from tidemark.operators.series import BOOK_ORDER, DAY_MS, SERIES, running
 from tidemark.plans.research import ENTRY_THRESHOLDS, HORIZONS, study_rows
+from tidemark.session import reuse
 
 BOOK_ID = SERIES + BOOK_ORDER
 TAKE_PROFIT_BPS = 8.0
@@ -108,7 +109,7 @@ def first_touch_exits(spark: SparkSession, root: str) -> DataFrame:
 
 def trend_backtest_rows(rows: DataFrame) -> DataFrame:
     """Non-overlapping trades: an entry is taken when flat and a cooldown past the last exit."""
-    cands = first_touch(rows, rows.where(signal_col() == 1))
+    cands = reuse(first_touch(rows, rows.where(signal_col() == 1)))
     cands = cands.withColumn("_release", F.col("exit_ts") + COOLDOWN_MS)
     taken = select_sequential(cands, SERIES, BOOK_ORDER, "_release")
     return taken.where(F.col("exit_ts").isNotNull()).select(*BOOK_ID, *EXIT_COLUMNS)
@@ -120,6 +121,7 @@ def trend_backtest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drawdown_halt_rows(trades: DataFrame, limit: float = HALT_DRAWDOWN) -> DataFrame:
+    trades = reuse(trades)
     order = ["exit_ts", "timestamp", "local_timestamp", "nonce"]
     day = F.floor(F.col("exit_ts") / DAY_MS)
     c = running(trades, SERIES, order, day, {"cum_return": ("sum", F.col("net_bps") / 1e4)})

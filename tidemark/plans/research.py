@@ -77,7 +77,8 @@ def study_rows(spark: SparkSession, root: str, extra_depths: bool = False) -> Da
     out = forward_return_cols(ix, HORIZONS, rows_per_second=10)
     if not extra_depths:
         out = out.drop("swap_obi_3", "swap_obi_5", "spot_obi_3", "spot_obi_5")
-    return out
+    # every study job reads this table several times; materialise it once
+    return reuse(out)
 
 
 def research_features(spark: SparkSession, root: str) -> DataFrame:
@@ -212,7 +213,7 @@ def threshold_research_study(spark: SparkSession, root: str) -> tuple[DataFrame,
     """The study end to end: (best five sets per horizon with raw values, trend backtest)."""
     from tidemark.plans.backtest import trend_backtest_rows
 
-    rows = reuse(study_rows(spark, root))
+    rows = study_rows(spark, root)
     best = top_sets(threshold_search_rows(quantile_rank_rows(rows)))
     raw = quantile_thresholds_rows(spark, rows)
     for f in STUDY_FEATURES:

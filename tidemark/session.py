@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,10 +51,14 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def reuse(df: DataFrame) -> DataFrame:
     """Materialise a frame that several later plans read.
 
-    With a shared checkpoint folder the lineage is cut by a reliable
-    checkpoint, so a lost executor does not force a recompute from the scan.
-    Without one the frame is persisted to memory and disk.
+    With a shared checkpoint folder the frame is written once as a Parquet
+    table there and read back: the lineage is cut, a lost executor does not
+    force a recompute from the scans, and later plans see the table's real
+    size.  Without one the frame is persisted to memory and disk.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+    base = checkpoint_dir(df.sparkSession)
+    if base:
+        path = f"{base.rstrip('/')}/tables/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return df.sparkSession.read.parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)

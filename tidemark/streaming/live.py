@@ -71,92 +71,93 @@ def events(messages: DataFrame) -> DataFrame:
     return books.unionByName(trades).unionByName(derivs)
 
 
-def _ofi(buf: list, window: int) -> float:
-    if not buf:
-        return 0.0
-    start = buf[-1][0] - window
-    total = 0.0
-    for prev, cur in zip(buf, buf[1:]):
-        if prev[0] < start:
-            continue
-        pbp, pbv, pap, pav = prev[1:5]
-        bp, bv, ap, av = cur[1:5]
-        if None in (pbp, pbv, pap, pav, bp, bv, ap, av):
-            continue
-        bid = bv if bp > pbp else (bv - pbv if bp == pbp else -pbv)
-        ask = -av if ap < pap else (pav - av if ap == pap else pav)
-        total += bid + ask
-    return total
-
-
-def _flow(buf: list, window: int) -> float:
-    if not buf:
-        return 0.0
-    start = buf[-1][0] - window
-    return float(sum(x[1] for x in buf if x[0] >= start and x[1] is not None))
-
-
-def _ready(buf: list) -> bool:
-    return bool(buf) and buf[-1][0] - buf[0][0] >= READY_MS
-
-
-def _features(bufs: dict) -> dict | None:
-    if not all(_ready(bufs[f]) for f in ("book_spot", "book_swap", "trade_spot", "trade_swap")):
-        return None
-    sw, sp = bufs["book_swap"][-1], bufs["book_spot"][-1]
-    return {
-        "best_bid": sw[1], "best_ask": sw[3], "micro_price_future": sw[8], "mid_price_future": sw[7],
-        "mid_price_spot": sp[7], "spread_future": sw[9], "spot_obi_l1": sp[5], "spot_obi_l5": sp[6],
-        "future_obi_l1": sw[5], "future_obi_l5": sw[6],
-        "mark_price": bufs["mark"][-1][1] if bufs["mark"] else None,
-        "open_interest": bufs["oi"][-1][1] if bufs["oi"] else None,
-        "spot_ob_ofi_1s": _ofi(bufs["book_spot"], 1000), "spot_ob_ofi_2s": _ofi(bufs["book_spot"], 2000),
-        "future_ob_ofi_1s": _ofi(bufs["book_swap"], 1000), "future_ob_ofi_2s": _ofi(bufs["book_swap"], 2000),
-        "future_trade_flow_1s": _flow(bufs["trade_swap"], 1000), "future_trade_flow_2s": _flow(bufs["trade_swap"], 2000),
-        "spot_trade_flow_1s": _flow(bufs["trade_spot"], 1000), "spot_trade_flow_2s": _flow(bufs["trade_spot"], 2000),
-        "_book_ts": max(sw[0], sp[0]),
-    }
-
-
-def _value(x):
-    return None if x is None or (isinstance(x, float) and pd.isna(x)) else float(x)
-
-
-def _push(bufs: dict, r) -> None:
-    feed = r.feed
-    if feed.startswith("book"):
-        item = [int(r.timestamp)] + [_value(getattr(r, c)) for c in ("bp", "bv", "ap", "av", "obi1", "obi5", "mid",
-                                                                      "micro", "spread")]
-    elif feed.startswith("trade"):
-        item = [int(r.timestamp), _value(r.flow)]
-    elif feed == "mark":
-        item = [int(r.timestamp), _value(r.mark)]
-    else:
-        item = [int(r.timestamp), _value(r.oi)]
-    buf = bufs[feed]
-    buf.append(item)
-    now = item[0]
-    while buf and buf[0][0] < now - BUFFER_MS:
-        buf.pop(0)
-
-
-def _edge(f: dict) -> tuple[float, float, int]:
-    swap_l1, spot_l1 = f["future_obi_l1"], f["spot_obi_l1"]
-    ofi, flow = f["future_ob_ofi_1s"], f["future_trade_flow_1s"]
-    p = EDGE_POINTS
-
-    def gt(x, v):
-        return x is not None and x > v
-
-    edge = (p["swap_l1"] * gt(swap_l1, 0.70) + p["swap_l1_strong"] * gt(swap_l1, 0.85) + p["spot_l1"] * gt(spot_l1, 0.70)
-            + p["ofi"] * gt(ofi, 0) + p["flow"] * gt(flow, 0))
-    net = edge - COST_BPS
-    complete = None not in (swap_l1, spot_l1, ofi, flow)
-    go = complete and net >= MIN_NET_BPS and gt(swap_l1, 0.70) and gt(spot_l1, 0.70) and gt(ofi, 0) and gt(flow, 0)
-    return float(edge), float(net), int(go)
-
-
 def _step(decide: bool):
+    """The per-series state function.  Its helpers are defined inside it, so
+    the function carries them to the executors by value."""
+
+    def _ofi(buf: list, window: int) -> float:
+        if not buf:
+            return 0.0
+        start = buf[-1][0] - window
+        total = 0.0
+        for prev, cur in zip(buf, buf[1:]):
+            if prev[0] < start:
+                continue
+            pbp, pbv, pap, pav = prev[1:5]
+            bp, bv, ap, av = cur[1:5]
+            if None in (pbp, pbv, pap, pav, bp, bv, ap, av):
+                continue
+            bid = bv if bp > pbp else (bv - pbv if bp == pbp else -pbv)
+            ask = -av if ap < pap else (pav - av if ap == pap else pav)
+            total += bid + ask
+        return total
+
+
+    def _flow(buf: list, window: int) -> float:
+        if not buf:
+            return 0.0
+        start = buf[-1][0] - window
+        return float(sum(x[1] for x in buf if x[0] >= start and x[1] is not None))
+
+
+    def _ready(buf: list) -> bool:
+        return bool(buf) and buf[-1][0] - buf[0][0] >= READY_MS
+
+
+    def _features(bufs: dict) -> dict | None:
+        if not all(_ready(bufs[f]) for f in ("book_spot", "book_swap", "trade_spot", "trade_swap")):
+            return None
+        sw, sp = bufs["book_swap"][-1], bufs["book_spot"][-1]
+        return {
+            "best_bid": sw[1], "best_ask": sw[3], "micro_price_future": sw[8], "mid_price_future": sw[7],
+            "mid_price_spot": sp[7], "spread_future": sw[9], "spot_obi_l1": sp[5], "spot_obi_l5": sp[6],
+            "future_obi_l1": sw[5], "future_obi_l5": sw[6],
+            "mark_price": bufs["mark"][-1][1] if bufs["mark"] else None,
+            "open_interest": bufs["oi"][-1][1] if bufs["oi"] else None,
+            "spot_ob_ofi_1s": _ofi(bufs["book_spot"], 1000), "spot_ob_ofi_2s": _ofi(bufs["book_spot"], 2000),
+            "future_ob_ofi_1s": _ofi(bufs["book_swap"], 1000), "future_ob_ofi_2s": _ofi(bufs["book_swap"], 2000),
+            "future_trade_flow_1s": _flow(bufs["trade_swap"], 1000), "future_trade_flow_2s": _flow(bufs["trade_swap"], 2000),
+            "spot_trade_flow_1s": _flow(bufs["trade_spot"], 1000), "spot_trade_flow_2s": _flow(bufs["trade_spot"], 2000),
+            "_book_ts": max(sw[0], sp[0]),
+        }
+
+
+    def _value(x):
+        return None if x is None or (isinstance(x, float) and pd.isna(x)) else float(x)
+
+
+    def _push(bufs: dict, r) -> None:
+        feed = r.feed
+        if feed.startswith("book"):
+            item = [int(r.timestamp)] + [_value(getattr(r, c)) for c in ("bp", "bv", "ap", "av", "obi1", "obi5", "mid",
+                                                                          "micro", "spread")]
+        elif feed.startswith("trade"):
+            item = [int(r.timestamp), _value(r.flow)]
+        elif feed == "mark":
+            item = [int(r.timestamp), _value(r.mark)]
+        else:
+            item = [int(r.timestamp), _value(r.oi)]
+        buf = bufs[feed]
+        buf.append(item)
+        now = item[0]
+        while buf and buf[0][0] < now - BUFFER_MS:
+            buf.pop(0)
+
+
+    def _edge(f: dict) -> tuple[float, float, int]:
+        swap_l1, spot_l1 = f["future_obi_l1"], f["spot_obi_l1"]
+        ofi, flow = f["future_ob_ofi_1s"], f["future_trade_flow_1s"]
+        p = EDGE_POINTS
+
+        def gt(x, v):
+            return x is not None and x > v
+
+        edge = (p["swap_l1"] * gt(swap_l1, 0.70) + p["swap_l1_strong"] * gt(swap_l1, 0.85) + p["spot_l1"] * gt(spot_l1, 0.70)
+                + p["ofi"] * gt(ofi, 0) + p["flow"] * gt(flow, 0))
+        net = edge - COST_BPS
+        complete = None not in (swap_l1, spot_l1, ofi, flow)
+        go = complete and net >= MIN_NET_BPS and gt(swap_l1, 0.70) and gt(spot_l1, 0.70) and gt(ofi, 0) and gt(flow, 0)
+        return float(edge), float(net), int(go)
     def fn(key, pdfs: Iterator[pd.DataFrame], state):
         if state.exists:
             saved = json.loads(state.get[0])
