@@ -37,3 +37,18 @@ def test_interval_trade_range(spark, scale):
 
     root = data_dir(scale)
     assert_same(maker.interval_trade_range(spark, root), duck(root), maker_sql.INTERVAL_TRADE_RANGE_SQL)
+
+
+MORE = [
+    ("signed_trades", "SIGNED_TRADES_SQL"),
+    ("basis_premium", "BASIS_PREMIUM_SQL"),
+    ("realized_volatility", "REALIZED_VOLATILITY_SQL"),
+    ("volatility_regime", "VOLATILITY_REGIME_SQL"),
+]
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+@pytest.mark.parametrize("name,const", MORE, ids=[m[0] for m in MORE])
+def test_more_features_match_sql(spark, scale, name, const):
+    root = data_dir(scale)
+    assert_same(getattr(features, name)(spark, root), duck(root), getattr(features_sql, const), rel=1e-6)

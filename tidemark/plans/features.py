@@ -194,10 +194,15 @@ def volatility_regime(spark: SparkSession, root: str, window_ms: int = HOUR_MS,
     n = F.col("_hin") - F.coalesce(F.col("_lon"), F.lit(0))
     s1 = F.col("_his1") - F.coalesce(F.col("_los1"), F.lit(0.0))
     s2 = F.col("_his2") - F.coalesce(F.col("_los2"), F.lit(0.0))
+    # A difference of running sums carries rounding of the order of the
+    # running total; a variance below that floor is indistinguishable from
+    # zero and is reported as zero (a flat hour has no dispersion).
+    var = s2 / n - (s1 / n) * (s1 / n)
+    floor = F.lit(8 * 2.220446049250313e-16) * F.abs(F.col("_his2")) / n
     tw = tw.select(
         *BOOK_ID,
         (s1 / n + F.col("_c")).alias("bid_mean_1h"),
-        F.greatest(s2 / n - (s1 / n) * (s1 / n), F.lit(0.0)).alias("bid_var_1h"),
+        F.when(var > floor, var).otherwise(F.lit(0.0)).alias("bid_var_1h"),
     ).withColumn("bid_std_1h", F.sqrt("bid_var_1h")).withColumn(
         "cv", F.try_divide(F.col("bid_std_1h"), F.col("bid_mean_1h")) * 100)
     ix = with_index(tw, SERIES, BOOK_ORDER)

@@ -244,3 +244,70 @@ SELECT u.exchange_id, u.symbol, u.timestamp, u.local_timestamp, u.nonce,
      AND x.timestamp BETWEEN u.ut - 2000 AND u.ut) AS flow_2s
 FROM u
 """
+
+SIGNED_TRADES_SQL = f"""
+WITH {_TRADES}
+SELECT exchange_id, mkt_type, symbol, trade_id, timestamp, price * amount AS turnover,
+       CASE WHEN side = 'buy' THEN 1 ELSE -1 END AS sign,
+       CASE WHEN side = 'buy' THEN 1 ELSE -1 END * amount AS signed_amount,
+       CASE WHEN side = 'buy' THEN 1 ELSE -1 END * price * amount AS signed_turnover
+FROM trades
+"""
+
+BASIS_PREMIUM_SQL = f"""
+WITH {_SWAP}, spot AS (SELECT DISTINCT * FROM orderbook_spot), mark AS (SELECT DISTINCT * FROM mark_price_swap),
+j AS (
+  SELECT s.exchange_id, s.symbol, s.timestamp, s.local_timestamp, s.nonce, s.mid AS swap_mid,
+    (SELECT arg_max((p.bid_prices[1] + p.ask_prices[1]) / 2, (p.timestamp, p.local_timestamp, p.nonce)) FROM spot p
+      WHERE p.exchange_id = s.exchange_id AND p.symbol = s.symbol AND p.timestamp <= s.timestamp) AS spot_mid,
+    (SELECT arg_max(m.mark_price, (m.timestamp, m.local_timestamp)) FROM mark m
+      WHERE m.exchange_id = s.exchange_id AND m.symbol = s.symbol AND m.timestamp <= s.timestamp) AS mark_price
+  FROM swap s
+)
+SELECT *, coalesce(swap_mid - spot_mid, 0) AS basis, swap_mid - mark_price AS premium FROM j
+"""
+
+REALIZED_VOLATILITY_SQL = f"""
+WITH {_SWAP}, sec AS (
+  SELECT exchange_id, symbol, ((timestamp + 999) // 1000) * 1000 AS second_end,
+         arg_max(mid, (timestamp, local_timestamp, nonce)) AS mid
+  FROM swap WHERE mid IS NOT NULL GROUP BY ALL
+), r AS (
+  SELECT *, ln(mid / lag(mid) OVER (PARTITION BY exchange_id, symbol ORDER BY second_end)) AS r FROM sec
+), w AS (
+  SELECT exchange_id, symbol, second_end,
+    count(r) OVER (PARTITION BY exchange_id, symbol ORDER BY second_end RANGE BETWEEN 59999 PRECEDING AND CURRENT ROW) AS n1,
+    sum(r * r) OVER (PARTITION BY exchange_id, symbol ORDER BY second_end RANGE BETWEEN 59999 PRECEDING AND CURRENT ROW) AS s1,
+    count(r) OVER (PARTITION BY exchange_id, symbol ORDER BY second_end RANGE BETWEEN 299999 PRECEDING AND CURRENT ROW) AS n5,
+    sum(r * r) OVER (PARTITION BY exchange_id, symbol ORDER BY second_end RANGE BETWEEN 299999 PRECEDING AND CURRENT ROW) AS s5,
+    count(r) OVER (PARTITION BY exchange_id, symbol ORDER BY second_end RANGE BETWEEN 899999 PRECEDING AND CURRENT ROW) AS n15,
+    sum(r * r) OVER (PARTITION BY exchange_id, symbol ORDER BY second_end RANGE BETWEEN 899999 PRECEDING AND CURRENT ROW) AS s15,
+    count(r) OVER (PARTITION BY exchange_id, symbol ORDER BY second_end RANGE BETWEEN 3599999 PRECEDING AND CURRENT ROW) AS n60,
+    sum(r * r) OVER (PARTITION BY exchange_id, symbol ORDER BY second_end RANGE BETWEEN 3599999 PRECEDING AND CURRENT ROW) AS s60
+  FROM r
+)
+SELECT exchange_id, symbol, second_end,
+  CASE WHEN n1 >= 59 THEN sqrt(greatest(0, s1)) * 1e4 END AS rv_1m,
+  CASE WHEN n5 >= 294 THEN sqrt(greatest(0, s5)) * 1e4 END AS rv_5m,
+  CASE WHEN n15 >= 882 THEN sqrt(greatest(0, s15)) * 1e4 END AS rv_15m,
+  CASE WHEN n60 >= 3528 THEN sqrt(greatest(0, s60)) * 1e4 END AS rv_60m
+FROM w
+"""
+
+VOLATILITY_REGIME_SQL = f"""
+WITH {_SWAP}, b AS (SELECT *, bid_prices[1] AS bid FROM swap WHERE len(bid_prices) > 0),
+h AS (
+  SELECT *, avg(bid) OVER w AS bid_mean_1h, var_pop(bid) OVER w AS bid_var_1h,
+         min(timestamp) OVER (PARTITION BY exchange_id, symbol) AS first_ts
+  FROM b WINDOW w AS (PARTITION BY exchange_id, symbol ORDER BY timestamp
+                      RANGE BETWEEN 3599999 PRECEDING AND CURRENT ROW)
+), c AS (SELECT *, sqrt(bid_var_1h) AS bid_std_1h, sqrt(bid_var_1h) / bid_mean_1h * 100 AS cv FROM h),
+z AS (
+  SELECT *, count(*) OVER w AS zn, avg(cv) OVER w AS zm, stddev_pop(cv) OVER w AS zs
+  FROM c WINDOW w AS (PARTITION BY exchange_id, symbol ORDER BY timestamp, local_timestamp, nonce
+                      ROWS BETWEEN 99 PRECEDING AND CURRENT ROW)
+)
+SELECT exchange_id, symbol, timestamp, local_timestamp, nonce, bid_mean_1h, bid_var_1h, bid_std_1h, cv,
+  CASE WHEN zn = 100 AND zs <> 0 THEN (cv - zm) / zs END AS cv_z
+FROM z WHERE timestamp >= first_ts + 3600000
+"""
