@@ -128,7 +128,7 @@ TRAILING_RETURNS_SQL = f"""
 WITH {_SWAP}, m AS (SELECT unnest([1, 5, 15, 60]) AS minutes),
 pairs AS (
   SELECT s.exchange_id, s.symbol, s.timestamp, s.local_timestamp, s.nonce, m.minutes, s.mid,
-         (SELECT arg_max(p.mid, (p.timestamp, p.local_timestamp, p.nonce)) FROM swap p
+         (SELECT arg_max_null(p.mid, (p.timestamp, p.local_timestamp, p.nonce)) FROM swap p
            WHERE p.exchange_id = s.exchange_id AND p.symbol = s.symbol
              AND p.timestamp <= s.timestamp - m.minutes * 60000) AS past,
          (SELECT count(*) FROM swap p
@@ -258,7 +258,7 @@ BASIS_PREMIUM_SQL = f"""
 WITH {_SWAP}, spot AS (SELECT DISTINCT * FROM orderbook_spot), mark AS (SELECT DISTINCT * FROM mark_price_swap),
 j AS (
   SELECT s.exchange_id, s.symbol, s.timestamp, s.local_timestamp, s.nonce, s.mid AS swap_mid,
-    (SELECT arg_max((p.bid_prices[1] + p.ask_prices[1]) / 2, (p.timestamp, p.local_timestamp, p.nonce)) FROM spot p
+    (SELECT arg_max_null((p.bid_prices[1] + p.ask_prices[1]) / 2, (p.timestamp, p.local_timestamp, p.nonce)) FROM spot p
       WHERE p.exchange_id = s.exchange_id AND p.symbol = s.symbol AND p.timestamp <= s.timestamp) AS spot_mid,
     (SELECT arg_max(m.mark_price, (m.timestamp, m.local_timestamp)) FROM mark m
       WHERE m.exchange_id = s.exchange_id AND m.symbol = s.symbol AND m.timestamp <= s.timestamp) AS mark_price
