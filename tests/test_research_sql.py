@@ -17,3 +17,11 @@ CASES = [(research.research_features, research_sql.RESEARCH_FEATURES_SQL),
 def test_matches_sql(spark, scale, fn, sql):
     root = data_dir(scale)
     assert_same(fn(spark, root), duck(root), sql)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_imbalance_study_and_deciles(spark, scale):
+    root = data_dir(scale)
+    con = duck(root)
+    assert_same(research.imbalance_return_study(spark, root), con, research_sql.IMBALANCE_RETURN_STUDY_SQL)
+    assert_same(research.quantile_returns(spark, root), con, research_sql.QUANTILE_RETURNS_SQL)

@@ -82,3 +82,39 @@ SELECT account_id, received_ms, count(*) AS positions,
   sum(abs(notional) / CASE WHEN symbol LIKE 'BTC/%' OR symbol LIKE 'ETH/%' THEN 5.0 ELSE 2.0 END) AS required_margin
 FROM first GROUP BY ALL
 """
+
+NORMALIZE_ORDERS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM venue_replies WHERE json_valid(payload) AND kind = 'order')
+SELECT account_id, received_ms, TRY_CAST(json_extract_string(payload, '$.timestamp') AS BIGINT) AS ts,
+  json_extract_string(payload, '$.id') AS order_id, json_extract_string(payload, '$.clientOrderId') AS client_order_id,
+  json_extract_string(payload, '$.symbol') AS symbol, 'swap' AS mkt_type, json_extract_string(payload, '$.side') AS side,
+  CASE WHEN json_extract_string(payload, '$.side') = 'buy' THEN 'long' ELSE 'short' END AS position_side,
+  json_extract_string(payload, '$.type') AS order_type, json_extract_string(payload, '$.status') AS status,
+  coalesce(nullif(TRY_CAST(json_extract_string(payload, '$.price') AS DOUBLE), 0),
+           nullif(TRY_CAST(json_extract_string(payload, '$.average') AS DOUBLE), 0), 0) AS price,
+  TRY_CAST(json_extract_string(payload, '$.amount') AS DOUBLE) AS amount,
+  coalesce(nullif(TRY_CAST(json_extract_string(payload, '$.cost') AS DOUBLE), 0), 0) AS notional_usd,
+  TRY_CAST(json_extract_string(payload, '$.reduceOnly') AS BOOLEAN) AS reduce_only
+FROM r
+"""
+
+EQUITY_CURVE_SQL = """
+WITH r AS (SELECT DISTINCT * FROM venue_replies WHERE json_valid(payload) AND kind = 'fill'),
+f AS (
+  SELECT account_id, json_extract_string(payload, '$.symbol') AS symbol, json_extract_string(payload, '$.id') AS fill_id,
+    TRY_CAST(json_extract_string(payload, '$.timestamp') AS BIGINT) AS ts, json_extract_string(payload, '$.side') AS side,
+    TRY_CAST(json_extract_string(payload, '$.price') AS DOUBLE) AS price,
+    TRY_CAST(json_extract_string(payload, '$.amount') AS DOUBLE) AS amount
+  FROM r
+), c AS (
+  SELECT *, sum(CASE WHEN side = 'buy' THEN -price * amount * 1.0005 ELSE price * amount * 0.9995 END) OVER w AS cash,
+    sum(CASE WHEN side = 'buy' THEN amount ELSE -amount END) OVER w AS inventory
+  FROM f WINDOW w AS (PARTITION BY account_id, symbol ORDER BY ts, fill_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), swap AS (SELECT DISTINCT exchange_id, symbol, timestamp, local_timestamp, nonce, bid_prices, ask_prices FROM orderbook_swap)
+SELECT account_id, c.symbol, fill_id, ts, cash, inventory,
+  (SELECT arg_max_null((b.bid_prices[1] + b.ask_prices[1]) / 2, (b.timestamp, b.local_timestamp, b.nonce)) FROM swap b
+    WHERE b.exchange_id = 'binance' AND b.symbol = split_part(c.symbol, ':', 1) AND b.timestamp <= c.ts) AS mid,
+  cash + inventory * (SELECT arg_max_null((b.bid_prices[1] + b.ask_prices[1]) / 2, (b.timestamp, b.local_timestamp, b.nonce))
+    FROM swap b WHERE b.exchange_id = 'binance' AND b.symbol = split_part(c.symbol, ':', 1) AND b.timestamp <= c.ts) AS equity
+FROM c
+"""

@@ -75,3 +75,62 @@ SELECT exchange_id, symbol, timestamp, local_timestamp, nonce,
         AND spot_flow_1s >= 5136.091135500001 AND spot_flow_2s >= 12682.5922802 THEN 1 ELSE 0 END AS signal
 FROM study
 """
+
+IMBALANCE_RETURN_STUDY_SQL = """
+WITH swap AS (
+  SELECT DISTINCT exchange_id, symbol, timestamp, local_timestamp, nonce, bid_prices, bid_volumes, ask_prices, ask_volumes
+  FROM orderbook_swap
+), f AS (
+  SELECT *, (bid_prices[1] + ask_prices[1]) / 2 AS mid,
+    (lead((bid_prices[1] + ask_prices[1]) / 2, 10) OVER w / ((bid_prices[1] + ask_prices[1]) / 2) - 1) * 1e4 AS fwd_1s,
+    CASE WHEN coalesce(bid_volumes[1], 0) + coalesce(ask_volumes[1], 0) <> 0 THEN
+      (coalesce(bid_volumes[1], 0) - coalesce(ask_volumes[1], 0)) / (coalesce(bid_volumes[1], 0) + coalesce(ask_volumes[1], 0)) END AS obi_1
+  FROM swap WINDOW w AS (PARTITION BY exchange_id, symbol ORDER BY timestamp, local_timestamp, nonce)
+), st AS (
+  SELECT exchange_id, symbol, trade_id, arg_min(timestamp, local_timestamp) AS timestamp,
+         arg_min(CASE WHEN side = 'buy' THEN 1 ELSE -1 END * price * amount, local_timestamp) AS sto
+  FROM trades_swap GROUP BY ALL
+), bars AS (
+  SELECT exchange_id, symbol, ((timestamp + 9999) // 10000) * 10000 AS bar_end, sum(sto) AS flow FROM st GROUP BY ALL
+), j AS (
+  SELECT f.*, (SELECT arg_max(flow, bar_end) FROM bars b WHERE b.exchange_id = f.exchange_id AND b.symbol = f.symbol
+               AND b.bar_end <= f.timestamp) AS flow_10s
+  FROM f WHERE len(bid_prices) > 0 AND len(ask_prices) > 0
+)
+SELECT exchange_id, symbol, floor(obi_1 * 10) / 10 AS bucket, count(*) AS books, avg(fwd_1s) AS avg_return_bps,
+       avg(flow_10s) AS avg_flow_10s
+FROM j GROUP BY ALL
+"""
+
+QUANTILE_RETURNS_SQL = f"""
+WITH {_STUDY}, wide AS (
+  SELECT st.*,
+    CASE WHEN list_sum(s.bid_volumes[1:3]) + list_sum(s.ask_volumes[1:3]) <> 0 THEN (list_sum(s.bid_volumes[1:3]) - list_sum(s.ask_volumes[1:3])) / (list_sum(s.bid_volumes[1:3]) + list_sum(s.ask_volumes[1:3])) END AS swap_obi_3,
+    CASE WHEN list_sum(s.bid_volumes[1:5]) + list_sum(s.ask_volumes[1:5]) <> 0 THEN (list_sum(s.bid_volumes[1:5]) - list_sum(s.ask_volumes[1:5])) / (list_sum(s.bid_volumes[1:5]) + list_sum(s.ask_volumes[1:5])) END AS swap_obi_5,
+    (SELECT arg_max_null(CASE WHEN list_sum(p.bid_volumes[1:3]) + list_sum(p.ask_volumes[1:3]) <> 0 THEN (list_sum(p.bid_volumes[1:3]) - list_sum(p.ask_volumes[1:3])) / (list_sum(p.bid_volumes[1:3]) + list_sum(p.ask_volumes[1:3])) END, (p.timestamp, p.local_timestamp, p.nonce))
+       FROM spot p WHERE p.exchange_id = st.exchange_id AND p.symbol = st.symbol AND p.timestamp <= st.timestamp) AS spot_obi_3,
+    (SELECT arg_max_null(CASE WHEN list_sum(p.bid_volumes[1:5]) + list_sum(p.ask_volumes[1:5]) <> 0 THEN (list_sum(p.bid_volumes[1:5]) - list_sum(p.ask_volumes[1:5])) / (list_sum(p.bid_volumes[1:5]) + list_sum(p.ask_volumes[1:5])) END, (p.timestamp, p.local_timestamp, p.nonce))
+       FROM spot p WHERE p.exchange_id = st.exchange_id AND p.symbol = st.symbol AND p.timestamp <= st.timestamp) AS spot_obi_5
+  FROM study st JOIN swap s USING (exchange_id, symbol, timestamp, local_timestamp, nonce)
+), long AS (
+  UNPIVOT wide ON obi_l1, spot_obi_l1, flow_1s, spot_flow_1s, swap_obi_3, swap_obi_5, spot_obi_3, spot_obi_5
+  INTO NAME feature VALUE value
+), lng AS (
+  SELECT l.exchange_id, l.symbol, l.timestamp, l.local_timestamp, l.nonce, l.feature, l.value, l.fwd_1s FROM long l
+  UNION ALL
+  SELECT exchange_id, symbol, timestamp, local_timestamp, nonce, f.feature, NULL, fwd_1s
+  FROM wide, (SELECT unnest(['obi_l1', 'spot_obi_l1', 'flow_1s', 'spot_flow_1s', 'swap_obi_3', 'swap_obi_5',
+                              'spot_obi_3', 'spot_obi_5']) AS feature) f
+  WHERE CASE f.feature WHEN 'obi_l1' THEN obi_l1 WHEN 'spot_obi_l1' THEN spot_obi_l1 WHEN 'flow_1s' THEN flow_1s
+        WHEN 'spot_flow_1s' THEN spot_flow_1s WHEN 'swap_obi_3' THEN swap_obi_3 WHEN 'swap_obi_5' THEN swap_obi_5
+        WHEN 'spot_obi_3' THEN spot_obi_3 ELSE spot_obi_5 END IS NULL
+), br AS (
+  SELECT exchange_id, symbol, feature,
+    list_distinct(quantile_cont(value, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9])) AS breaks
+  FROM lng WHERE value IS NOT NULL GROUP BY ALL
+), b AS (
+  SELECT lng.*, CASE WHEN value IS NOT NULL THEN CAST(len(list_filter(breaks, lambda x: x < value)) AS INTEGER) END AS bucket
+  FROM lng LEFT JOIN br USING (exchange_id, symbol, feature)
+)
+SELECT exchange_id, symbol, feature, bucket, avg(fwd_1s) AS avg_return_bps, count(*) AS count FROM b GROUP BY ALL
+"""
