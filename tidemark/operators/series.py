@@ -193,3 +193,37 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], slice_expr
         out = out.withColumn(name, expr)
     drop = ["_slice"] + [f"_{p}{i}" for i in range(len(aggs)) for p in ("v", "r", "c")]
     return out.drop(*drop)
+
+
+def range_extrema(df: DataFrame, keys: Sequence[str], time_col: str, value: str, width_ms: int, ahead: bool,
+                  names: tuple[str, str] = ("_hi", "_lo")) -> DataFrame:
+    """Max and min of ``value`` over rows with time in [t - width, t] (or [t, t + width] when ``ahead``).
+
+    Time is cut into blocks of ``width``; a frame covers the part of its own
+    block up to (or from) the row and the part of the neighbouring block
+    from (or up to) the frame's far end.  Running extrema inside each block
+    are incremental, and the neighbouring block's partial extremum is read
+    with one as-of lookup, so the cost is linear in rows whatever the
+    frame holds, and rows with equal times are peers.
+    """
+    from tidemark.operators.asof import Side, asof_join
+
+    keys = list(keys)
+    hi, lo = names
+    sign = -1 if ahead else 1
+    # ahead: mirror time so the forward frame becomes a backward one
+    t = F.col(time_col) * sign
+    base = df.withColumn("_rt", t).withColumn("_blk", F.floor(F.col("_rt") / F.lit(width_ms)).cast("long"))
+    upto = Window.partitionBy(*keys, "_blk").orderBy("_rt").rangeBetween(Window.unboundedPreceding, 0)
+    fromhere = Window.partitionBy(*keys, "_blk").orderBy(F.desc("_rt")).rangeBetween(Window.unboundedPreceding, 0)
+    base = (base.withColumn("_pmax", F.max(value).over(upto)).withColumn("_pmin", F.min(value).over(upto))
+            .withColumn("_smax", F.max(value).over(fromhere)).withColumn("_smin", F.min(value).over(fromhere)))
+    # the earlier block's suffix extremes, found at its first row at or after t - width
+    right = base.select(*keys, (-F.col("_rt")).alias("_neg_t"), "_blk", "_smax", "_smin")
+    left = base.withColumn("_neg_start", -(F.col("_rt") - width_ms))
+    j = asof_join(left, [Side(right, "_far", ["_blk", "_smax", "_smin"], time_col="_neg_t")], keys=keys,
+                  left_time="_neg_start")
+    far_ok = F.col("_far").isNotNull() & (F.col("_far._blk") == F.col("_blk") - 1)
+    j = (j.withColumn(hi, F.when(far_ok, F.greatest("_pmax", "_far._smax")).otherwise(F.col("_pmax")))
+         .withColumn(lo, F.when(far_ok, F.least("_pmin", "_far._smin")).otherwise(F.col("_pmin"))))
+    return j.drop("_rt", "_blk", "_pmax", "_pmin", "_smax", "_smin", "_neg_start", "_far")

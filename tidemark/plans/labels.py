@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import book as B
 from tidemark.operators.sampling import select_sequential
-from tidemark.operators.series import BOOK_ORDER, MINUTE_MS, SERIES, SLICE_MS, windowed, with_index
+from tidemark.operators.series import BOOK_ORDER, MINUTE_MS, SERIES, range_extrema, with_index
 from tidemark.sources.tables import books
 
 BOOK_ID = SERIES + BOOK_ORDER
@@ -40,11 +40,7 @@ def thin_by_gap(spark: SparkSession, root: str, gap_ms: int = SAMPLE_GAP_MS) ->
 
 def past_range_cols(df: DataFrame, window_ms: int = RANGE_MS) -> DataFrame:
     """(max - min)/mid in bps over mids in [t - window, t]."""
-    cols = {
-        "_hi": lambda w, p: F.max("mid").over(p.orderBy("timestamp").rangeBetween(-window_ms, 0)),
-        "_lo": lambda w, p: F.min("mid").over(p.orderBy("timestamp").rangeBetween(-window_ms, 0)),
-    }
-    out = windowed(df, SERIES, "timestamp", ["timestamp"], SLICE_MS, window_ms, 0, cols)
+    out = range_extrema(df, SERIES, "timestamp", "mid", window_ms, ahead=False)
     return out.withColumn("past_range_bps_5m", (F.col("_hi") - F.col("_lo")) / F.col("mid") * 1e4).drop("_hi", "_lo")
 
 
@@ -55,11 +51,7 @@ def past_range(spark: SparkSession, root: str) -> DataFrame:
 
 def future_move_cols(df: DataFrame, window_ms: int = RANGE_MS, trigger_bps: float = 12.0) -> DataFrame:
     """Largest up and down move of mid over [t, t + window] and the trigger label."""
-    cols = {
-        "_hi": lambda w, p: F.max("mid").over(p.orderBy("timestamp").rangeBetween(0, window_ms)),
-        "_lo": lambda w, p: F.min("mid").over(p.orderBy("timestamp").rangeBetween(0, window_ms)),
-    }
-    out = windowed(df, SERIES, "timestamp", ["timestamp"], SLICE_MS, 0, window_ms, cols)
+    out = range_extrema(df, SERIES, "timestamp", "mid", window_ms, ahead=True)
     up = (F.col("_hi") / F.col("mid") - 1) * 1e4
     down = (F.col("mid") / F.col("_lo") - 1) * 1e4
     return (out.withColumn("future_up_bps", up).withColumn("future_down_bps", down)
