@@ -146,7 +146,7 @@ def forward_return(spark: SparkSession, root: str) -> DataFrame:
 
 def trailing_return_cols(swap: DataFrame, minutes=RETURN_MINUTES) -> DataFrame:
     """Add ``ret_{m}m`` and ``abs_ret_{m}m`` against the last mid at or before t - m."""
-    base = swap.withColumn("mid", B.mid())
+    base = swap.select(*BOOK_ID, B.mid().alias("mid"))
     sides = [
         Side(base.select(*SERIES, (F.col("timestamp") + m * MINUTE_MS).alias("_vis"),
                          "local_timestamp", "nonce", "mid"),
@@ -253,7 +253,8 @@ def oi_momentum(spark: SparkSession, root: str) -> DataFrame:
                                        "open_interest_amount", "oi_momentum_10", "next_timestamp")
 
 
-def trailing_flow_cols(swap: DataFrame, swap_trades: DataFrame, windows_ms=(1000, 2000)) -> DataFrame:
+def trailing_flow_cols(swap: DataFrame, swap_trades: DataFrame, windows_ms=(1000, 2000),
+                       keep_cols: tuple[str, ...] = ()) -> DataFrame:
     """Sliding OFI over book pairs inside [t - w, t] and signed trade turnover
     over [u - w, u], u being the latest trade at or before the book."""
     longest = max(windows_ms)
@@ -278,8 +279,8 @@ def trailing_flow_cols(swap: DataFrame, swap_trades: DataFrame, windows_ms=(1000
              for wms in windows_ms}
     tr = windowed(tr, SERIES, "timestamp", ["timestamp"], SLICE_MS, longest, 0, tcols)
     names = [f"flow_{wms // 1000}s" for wms in windows_ms]
-    out = asof_join(swap.join(ofi, SERIES + ["timestamp"], "left"),
-                    [Side(tr, "_flow", names)])
+    out = asof_join(swap.select(*BOOK_ID, *[c for c in swap.columns if c not in BOOK_ID and c in keep_cols])
+                    .join(ofi, SERIES + ["timestamp"], "left"), [Side(tr, "_flow", names)])
     return out.select("*", *[F.col(f"_flow.{n}").alias(n) for n in names]).drop("_flow")
 
 
@@ -292,9 +293,10 @@ def trailing_flow(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- as-of alignments
 
 def spot_side(spot: DataFrame, name: str = "_spot") -> Side:
-    s = spot.select(*SERIES, *BOOK_ORDER, "bid_price", "ask_price", "bid_prices", "ask_prices",
-                    "bid_volumes", "ask_volumes")
-    return Side(s, name, ["bid_price", "ask_price", "bid_prices", "ask_prices", "bid_volumes", "ask_volumes"],
+    """The spot book as an as-of side, carrying only level-one values and its mid."""
+    s = spot.select(*SERIES, *BOOK_ORDER, "bid_price", "ask_price", B.mid().alias("mid"),
+                    B.level("bid_volumes").alias("bid_volume_1"), B.level("ask_volumes").alias("ask_volume_1"))
+    return Side(s, name, ["bid_price", "ask_price", "mid", "bid_volume_1", "ask_volume_1"],
                 tie=["local_timestamp", "nonce"])
 
 
@@ -305,7 +307,7 @@ def mark_side(mark: DataFrame, name: str = "_mark", tolerance: int | None = None
 
 def asof_spot_book(spark: SparkSession, root: str) -> DataFrame:
     """Each swap book with the latest spot book at or before it, however old."""
-    out = asof_join(books(spark, root, "swap"), [spot_side(books(spark, root, "spot"))])
+    out = asof_join(books(spark, root, "swap").select(*BOOK_ID), [spot_side(books(spark, root, "spot"))])
     return out.select(*BOOK_ID, F.col("_spot.matched_ts").alias("spot_timestamp"),
                       F.col("_spot.bid_price").alias("spot_bid"), F.col("_spot.ask_price").alias("spot_ask"),
                       ((F.col("_spot.bid_price") + F.col("_spot.ask_price")) / 2).alias("spot_mid"))
@@ -313,21 +315,18 @@ def asof_spot_book(spark: SparkSession, root: str) -> DataFrame:
 
 def mark_within_tolerance(spark: SparkSession, root: str, tolerance_ms: int = 100) -> DataFrame:
     """Each swap book with the latest mark price at most ``tolerance_ms`` old."""
-    out = asof_join(books(spark, root, "swap"),
+    out = asof_join(books(spark, root, "swap").select(*BOOK_ID),
                     [mark_side(distinct_table(spark, root, "mark_price_swap"), tolerance=tolerance_ms)])
     return out.select(*BOOK_ID, F.col("_mark.matched_ts").alias("mark_timestamp"),
                       F.col("_mark.mark_price").alias("mark_price"), F.col("_mark.index_price").alias("index_price"))
 
 
-def _ladder_mid(prefix: str) -> F.Column:
-    return (F.get(F.col(f"{prefix}.bid_prices"), 0) + F.get(F.col(f"{prefix}.ask_prices"), 0)) / 2
-
-
 def basis_premium(spark: SparkSession, root: str) -> DataFrame:
     """Swap mid minus the as-of spot mid (null to 0) and minus the as-of mark price."""
-    out = asof_join(books(spark, root, "swap"),
-                    [spot_side(books(spark, root, "spot")), mark_side(distinct_table(spark, root, "mark_price_swap"))])
-    out = out.select(*BOOK_ID, B.mid().alias("swap_mid"), _ladder_mid("_spot").alias("spot_mid"),
+    swap = books(spark, root, "swap").select(*BOOK_ID, B.mid().alias("swap_mid"))
+    out = asof_join(swap, [spot_side(books(spark, root, "spot")),
+                           mark_side(distinct_table(spark, root, "mark_price_swap"))])
+    out = out.select(*BOOK_ID, "swap_mid", F.col("_spot.mid").alias("spot_mid"),
                      F.col("_mark.mark_price").alias("mark_price"))
     return out.select(*BOOK_ID, "swap_mid", "spot_mid", "mark_price",
                       F.coalesce(F.col("swap_mid") - F.col("spot_mid"), F.lit(0.0)).alias("basis"),
@@ -346,7 +345,7 @@ def bar_sides(bars: DataFrame, lengths, fields, prefix: str) -> list[Side]:
 def trade_acceleration(spark: SparkSession, root: str) -> DataFrame:
     """Last completed 10 s bar count over last completed 120 s bar count, per second."""
     bars = trade_bars(trades(spark, root, "swap"), (10000, 120000), keys=SERIES)
-    out = asof_join(books(spark, root, "swap"), bar_sides(bars, (10000, 120000), ["trades"], "_bar"))
+    out = asof_join(books(spark, root, "swap").select(*BOOK_ID), bar_sides(bars, (10000, 120000), ["trades"], "_bar"))
     c10, c120 = F.col("_bar10000.trades"), F.col("_bar120000.trades")
     return out.select(*BOOK_ID, c10.alias("count_10s"), c120.alias("count_120s"),
                       ((c10 / 10) / (c120 / 120 + 1e-8)).alias("trade_acceleration"))
