@@ -67,3 +67,16 @@ def test_path_excursions(spark, scale):
     con.execute("CREATE VIEW entries AS SELECT DISTINCT s.* FROM orderbook_swap s JOIN entries_keys k "
                 "USING (exchange_id, symbol, timestamp, local_timestamp, nonce)")
     assert_same(labels.path_excursions(spark, root), con, labels_sql.PATH_EXCURSIONS_SQL)
+
+
+def test_slice_setting_does_not_change_results(spark):
+    from tidemark.plans import features
+
+    root = data_dir("odd")
+    base = sorted(tuple(r) for r in features.trailing_returns(spark, root).collect())
+    spark.conf.set("spark.tidemark.sliceMs", str(7 * 60_000))
+    try:
+        narrow = sorted(tuple(r) for r in features.trailing_returns(spark, root).collect())
+    finally:
+        spark.conf.unset("spark.tidemark.sliceMs")
+    assert base == narrow

@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.series import SERIES, SLICE_MS
+from tidemark.operators.series import SERIES, slice_width
 
 
 @dataclass
@@ -41,9 +41,13 @@ class Side:
 
 
 def asof_join(left: DataFrame, sides: Sequence[Side], keys: Sequence[str] = SERIES,
-              left_time: str = "timestamp", slice_ms: int = SLICE_MS) -> DataFrame:
-    """Left rows with one struct column per right side (null when unmatched)."""
+              left_time: str = "timestamp", slice_ms: int | None = None) -> DataFrame:
+    """Left rows with one struct column per right side (null when unmatched).
+
+    ``slice_ms`` defaults to the session's slice setting (see ``slice_width``).
+    """
     keys = list(keys)
+    slice_ms = slice_width(left, slice_ms)
     n = len(sides)
     parts = [left.withColumn("_t", F.col(left_time)).withColumn("_side", F.lit(n))]
     tie_cols: list[list[str]] = []

@@ -35,12 +35,25 @@ SLICE_MS = 6 * HOUR_MS
 BUCKET_ROWS = 100_000
 
 
+#: Session setting that overrides the default time slice, in ms.  A smaller
+#: slice bounds the rows one task sees for a very busy series.
+SLICE_SETTING = "spark.tidemark.sliceMs"
+
+
+def slice_width(df: DataFrame, slice_ms: int | None = None) -> int:
+    """The time slice for ``df``: the explicit value, else the session setting, else ``SLICE_MS``."""
+    if slice_ms is not None:
+        return slice_ms
+    configured = df.sparkSession.conf.get(SLICE_SETTING, None)
+    return int(configured) if configured else SLICE_MS
+
+
 def slice_col(time_col: str, slice_ms: int) -> Column:
     return F.floor(F.col(time_col) / F.lit(slice_ms)).cast("long")
 
 
 def with_index(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "idx",
-               time_col: str = "timestamp", slice_ms: int = SLICE_MS) -> DataFrame:
+               time_col: str = "timestamp", slice_ms: int | None = None) -> DataFrame:
     """Add the dense 0-based position of each row within its series.
 
     ``order`` must start with ``time_col`` so that time slices follow the
@@ -49,7 +62,7 @@ def with_index(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: s
     slices, not rows.
     """
     keys = list(keys)
-    sliced = df.withColumn("_slice", slice_col(time_col, slice_ms))
+    sliced = df.withColumn("_slice", slice_col(time_col, slice_width(df, slice_ms)))
     ranked = sliced.withColumn(
         "_rn", F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*order)))
     # slice sizes from the ranked rows themselves: same partitioning, so the
