@@ -115,11 +115,13 @@ def risk_gate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def portfolio_gate(spark: SparkSession, root: str, cost_bps: float = COST_BPS) -> DataFrame:
-    """Account-level gate for the open actions of edge signals, per account trading the symbol.
+    """Account-level gate for open actions (edge signals) and close actions (journalled closes).
 
-    Accounts are paired with signals through the symbols they have filled
+    Accounts are paired with actions through the symbols they have filled
     (an equi-join, not all pairs).  Account state, positions and margin are
-    taken as of the signal.
+    taken as of the action.  An open passes the account checks, freshness,
+    position, notional, margin, spread, edge and headroom tests in that order;
+    a close passes when the account holds a position in the symbol.
     """
     sig = edge_rows(spark, root).where(F.col("signal") == 1)
     pairs = fills(spark, root).select("account_id", F.substring_index("symbol", ":", 1).alias("symbol"),
@@ -151,6 +153,22 @@ def portfolio_gate(spark: SparkSession, root: str, cost_bps: float = COST_BPS) -
               .when(F.col("edge_bps") <= cost_bps, "edge_below_cost")
               .when(headroom <= 0, "headroom")
               .otherwise("ok"))
-    return j.select(*BOOK_ID, "account_id", F.lit("open").alias("action"), notional.alias("notional_usd"),
-                    need.alias("required_margin"), equity.alias("equity"), (reason == "ok").alias("allowed"),
-                    reason.alias("reason"))
+    opens = j.select(*BOOK_ID, "account_id", F.lit("open").alias("action"), notional.alias("notional_usd"),
+                     need.alias("required_margin"), equity.alias("equity"), (reason == "ok").alias("allowed"),
+                     reason.alias("reason"))
+    # close actions: every journalled close, for each account trading its symbol, passes when the
+    # account's latest position snapshot holds that symbol
+    c = closes(read_journal(spark, root)).select("symbol", F.col("ts").alias("timestamp"), "log_file", "line_no")
+    c = c.join(pairs, "symbol")
+    cj = asof_join(c, [Side(margin, "_pos", ["required_margin", "open_symbols"], time_col="received_ms"),
+                       Side(acct, "_acct", ["margin_balance"], time_col="received_ms", tie=["updated_at"])],
+                   keys=["account_id"])
+    held = F.coalesce(F.array_contains(F.col("_pos.open_symbols"), F.col("venue_symbol")), F.lit(False))
+    close_reason = F.when(held, "ok").otherwise("no_position")
+    shuts = cj.select(F.lit(None).cast("string").alias("exchange_id"), "symbol", "timestamp",
+                      F.lit(None).cast("long").alias("local_timestamp"), F.lit(None).cast("long").alias("nonce"),
+                      "account_id", F.lit("close").alias("action"), F.lit(None).cast("double").alias("notional_usd"),
+                      F.col("_pos.required_margin").alias("required_margin"),
+                      F.col("_acct.margin_balance").alias("equity"), (close_reason == "ok").alias("allowed"),
+                      close_reason.alias("reason"))
+    return opens.unionByName(shuts)
