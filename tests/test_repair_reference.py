@@ -95,3 +95,26 @@ def test_missing_trades(spark, scale):
     root = data_dir(scale)
     got = {tuple(r) for r in repair.repair_trades_day(spark, root).collect()}
     assert got == expected_missing(root)
+
+
+def test_append_then_rerun_adds_nothing(spark, tmp_path):
+    import shutil
+
+    src = data_dir("odd")
+    root = tmp_path / "store"
+    root.mkdir()
+    for name in ("trades_spot", "trades_swap", "archive_lines", "mark_price_swap"):
+        shutil.copy(f"{src}/{name}.parquet", root / f"{name}.parquet")
+    # the stored tables become folders so that appends land beside the original file
+    for name in ("trades_spot", "trades_swap", "mark_price_swap"):
+        f = root / f"{name}.parquet"
+        tmp = root / f"{name}.orig"
+        f.rename(tmp)
+        f.mkdir()
+        tmp.rename(f / "part-original.parquet")
+    first = repair.append_missing_trades(spark, str(root))
+    assert first == len(expected_missing(src))
+    assert repair.append_missing_trades(spark, str(root)) == 0
+    assert repair.repair_trades_day(spark, str(root)).count() == 0
+    marks = repair.append_missing_marks(spark, str(root))
+    assert marks > 0 and repair.append_missing_marks(spark, str(root)) == 0
