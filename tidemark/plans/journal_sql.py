@@ -74,3 +74,23 @@ SELECT o.symbol, opens, coalesce(closes, 0) AS closes, coalesce(wins, 0) AS wins
   CAST(wins AS DOUBLE) / closes AS win_rate, total_pnl_usd, avg_pnl_usd, sum_pnl_bps, avg_pnl_bps, best_bps, worst_bps
 FROM o LEFT JOIN c USING (symbol)
 """
+
+PERFORMANCE_STATS_SQL = f"""
+WITH {_RECORDS}, e AS (
+  SELECT symbol, ts, log_file, line_no, coalesce(pnl_usd, 0) AS pnl,
+    100000 + sum(coalesce(pnl_usd, 0)) OVER w AS eq
+  FROM closes WINDOW w AS (PARTITION BY symbol ORDER BY ts, log_file, line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), p AS (
+  SELECT *, eq / (eq - pnl) - 1 AS r,
+    greatest(100000, max(eq) OVER (PARTITION BY symbol ORDER BY ts, log_file, line_no
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS peak
+  FROM e
+), g AS (
+  SELECT symbol, count(*) AS steps, avg(r) AS m, stddev_pop(r) AS sd, stddev_pop(r) FILTER (WHERE r < 0) AS neg,
+    max((peak - eq) / peak) AS max_drawdown
+  FROM p GROUP BY symbol
+)
+SELECT symbol, steps, m / sd * sqrt(525600) AS sharpe,
+  CASE WHEN coalesce(neg, 1e-8) <> 0 THEN m / coalesce(neg, 1e-8) * sqrt(525600) END AS sortino, max_drawdown
+FROM g WHERE steps >= 2 AND sd <> 0
+"""
