@@ -118,3 +118,39 @@ def test_append_then_rerun_adds_nothing(spark, tmp_path):
     assert repair.repair_trades_day(spark, str(root)).count() == 0
     marks = repair.append_missing_marks(spark, str(root))
     assert marks > 0 and repair.append_missing_marks(spark, str(root)) == 0
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_reconcile(spark, scale):
+    root = data_dir(scale)
+    arch = {}
+    for row in sorted(archive_trades(root), key=lambda x: (x[8], x[9], x[10])):
+        ex, mkt, sym, tid, t, side, p, a, f, line, pos, start = row
+        if not (start <= t < start + 86_400_000):
+            continue
+        if not (ex == "kraken" and mkt == "swap") and not (p and a and p > 0 and a > 0):
+            continue
+        day = dt.datetime.fromtimestamp(start / 1000, dt.timezone.utc).date()
+        arch.setdefault((ex, mkt, sym, day), {}).setdefault(tid, (t, side, p, a))
+    stored = {}
+    for name in ("trades_spot", "trades_swap"):
+        for r in pq.read_table(f"{root}/{name}.parquet").to_pylist():
+            k = (r["exchange_id"], r["mkt_type"], r["symbol"], str(r["trade_id"]))
+            if k not in stored or r["local_timestamp"] < stored[k][0]:
+                stored[k] = (r["local_timestamp"], r["timestamp"], r["side"], r["price"], r["amount"])
+    by_day = {}
+    for (ex, mkt, sym, tid), (_, t, side, p, a) in stored.items():
+        day = dt.datetime.fromtimestamp(t / 1000, dt.timezone.utc).date()
+        by_day.setdefault((ex, mkt, sym, day), {})[tid] = (t, side, p, a)
+    exp = {}
+    for key, ids in arch.items():
+        st = by_day.get(key, {})
+        both = set(ids) & set(st)
+        mism = sum(1 for i in both if ids[i][0] != st[i][0] or ids[i][1] != st[i][1]
+                   or round(ids[i][2], 8) != round(st[i][2], 8) or round(ids[i][3], 8) != round(st[i][3], 8))
+        missing = len(set(ids) - set(st))
+        exp[key] = (len(ids), len(st), missing, len(set(st) - set(ids)), mism, missing == 0 and len(ids) == len(st))
+    got = {(r.exchange_id, r.mkt_type, r.symbol, r.date): (r.archive_trades, r.stored_trades, r.missing, r.extra,
+                                                           r.value_mismatches, r.passed)
+           for r in repair.reconcile_trades(spark, root).collect()}
+    assert got == exp
