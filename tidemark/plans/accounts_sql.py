@@ -118,3 +118,17 @@ SELECT account_id, c.symbol, fill_id, ts, cash, inventory,
     FROM swap b WHERE b.exchange_id = 'binance' AND b.symbol = split_part(c.symbol, ':', 1) AND b.timestamp <= c.ts) AS equity
 FROM c
 """
+
+NORMALIZE_FILLS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM venue_replies WHERE json_valid(payload) AND kind = 'fill')
+SELECT account_id, received_ms, TRY_CAST(json_extract_string(payload, '$.timestamp') AS BIGINT) AS ts,
+  json_extract_string(payload, '$.id') AS fill_id, json_extract_string(payload, '$.order') AS order_id,
+  json_extract_string(payload, '$.clientOrderId') AS client_order_id, json_extract_string(payload, '$.symbol') AS symbol,
+  'swap' AS mkt_type, json_extract_string(payload, '$.side') AS side,
+  TRY_CAST(json_extract_string(payload, '$.price') AS DOUBLE) AS price,
+  TRY_CAST(json_extract_string(payload, '$.amount') AS DOUBLE) AS amount,
+  TRY_CAST(json_extract_string(payload, '$.cost') AS DOUBLE) AS cost,
+  TRY_CAST(json_extract_string(payload, '$.fee.cost') AS DOUBLE) AS fee_cost,
+  json_extract_string(payload, '$.fee.currency') AS fee_currency, json_extract_string(payload, '$.takerOrMaker') AS liquidity
+FROM r
+"""

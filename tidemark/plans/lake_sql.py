@@ -51,3 +51,29 @@ SELECT exchange_id, symbol, mkt_type, CAST(make_timestamp(timestamp * 1000) AS D
   sim_buy_price_avg, (sim_buy_price_avg / mid_price - 1) * 1e4 AS buy_impact_bps
 FROM m
 """
+
+INGEST_COUNTS_SQL = """
+  SELECT 'orderbook_spot' AS target_table, exchange_id, (SELECT count(*) FROM orderbook_spot x WHERE x.exchange_id = d.exchange_id) AS rows,
+         count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM orderbook_spot) d GROUP BY exchange_id
+  UNION ALL
+  SELECT 'orderbook_swap' AS target_table, exchange_id, (SELECT count(*) FROM orderbook_swap x WHERE x.exchange_id = d.exchange_id) AS rows,
+         count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM orderbook_swap) d GROUP BY exchange_id
+  UNION ALL
+  SELECT 'trades_spot' AS target_table, exchange_id, (SELECT count(*) FROM trades_spot x WHERE x.exchange_id = d.exchange_id) AS rows,
+         count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM trades_spot) d GROUP BY exchange_id
+  UNION ALL
+  SELECT 'trades_swap' AS target_table, exchange_id, (SELECT count(*) FROM trades_swap x WHERE x.exchange_id = d.exchange_id) AS rows,
+         count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM trades_swap) d GROUP BY exchange_id
+  UNION ALL
+  SELECT 'mark_price_swap' AS target_table, exchange_id, (SELECT count(*) FROM mark_price_swap x WHERE x.exchange_id = d.exchange_id) AS rows,
+         count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM mark_price_swap) d GROUP BY exchange_id
+  UNION ALL
+  SELECT 'open_interest_swap' AS target_table, exchange_id, (SELECT count(*) FROM open_interest_swap x WHERE x.exchange_id = d.exchange_id) AS rows,
+         count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM open_interest_swap) d GROUP BY exchange_id
+  UNION ALL
+  SELECT 'funding_rate_swap' AS target_table, exchange_id, (SELECT count(*) FROM funding_rate_swap x WHERE x.exchange_id = d.exchange_id) AS rows,
+         count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM funding_rate_swap) d GROUP BY exchange_id
+  UNION ALL
+  SELECT 'liquidations_swap' AS target_table, exchange_id, (SELECT count(*) FROM liquidations_swap x WHERE x.exchange_id = d.exchange_id) AS rows,
+         count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM liquidations_swap) d GROUP BY exchange_id
+"""
