@@ -66,8 +66,10 @@ def identify(df: DataFrame, text: Column, declared: Column, host: Column, order:
     rows = df.select(*keep, text.alias("body"), F.lower(F.trim(declared)).alias("declared"), host.alias("host"),
                      order.alias("order"))
     names = rows.columns[: len(keep)]
-    sample = (rows.where("declared != '' AND body IS NOT NULL").select("body", "declared", F.xxhash64("order").alias("o"))
-              .orderBy("o").limit(sample_rows).collect())
+    labelled = rows.where("declared != '' AND body IS NOT NULL").withColumn("o", F.xxhash64("order"))
+    # The hashes alone settle which rows belong to the sample, so only its own texts reach the driver.
+    last = labelled.select("o").orderBy("o").limit(sample_rows).agg(F.max("o")).first()[0]
+    sample = labelled.where(F.col("o") <= F.lit(last)).select("body", "declared").limit(sample_rows).collect()
     model = df.sparkSession.sparkContext.broadcast(TextModel([(r.body, r.declared) for r in sample]))
     languages = model.value.languages
     if not languages:
