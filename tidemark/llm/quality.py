@@ -68,12 +68,12 @@ def host_verdicts(rows: DataFrame, limit: float = MAX_HOST_FAILURES) -> DataFram
     return hosts.select("host", shrunk.alias("failure_rate"), (shrunk > limit).alias("rejected"))
 
 
-def with_verdicts(rows: DataFrame) -> DataFrame:
-    """Join the hosts' verdicts to stored rows with ``host`` and ``failed``, as column ``kept``.
+def with_verdicts(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Join host verdicts to rows with ``host`` and ``failed``, as column ``kept``.
 
     A document without a host is judged by its own rules alone.
     """
-    joined = rows.join(reuse(host_verdicts(rows)), "host", "left")
+    joined = rows.join(reuse(verdicts), "host", "left")
     return joined.withColumn("kept", ~F.col("failed") & ~F.coalesce("rejected", F.lit(False)))
 
 
@@ -81,10 +81,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Rule figures and verdict of every document; null texts have no words and fail, repeated rows stay."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     rows = reuse(measured(docs, F.col("text"), F.col("doc_id"), F.col("source").alias("host")))
-    return with_verdicts(rows).select("doc_id", "rules.*", F.col("failed").alias("base_failed"), "kept")
+    return with_verdicts(rows, host_verdicts(rows)).select("doc_id", "rules.*", F.col("failed").alias("base_failed"), "kept")
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with all their columns."""
-    rows = reuse(measured(docs, docs["text"], packed(docs), docs["source"].alias("host")))
-    return with_verdicts(rows).where("kept").select("row.*")
+    """The documents that pass, with all their columns.
+
+    The rules run twice, for the hosts and for the documents, which takes less than storing every text between.
+    """
+    host = docs["source"].alias("host")
+    verdicts = host_verdicts(measured(docs, docs["text"], host))
+    return with_verdicts(measured(docs, docs["text"], packed(docs), host), verdicts).where("kept").select("row.*")

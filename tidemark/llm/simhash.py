@@ -123,11 +123,14 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_each(docs: DataFrame) -> DataFrame:
-    """One document of each group of near copies (the smallest id), with all its columns."""
-    rows = reuse(docs.select(packed(docs), fingerprint(docs["text"]).alias("print"),
-                             F.monotonically_increasing_id().alias("n")))
-    ids = rows.select(F.col("row.doc_id").alias("doc_id"), "print", "n")
-    # A document without an id stands back behind those that have one.
-    first = ids.groupBy("print").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "n")).alias("first"))
-    kept = grouped(ids).join(first, "print").groupBy("root").agg(F.min("first").alias("first"))
-    return rows.join(kept.select(F.col("first.n").alias("n")), "n", "left_semi").select("row.*")
+    """One document of each group of near copies (the smallest id), with all its columns.
+
+    A document without an id stands back behind those that have one; of rows
+    that repeat id and text, one stays.
+    """
+    key = F.struct(docs["doc_id"].isNull().alias("unnamed"), docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("mark"))
+    prints = reuse(docs.select(key.alias("key"), fingerprint(docs["text"]).alias("print")))
+    first = prints.groupBy("print").agg(F.min("key").alias("key"))
+    kept = reuse(grouped(prints).join(first, "print").groupBy("root").agg(F.min("key").alias("key")).select("key"))
+    rows = docs.select(key.alias("key"), packed(docs)).join(kept, "key", "left_semi")
+    return rows.dropDuplicates(["key"]).select("row.*")
