@@ -54,11 +54,15 @@ def reuse(df: DataFrame) -> DataFrame:
     With a shared checkpoint folder the frame is written once as a Parquet
     table there and read back: the lineage is cut, a lost executor does not
     force a recompute from the scans, and later plans see the table's real
-    size.  Without one the frame is persisted to memory and disk.
+    size.  The table goes when the session's JVM ends.  Without a checkpoint
+    folder the frame is persisted to memory and disk.
     """
     base = checkpoint_dir(df.sparkSession)
     if base:
         path = f"{base.rstrip('/')}/tables/{uuid.uuid4().hex}"
         df.write.parquet(path)
+        context = df.sparkSession.sparkContext
+        table = context._jvm.org.apache.hadoop.fs.Path(path)
+        table.getFileSystem(context._jsc.hadoopConfiguration()).deleteOnExit(table)
         return df.sparkSession.read.parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
