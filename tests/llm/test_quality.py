@@ -41,5 +41,11 @@ def test_a_failing_host_takes_its_good_documents_along(spark):
     assert {r.doc_id for r in kept.collect()} == {r[0] for r in rows if r[1] == good and r[2] != "bad"}
 
 
+def test_stored_documents_that_pass_stay(spark):
+    folder = data_dir("sf0.01")
+    kept = quality.keep_good(spark.read.parquet(f"{folder}/documents.parquet"))
+    assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in quality.document_quality(spark, folder).where("kept").collect()}
+
+
 def test_no_documents(spark):
     assert quality.keep_good(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0

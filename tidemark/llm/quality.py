@@ -74,7 +74,9 @@ def with_verdicts(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
     A document without a host is judged by its own rules alone.
     """
     joined = rows.join(reuse(verdicts), "host", "left")
-    return joined.withColumn("kept", ~F.col("failed") & ~F.coalesce("rejected", F.lit(False)))
+    # One inseparable expression: a filter on ``failed`` alone would move below the steps that
+    # compute it and repeat them inside each other.
+    return joined.withColumn("kept", ~F.greatest("failed", F.coalesce("rejected", F.lit(False))))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
