@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import arrow_udf
 
-from tidemark.llm.text import packed
+from tidemark.llm.text import packed, values
 from tidemark.session import reuse
 
 #: At most so many labelled texts are read to learn letter sequences from.
@@ -78,7 +78,7 @@ def identify(df: DataFrame, text: Column, declared: Column, host: Column, order:
 
     @arrow_udf("int")
     def by_text(texts: pa.Array) -> pa.Array:
-        found = [model.value.scores(t) for t in texts.to_pylist()]
+        found = [model.value.scores(t) for t in values(texts)]
         return pa.array([None if s is None else int(s.argmax()) for s in found], pa.int32())
 
     claim = F.array_position(F.lit(languages), F.col("declared")).cast("int") - 1  # -1: none that is known
@@ -109,7 +109,7 @@ def identify(df: DataFrame, text: Column, declared: Column, host: Column, order:
     @arrow_udf("struct<language: string, probability: double>")
     def fused(texts: pa.Array, claimed: pa.Array, prior: pa.Array) -> pa.Array:
         out = []
-        for t, c, p in zip(texts.to_pylist(), claimed.to_pylist(), prior.to_pylist()):
+        for t, c, p in zip(values(texts), claimed.to_pylist(), prior.to_pylist()):
             s = model.value.scores(t)
             if s is None:
                 out.append(None)

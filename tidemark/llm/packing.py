@@ -98,7 +98,7 @@ def pieces(docs: DataFrame, path: str, room: int = WINDOW, keep_ids: bool = Fals
         own, seen, part = encoder(path), defaultdict(int), TaskContext.get().partitionId()
         for batch in batches:
             rows, tokens = [], []
-            for doc, text in zip(*(batch.column(i).to_pylist() for i in (0, 1))):
+            for doc, text in zip(*map(values, batch.columns)):
                 ids = np.frombuffer(b"".join(map(own.__getitem__, units(text or ""))), "<u4")
                 ids = np.append(ids, np.uint32(END_OF_DOCUMENT)).astype("<u4")
                 for start in range(0, len(ids), room):

@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import arrow_udf
 
-from tidemark.llm.text import PIECES, Memo, units
+from tidemark.llm.text import PIECES, Memo, units, values
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -146,7 +146,7 @@ def encode(text: Column, path: str) -> Column:
     @arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         own = coder(path)
-        rows = [own.encode(t or "") for t in texts.to_pylist()]
+        rows = [own.encode(t or "") for t in values(texts)]
         ends = np.cumsum([0, *map(len, rows)], dtype="int32")
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*rows, np.empty(0, "<i4")])))
 
@@ -159,7 +159,7 @@ def decode(ids: Column, path: str) -> Column:
     @arrow_udf("binary")
     def data(rows: pa.Array) -> pa.Array:
         own = coder(path)
-        return pa.array([own.decode(r or ()) for r in rows.to_pylist()], pa.binary())
+        return pa.array([own.decode(r or ()) for r in values(rows)], pa.binary())
 
     return data(ids)
 

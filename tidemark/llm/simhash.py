@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import arrow_udf
 
 from tidemark.llm.components import components
-from tidemark.llm.text import packed
+from tidemark.llm.text import packed, values
 from tidemark.session import reuse
 
 SHINGLE_WORDS = 3
@@ -48,7 +48,7 @@ def fingerprint_of(text: str | None, size: int = SHINGLE_WORDS) -> int:
 def fingerprint(text: Column, size: int = SHINGLE_WORDS) -> Column:
     @arrow_udf("bigint")
     def prints(texts: pa.Array) -> pa.Array:
-        return pa.array([fingerprint_of(t, size) for t in texts.to_pylist()], pa.int64())
+        return pa.array([fingerprint_of(t, size) for t in values(texts)], pa.int64())
 
     return prints(text)
 

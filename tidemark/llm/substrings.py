@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import arrow_udf
 
-from tidemark.llm.text import packed
+from tidemark.llm.text import packed, values
 from tidemark.session import reuse
 
 WINDOW = 50
@@ -93,7 +93,7 @@ _NOTHING = np.empty(0, np.int64)
 
 
 def _paths(texts: pa.Array) -> pa.Array:
-    found = [Paths(t or "") for t in texts.to_pylist()]
+    found = [Paths(t or "") for t in values(texts)]
     return _lists([[p.anchors.view(np.int64), p.edges.view(np.int64)] if p.count else [_NOTHING] * 2 for p in found], _PATH)
 
 
@@ -131,7 +131,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     def runs(texts: pa.Array) -> pa.Array:
         repeated, branching = known.value
         rows = []
-        for p in map(Paths, texts.to_pylist()):
+        for p in map(Paths, values(texts)):
             if not p.count:
                 rows.append([_NOTHING] * 4)
                 continue
@@ -153,7 +153,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
 def _cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
     """Word counts, and the words outside the runs joined by single spaces."""
     out = []
-    for text, covered in zip(texts.to_pylist(), runs.to_pylist()):
+    for text, covered in zip(values(texts), values(runs)):
         words = (text or "").encode().split()
         gone = np.zeros(len(words) + 1, np.int64)
         for r in covered or ():

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 #: White space that ends a word: space, tab, newline, vertical tab, form feed, carriage return.
@@ -42,6 +43,11 @@ class Memo(dict):
         return value
 
 
+def values(column: pa.Array) -> Iterator:
+    """The values of an Arrow column one at a time, so that a batch of long texts is not held twice."""
+    return (v.as_py() for v in column)
+
+
 def words_of(text: Column) -> Column:
     """The words of a text column as an array, in native expressions; none for a null text."""
     plain = F.translate(F.coalesce(text, F.lit("")), SPACES[1:], " " * (len(SPACES) - 1))

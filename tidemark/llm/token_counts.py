@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import arrow_udf
 
-from tidemark.llm.text import PIECES, Memo, units
+from tidemark.llm.text import PIECES, Memo, units, values
 
 VOCABULARY = "byte_bpe_50k.json"
 CONTEXT = 1024
@@ -89,7 +89,7 @@ def token_count(text: Column, path: str) -> Column:
     @arrow_udf("bigint")
     def counts(texts: pa.Array) -> pa.Array:
         own = counter(path)
-        return pa.array([own.count(t or "") for t in texts.to_pylist()], pa.int64())
+        return pa.array([own.count(t or "") for t in values(texts)], pa.int64())
 
     return counts(text)
 
