@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.functions import arrow_udf
 
-from tidemark.llm.text import Memo, units
+from tidemark.llm.text import Memo, units, values
 from tidemark.session import reuse
 
 VOCABULARY = "byte_bpe_50k.json"
