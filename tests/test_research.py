@@ -48,6 +48,20 @@ def test_approx_values_within_one_percent(spark):
         assert len(positions) and np.min(np.abs(positions - target)) <= 0.01 * n
 
 
+def test_approx_values_follow_one_rule_at_every_size(spark):
+    rng = np.random.default_rng(3)
+    sizes = {"A": 1, "B": 50, "C": 100, "D": 5000}
+    feature = next(iter(research.GRIDS))
+    values = {s: np.sort(rng.normal(size=n)) for s, n in sizes.items()}
+    rows = [("x", s, feature, float(v)) for s, vs in values.items() for v in vs]
+    got = research.approx_thresholds_rows(spark.createDataFrame(rows, "exchange_id string, symbol string, feature string, value double")).collect()
+    assert len(got) == len(sizes) * len(research.GRIDS[feature])
+    for r in got:
+        n = sizes[r.symbol]
+        off = abs(int(np.searchsorted(values[r.symbol], r.value)) - math.floor((n - 1) * r.q + 0.5))
+        assert off <= (0 if n < 1000 else 0.01 * n)
+
+
 def test_grid_search_matches_brute_force(spark):
     rng = np.random.default_rng(7)
     n = 300

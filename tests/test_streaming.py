@@ -30,6 +30,18 @@ def _batch_counts(spark, root):
     return out
 
 
+def test_a_broken_key_table_is_an_error(spark, tmp_path):
+    seen = ingest.SeenKeys(str(tmp_path / "keys"), ["id"], F.col("ms"))
+    rows = spark.createDataFrame([(1, 5)], "id long, ms long")
+    assert seen.fresh(rows, 0).count() == 1
+    seen.commit(seen.fresh(rows, 0), 0)
+    assert seen.fresh(rows, 1).count() == 0
+    for part in (tmp_path / "keys").rglob("part-*.parquet"):
+        part.write_bytes(b"made-up damage")
+    with pytest.raises(Exception):
+        seen.fresh(rows, 1).count()
+
+
 def test_ingest_matches_batch_normalisers(spark):
     root = data_dir("odd")
     got = {(r.target_table, r.exchange_id): r.rows for r in ingest.ingest_feed(spark, root).collect()}

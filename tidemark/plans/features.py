@@ -131,7 +131,7 @@ def forward_return_cols(df: DataFrame, horizons_s=(1, 2, 3, 4, 5), tick_ms: int
         spec[f"_fm{h}"] = ("mid", n)
     out = lag_lead(df, SERIES, idx, spec)
     for h in horizons_s:
-        out = out.withColumn(f"fwd_{h}s", (F.col(f"_fm{h}") / F.col("mid") - 1) * 1e4).drop(f"_fm{h}")
+        out = out.withColumn(f"fwd_{h}s", (F.try_divide(F.col(f"_fm{h}"), F.col("mid")) - 1) * 1e4).drop(f"_fm{h}")
     return out
 
 
@@ -155,7 +155,7 @@ def trailing_return_cols(swap: DataFrame, minutes=RETURN_MINUTES) -> DataFrame:
     ]
     out = asof_join(base, sides)
     for m in minutes:
-        ret = (F.col("mid") / F.col(f"_past{m}.mid") - 1) * 1e4
+        ret = (F.try_divide(F.col("mid"), F.col(f"_past{m}.mid")) - 1) * 1e4
         out = out.withColumn(f"ret_{m}m", ret).withColumn(f"abs_ret_{m}m", F.abs(ret))
     return out.drop(*[f"_past{m}" for m in minutes])
 

@@ -41,7 +41,7 @@ def thin_by_gap(spark: SparkSession, root: str, gap_ms: int = SAMPLE_GAP_MS) ->
 def past_range_cols(df: DataFrame, window_ms: int = RANGE_MS) -> DataFrame:
     """(max - min)/mid in bps over mids in [t - window, t]."""
     out = range_extrema(df, SERIES, "timestamp", "mid", window_ms, ahead=False)
-    return out.withColumn("past_range_bps_5m", (F.col("_hi") - F.col("_lo")) / F.col("mid") * 1e4).drop("_hi", "_lo")
+    return out.withColumn("past_range_bps_5m", F.try_divide(F.col("_hi") - F.col("_lo"), F.col("mid")) * 1e4).drop("_hi", "_lo")
 
 
 def past_range(spark: SparkSession, root: str) -> DataFrame:
@@ -52,8 +52,8 @@ def past_range(spark: SparkSession, root: str) -> DataFrame:
 def future_move_cols(df: DataFrame, window_ms: int = RANGE_MS, trigger_bps: float = 12.0) -> DataFrame:
     """Largest up and down move of mid over [t, t + window] and the trigger label."""
     out = range_extrema(df, SERIES, "timestamp", "mid", window_ms, ahead=True)
-    up = (F.col("_hi") / F.col("mid") - 1) * 1e4
-    down = (F.col("mid") / F.col("_lo") - 1) * 1e4
+    up = (F.try_divide(F.col("_hi"), F.col("mid")) - 1) * 1e4
+    down = (F.try_divide(F.col("mid"), F.col("_lo")) - 1) * 1e4
     return (out.withColumn("future_up_bps", up).withColumn("future_down_bps", down)
             .withColumn("volatility_trigger",
                         F.when(F.greatest("future_up_bps", "future_down_bps") >= trigger_bps, 1).otherwise(0))
@@ -82,7 +82,7 @@ def path_excursions_rows(entries: DataFrame, path: DataFrame, horizon_ms: int =
         "_probe", F.floor(F.col("_pt") / horizon_ms).cast("long"))
     j = e.join(p, SERIES + ["_probe"]).where(
         (F.col("_pt") > F.col("timestamp")) & (F.col("_pt") <= F.col("timestamp") + horizon_ms))
-    j = j.withColumn("_net", (F.col("_pbid") / F.col("_entry_ask") - 1) * 1e4 - cost_bps)
+    j = j.withColumn("_net", (F.try_divide(F.col("_pbid"), F.col("_entry_ask")) - 1) * 1e4 - cost_bps)
     agg = j.groupBy(*BOOK_ID).agg(
         F.max("_net").alias("max_net_bps"),
         F.min("_net").alias("min_net_bps"),
@@ -124,13 +124,21 @@ def label_balance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def purged_split_rows(rows: DataFrame, purge_ms: int = 5 * MINUTE_MS, train_share: float = 0.8,
-                      calm_bps: float = 12.0) -> DataFrame:
-    """Time split per series at the row at position floor(0.8 n), with a purge gap."""
-    ix = with_index(rows, SERIES, BOOK_ORDER, name="_pos")
-    n = rows.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("_n"))
-    at = (ix.join(n, SERIES).where(F.col("_pos") == F.floor(F.col("_n") * train_share))
-          .select(*SERIES, F.col("timestamp").alias("_split_ts")))
-    out = ix.join(at, SERIES)
+                      calm_bps: float = 12.0, pooled: bool = False) -> DataFrame:
+    """Time split per series at the row at position floor(0.8 n), with a purge gap.
+
+    ``pooled`` splits all series at one time (the approximate 80% point of all
+    rows), so that a model over all series never trains on a test period.
+    """
+    if pooled:
+        at = rows.agg(F.percentile_approx("timestamp", train_share, 10000)).first()[0]
+        out = rows.withColumn("_pos", F.lit(0)).withColumn("_split_ts", F.lit(at).cast("long"))
+    else:
+        ix = with_index(rows, SERIES, BOOK_ORDER, name="_pos")
+        n = rows.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("_n"))
+        at = (ix.join(n, SERIES).where(F.col("_pos") == F.floor(F.col("_n") * train_share))
+              .select(*SERIES, F.col("timestamp").alias("_split_ts")))
+        out = ix.join(at, SERIES)
     split = (F.when(F.col("timestamp") < F.col("_split_ts") - purge_ms, "train")
              .when(F.col("timestamp") >= F.col("_split_ts"), "test"))
     return (out.withColumn("split", split).where(F.col("split").isNotNull() & (F.col("past_range_bps_5m") < calm_bps))

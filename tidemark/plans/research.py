@@ -128,32 +128,27 @@ def quantile_thresholds(spark: SparkSession, root: str) -> DataFrame:
     return quantile_thresholds_rows(spark, study_rows(spark, root))
 
 
-def approx_quantile_thresholds(spark: SparkSession, root: str, accuracy: int = 10000,
-                               exact_below: int = 100) -> DataFrame:
-    """Grid level values from approximate quantiles (rank error under 1% of n).
+def approx_thresholds_rows(long: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate value of each grid level for long rows (series, ``feature``, ``value``), within 1% of n in rank.
 
-    Long groups use Spark's quantile sketch.  A group with fewer than
-    ``exact_below`` values, where one position is already more than 1% of
-    n, takes its exact nearest-rank value from its sorted (bounded) values.
+    One sketch per group gives its values at 1,001 even levels.  The wanted
+    position k of n lies in the middle of its share (k + 0.5) / n, so groups of
+    up to a thousand values get the exact value by the same rule as longer ones.
     """
-    rows = study_rows(spark, root)
-    long = _long(rows, STUDY_FEATURES).where(F.col("value").isNotNull())
-    n = long.groupBy(*SERIES, "feature").agg(F.count(F.lit(1)).alias("_n"))
-    out = []
-    for f, qs in GRIDS.items():
-        g = long.where(F.col("feature") == f).groupBy(*SERIES, "feature").agg(
-            F.percentile_approx("value", list(qs), accuracy).alias("_vals"))
-        out.append(g.select(*SERIES, "feature", F.posexplode(F.array(*[F.lit(q) for q in qs])).alias("_i", "q"),
-                            "_vals").select(*SERIES, "feature", "q", F.get(F.col("_vals"), F.col("_i")).alias("approx")))
-    approx = out[0]
-    for o in out[1:]:
-        approx = approx.unionByName(o)
-    small = long.join(n.where(F.col("_n") < exact_below), SERIES + ["feature"], "left_semi").groupBy(
-        *SERIES, "feature").agg(F.sort_array(F.collect_list("value")).alias("_sorted"))
-    j = approx.join(n, SERIES + ["feature"]).join(small, SERIES + ["feature"], "left")
-    exact = F.get(F.col("_sorted"), round_half_away((F.col("_n") - 1) * F.col("q")).cast("int"))
-    return j.select(*SERIES, "feature", "q", F.when(F.col("_sorted").isNotNull(), exact)
-                    .otherwise(F.col("approx")).alias("value"))
+    steps = 1000
+    grids = F.create_map(*[c for f, qs in GRIDS.items() for c in (F.lit(f), F.array(*[F.lit(float(q)) for q in qs]))])
+    g = long.where(F.col("value").isNotNull()).groupBy(*SERIES, "feature").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx("value", [i / steps for i in range(steps + 1)], accuracy).alias("_at"))
+    g = g.withColumn("q", F.explode(grids[F.col("feature")]))
+    k = round_half_away((F.col("_n") - 1) * F.col("q"))
+    step = F.round((k + 0.5) * steps / F.col("_n")).cast("int")
+    return g.select(*SERIES, "feature", "q", F.get("_at", F.least(step, F.lit(steps))).alias("value"))
+
+
+def approx_quantile_thresholds(spark: SparkSession, root: str) -> DataFrame:
+    """Grid level values from approximate quantiles (rank error under 1% of n)."""
+    return approx_thresholds_rows(_long(study_rows(spark, root), STUDY_FEATURES))
 
 
 # ---------------------------------------------------------------- grid search

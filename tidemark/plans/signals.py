@@ -91,7 +91,7 @@ def risk_gate_rows(spark: SparkSession, root: str, trading_enabled: bool = True)
     sig = edge_rows(spark, root).where(F.col("signal") == 1)
     s = _symbol_state(spark, root, sig)
     t = F.col("timestamp")
-    age = t - F.greatest(t, F.col("spot_ts"))
+    age = F.col("local_timestamp") - F.greatest(t, F.col("spot_ts"))  # the decision falls when the book arrives
     spread_bps = F.try_divide(F.col("spread"), F.col("mid")) * 1e4
     reason = (F.when(age > MAX_STALE_MS, "stale")
               .when(F.lit(not trading_enabled), "trading_disabled")
@@ -145,7 +145,7 @@ def portfolio_gate(spark: SparkSession, root: str, cost_bps: float = COST_BPS) -
     headroom = equity - notional * cost_bps / 1e4 - (F.col("_acct.effective_floor") + 250.0)
     reason = (F.when(F.col("_acct").isNull(), "no_account_snapshot")
               .when(F.col("_acct.reason") != "ok", F.concat(F.lit("account_"), F.col("_acct.reason")))
-              .when(F.col("timestamp") - F.greatest(F.col("timestamp"), F.col("spot_ts")) > MAX_STALE_MS, "stale")
+              .when(F.col("local_timestamp") - F.greatest(F.col("timestamp"), F.col("spot_ts")) > MAX_STALE_MS, "stale")
               .when(has_pos, "position_open")
               .when((notional <= 0) | (notional > MAX_NOTIONAL_USD), "notional")
               .when(need > equity, "margin")

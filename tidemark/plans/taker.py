@@ -73,7 +73,7 @@ def taker_rows(spark: SparkSession, root: str) -> DataFrame:
     j = asof_join(left, sides)
     cols = [F.col(f"_rv.realized_vol_bps_{m}m").alias(f"realized_vol_bps_{m}m") for m in RETURN_MINUTES]
     for m in RETURN_MINUTES:
-        ret = (F.col("mid_price_swap") / F.col(f"_past{m}.mid") - 1) * 1e4
+        ret = (F.try_divide(F.col("mid_price_swap"), F.col(f"_past{m}.mid")) - 1) * 1e4
         cols += [ret.alias(f"return_bps_{m}m"), F.abs(ret).alias(f"abs_return_bps_{m}m")]
     for s in BAR_SECONDS:
         tb = f"_tb{s * 1000}"
@@ -145,7 +145,7 @@ def fitted_scores(spark: SparkSession, root: str, threshold: float = 0.5):
     from pyspark.ml.functions import vector_to_array
     from pyspark.ml.feature import VectorAssembler
 
-    rows = reuse(purged_split_rows(training_rows(spark, root)))
+    rows = reuse(purged_split_rows(training_rows(spark, root), pooled=True))
     train = rows.where(F.col("split") == "train")
     # one row of means and population stds: bounded, so it is read on the driver
     stats = train.agg(F.count(F.lit(1)).alias("_n"),

@@ -24,7 +24,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tidemark.functions import book as B
 from tidemark.plans.normalize import book_rows, derivative_rows, keyed, normalize_trade_messages
 from tidemark.plans.signals import COST_BPS, EDGE_POINTS, MAX_SPREAD_BPS, MAX_STALE_MS, MIN_NET_BPS, NOTIONAL_USD
-from tidemark.streaming.ingest import output_root, read_messages, stream_glob
+from tidemark.streaming.ingest import output_root, read_messages, read_written, stream_glob
 
 BUFFER_MS = 3_000
 READY_MS = 2_000
@@ -208,17 +208,9 @@ def _step(decide: bool):
     return fn
 
 
-#: Redelivered copies are recognised within this receipt-time window; a live
-#: buffer has moved on long before, so older stragglers are dropped.
-REDELIVERY_WINDOW = "1 hour"
-
-
 def live_stream(messages: DataFrame, decide: bool) -> DataFrame:
-    receipt = F.timestamp_millis(F.substring_index("entry_id", "-", 1).try_cast("long"))
-    messages = (messages.withColumn("_receipt_ts", F.coalesce(receipt, F.timestamp_millis(F.lit(0))))
-                .withWatermark("_receipt_ts", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(["stream_key", "entry_id"])
-                .drop("_receipt_ts"))
-    ev = events(messages)
+    # Without a watermark: backfilled files may come in any order, and none of their messages may be lost.
+    ev = events(messages.dropDuplicates(["stream_key", "entry_id"]))
     return ev.groupBy("exchange_id", "symbol").applyInPandasWithState(
         _step(decide), DECISION_SCHEMA if decide else FEATURE_SCHEMA, "state string", "append",
         GroupStateTimeout.NoTimeout)
@@ -238,10 +230,7 @@ def _run(spark: SparkSession, root: str, decide: bool, out_root: str | None) ->
          .option("checkpointLocation", f"{out_root}/_checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
     schema = DECISION_SCHEMA if decide else FEATURE_SCHEMA
-    try:
-        return spark.read.schema(schema).parquet(f"{out_root}/rows")
-    except Exception:
-        return spark.createDataFrame([], schema)
+    return read_written(spark, f"{out_root}/rows", schema)
 
 
 def stream_features(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
