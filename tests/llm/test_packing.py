@@ -25,7 +25,7 @@ def check(spark, docs, tokenizer_dir):
     from tokenizers import Tokenizer
 
     path = os.path.join(tokenizer_dir, packing.VOCABULARY)
-    library = Tokenizer.from_file(path)
+    library = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))  # the same vocabulary
     rows = [r.asDict() for r in packing.packed_pieces(docs, path, keep_ids=True).collect()]
     held, windows = {}, {}
     for r in rows:

@@ -10,6 +10,7 @@ their rank within their length.
 
 from __future__ import annotations
 
+import base64
 import os
 import zlib
 from collections import defaultdict
@@ -21,10 +22,12 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.functions import arrow_udf
 
-from tidemark.llm.text import Memo, units, values
+from tidemark.llm.text import PIECES, values
 from tidemark.session import reuse
 
-VOCABULARY = "byte_bpe_50k.json"
+VOCABULARY = "byte_bpe_50k.tiktoken"
+#: This string in a text is one token of its own, the id after all ranks.
+END_MARK = "<|endoftext|>"
 WINDOW = 1024
 END_OF_DOCUMENT = 0
 
@@ -75,12 +78,13 @@ def plan(counts: dict[int, int], room: int = WINDOW) -> dict[int, np.ndarray]:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> Memo:
-    """Token ids of a unit of text as bytes, by the library for the vocabulary file."""
-    from tokenizers import Tokenizer
+def encoder(path: str):
+    """The library's encoder for a rank file, loaded once per Python process."""
+    import tiktoken
 
-    library = Tokenizer.from_file(path)
-    return Memo(lambda unit: np.array(library.encode(unit, add_special_tokens=False).ids, "<u4").tobytes())
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, lines)}
+    return tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={END_MARK: len(ranks)})
 
 
 _PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, part int, rank long")
@@ -99,7 +103,7 @@ def pieces(docs: DataFrame, path: str, room: int = WINDOW, keep_ids: bool = Fals
         for batch in batches:
             rows, tokens = [], []
             for doc, text in zip(*map(values, batch.columns)):
-                ids = np.frombuffer(b"".join(map(own.__getitem__, units(text or ""))), "<u4")
+                ids = own.encode_to_numpy(text or "", allowed_special="all")
                 ids = np.append(ids, np.uint32(END_OF_DOCUMENT)).astype("<u4")
                 for start in range(0, len(ids), room):
                     some = ids[start : start + room]

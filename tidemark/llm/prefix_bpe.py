@@ -37,16 +37,22 @@ class PrefixCoder:
         #: Token lengths by the token's last two bytes, longest first.
         self.lengths = {k: sorted(v, reverse=True) for k, v in lengths.items()}
         self.joins = Memo(self._joins, 500_000)
-        self.unit_ids = Memo(self._unit_ids)
+        self.known_pieces = Memo(lambda piece: np.array(self.piece_ids(piece.encode()), "<i4").tobytes())
+        self.unit_ids = Memo(lambda unit: b"".join(map(self.known_pieces.__getitem__, self.pattern.findall(unit))))
 
     def _merge(self, data: bytes) -> list[int]:
         """Merge lowest ranks first, leftmost on ties: the definition, used on one or two tokens."""
+        rank, never = self.ranks.get, 1 << 60
         parts = [data[i : i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, 1 << 60), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == 1 << 60:
-                break
+        pairs = [rank(data[i : i + 2], never) for i in range(len(data) - 1)]
+        while pairs and (lowest := min(pairs)) < never:
+            at = pairs.index(lowest)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del pairs[at]
+            if at:
+                pairs[at - 1] = rank(parts[at - 1] + parts[at], never)
+            if at < len(pairs):
+                pairs[at] = rank(parts[at] + parts[at + 1], never)
         return [self.ranks[p] for p in parts]
 
     def _joins(self, pair: tuple[int, int]) -> bool:
@@ -83,9 +89,6 @@ class PrefixCoder:
             end -= len(self.tokens[ids[-1]])
         return ids[::-1]
 
-    def _unit_ids(self, unit: str) -> bytes:
-        return np.array([i for p in self.pattern.findall(unit) for i in self.piece_ids(p.encode())], "<i4").tobytes()
-
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(b"".join(map(self.unit_ids.__getitem__, units(text))), "<i4")
 

@@ -42,7 +42,8 @@ class MergeCounter:
     def __init__(self, merges: dict[tuple[bytes, bytes], int], whole: tuple[str, ...] = (), pattern: str = PIECES):
         self.merges, self.pattern = merges, regex.compile(pattern)
         self.whole = regex.compile("|".join(map(regex.escape, sorted(whole, key=len, reverse=True)))) if whole else None
-        self.unit_counts = Memo(lambda unit: sum(self.piece_count(p.encode()) for p in self.pattern.findall(unit)))
+        self.piece_counts = Memo(lambda piece: self.piece_count(piece.encode()))
+        self.unit_counts = Memo(lambda unit: sum(map(self.piece_counts.__getitem__, self.pattern.findall(unit))))
 
     def piece_count(self, data: bytes) -> int:
         count = len(data)
