@@ -31,11 +31,8 @@ class PrefixCoder:
         self.ranks = ranks
         self.tokens = {i: t for t, i in ranks.items()}
         self.pattern = regex.compile(pattern)
-        lengths: dict[bytes, set[int]] = {}
-        for t in ranks:
-            lengths.setdefault(t[-2:], set()).add(len(t))
-        #: Token lengths by the token's last two bytes, longest first.
-        self.lengths = {k: sorted(v, reverse=True) for k, v in lengths.items()}
+        #: Every end of a token, with its id where it is a token itself, else -1.
+        self.ends = {t[i:]: -1 for t in ranks for i in range(len(t))} | ranks
         self.joins = Memo(self._joins, 500_000)
         self.known_pieces = Memo(lambda piece: np.array(self.piece_ids(piece.encode()), "<i4").tobytes())
         self.unit_ids = Memo(lambda unit: b"".join(map(self.known_pieces.__getitem__, self.pattern.findall(unit))))
@@ -65,13 +62,13 @@ class PrefixCoder:
     def extend(self, data: bytes, last: list[int]) -> list[int]:
         """Complete ``last`` (the last token of each prefix so far) for all prefixes of ``data``."""
         for end in range(len(last) + 1, len(data) + 1):
-            tail = data[max(0, end - 2) : end]
-            sizes = self.lengths.get(tail, ())
-            if len(tail) == 2:
-                sizes = [*sizes, 1]
-            for size in sizes:
-                token = self.ranks.get(data[end - size : end]) if size <= end else None
-                if token is not None and self.joins[last[end - size - 1] if size < end else -1, token]:
+            start, found = end - 1, []
+            while start >= 0 and (token := self.ends.get(data[start:end])) is not None:
+                if token >= 0:
+                    found.append((start, token))
+                start -= 1
+            for start, token in reversed(found):  # longest first
+                if self.joins[last[start - 1] if start else -1, token]:
                     last.append(token)
                     break
             else:
