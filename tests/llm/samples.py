@@ -1,4 +1,4 @@
-"""Helpers for the tests of the text operators."""
+"""Texts and fixtures that the tests of the text operators share."""
 
 import os
 

@@ -6,7 +6,7 @@ import os
 import pytest
 from hypothesis import given, settings, strategies as st
 
-from tests.llm.conftest import ODD_TEXTS
+from tests.llm.samples import ODD_TEXTS, tokenizer_dir
 from tidemark.llm import prefix_bpe, token_counts
 from tidemark.llm.text import PIECES
 

@@ -5,7 +5,7 @@ import os
 
 from hypothesis import given, strategies as st
 
-from tests.llm.conftest import ODD_TEXTS
+from tests.llm.samples import ODD_TEXTS, tokenizer_dir
 from tidemark.llm import chat
 
 MARKS = st.lists(st.sampled_from(["<", "\\", "/", "turn", "turn user>", "\n", "</turn>", "é🙂", " ", "x"]), max_size=12).map("".join)

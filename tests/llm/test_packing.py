@@ -4,7 +4,7 @@ import os
 import random
 
 from tests.conftest import data_dir
-from tests.llm.conftest import ODD_TEXTS
+from tests.llm.samples import ODD_TEXTS, tokenizer_dir
 from tidemark.llm import packing
 
 

@@ -4,7 +4,7 @@ import re
 from collections import Counter
 
 from tests.conftest import data_dir
-from tests.llm.conftest import ODD_TEXTS
+from tests.llm.samples import ODD_TEXTS
 from tidemark.llm import quality
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")

@@ -5,7 +5,7 @@ import random
 import xxhash
 
 from tests.conftest import data_dir
-from tests.llm.conftest import ODD_TEXTS
+from tests.llm.samples import ODD_TEXTS
 from tidemark.llm import simhash
 from tidemark.llm.components import components
 
