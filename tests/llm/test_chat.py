@@ -6,7 +6,7 @@ import os
 from hypothesis import given, strategies as st
 
 from tests.llm.samples import ODD_TEXTS, tokenizer_dir
-from tidemark.llm import chat
+from tidemark.llm import chat, packing
 
 MARKS = st.lists(st.sampled_from(["<", "\\", "/", "turn", "turn user>", "\n", "</turn>", "é🙂", " ", "x"]), max_size=12).map("".join)
 
@@ -15,7 +15,7 @@ MARKS = st.lists(st.sampled_from(["<", "\\", "/", "turn", "turn user>", "\n", "<
 def test_rendering_is_reversible(turns):
     text, spans = chat.render(turns)
     assert chat.parse(text) == turns
-    assert [chat.unescape(text[a:b]) for a, b in spans] == [t for _, t in turns]
+    assert [chat.unescape(text.encode()[a:b].decode()) for a, b in spans] == [t for _, t in turns]
 
 
 def test_digests_of_odd_conversations(spark, tokenizer_dir):
@@ -38,5 +38,5 @@ def test_masked_tokens_decode_to_the_learnt_text(spark, tokenizer_dir):
     frame = spark.createDataFrame([(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello there.")], "conv_id long, turn int, role string, text string")
     row = chat.formatted(frame, path).first()
     ids = [t for t, on in zip(row.tokens, row.loss_mask) if on]
-    assert "Hello there." in chat.encoder(path).decode(ids) and "Hi" not in chat.encoder(path).decode(ids)
+    assert "Hello there." in packing.encoder(path).decode(ids) and "Hi" not in packing.encoder(path).decode(ids)
     assert chat.formatted(frame.limit(0), path).count() == 0

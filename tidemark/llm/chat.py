@@ -1,6 +1,6 @@
 """Chat formatting with loss masks aligned to token offsets.
 
-A whole conversation is rendered, then encoded once with character offsets.
+A whole conversation is rendered, then encoded once with byte offsets.
 The spans of its turns and of its tokens are both in order, so binary search
 finds the tokens of each assistant text; tokens that reach over its ends are
 clipped to it.
@@ -18,7 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.functions import arrow_udf
 
-VOCABULARY = "byte_bpe_50k.json"
+from tidemark.llm import packing
+from tidemark.llm.text import once, values
+
+VOCABULARY = packing.VOCABULARY
 LEARNT_ROLE = "assistant"
 
 _TURN = re.compile(r"<turn ([^>\n]*)>\n(.*?)\n</turn>\n", re.S)
@@ -34,12 +37,13 @@ def unescape(text: str) -> str:
 
 
 def render(turns: list[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
-    """The conversation as one string, and the span of every text in it."""
+    """The conversation as one string, and the span of every text in it, in UTF-8 bytes."""
     parts, spans, end = [], [], 0
     for role, text in turns:
         head, body = f"<turn {quote(role, safe='')}>\n", escape(text)
         parts += [head, body, "\n</turn>\n"]
-        spans.append((end + len(head), end + len(head) + len(body)))
+        start = end + len(head)
+        spans.append((start, start + len(body.encode())))
         end = spans[-1][1] + len(parts[-1])
     return "".join(parts), spans
 
@@ -50,7 +54,7 @@ def parse(formatted: str) -> list[tuple[str, str]]:
 
 
 def mask(offsets: np.ndarray, spans: list[tuple[int, int]]) -> tuple[np.ndarray, list[tuple[int, int]]]:
-    """Which tokens (start and end in ``offsets``) touch the spans, and the characters that they cover there."""
+    """Which tokens (start and end in ``offsets``) touch the spans, and the bytes that they cover there."""
     on, covered = np.zeros(len(offsets), bool), []
     for start, end in spans:
         first = np.searchsorted(offsets[:, 1], start, "right")
@@ -62,17 +66,22 @@ def mask(offsets: np.ndarray, spans: list[tuple[int, int]]) -> tuple[np.ndarray,
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str):
-    from tokenizers import Tokenizer
+def token_sizes(path: str) -> np.ndarray:
+    """The bytes in each token of a rank file, by id."""
+    coder = packing.encoder(path)
+    return np.array([len(coder.decode_single_token_bytes(i)) for i in range(coder.n_vocab)])
+
 
-    library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True  # their strings in a text are ordinary text
-    return library
+def encode(text: str, path: str) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids, and the start and end of each token in bytes; special strings in a text are ordinary text."""
+    ids = packing.encoder(path).encode_to_numpy(text, disallowed_special=())
+    ends = np.cumsum(token_sizes(path)[ids])
+    return ids.astype(np.int32), np.stack([ends - token_sizes(path)[ids], ends], axis=1)
 
 
-_FORMATTED = pa.struct([
-    ("text", pa.string()), ("tokens", pa.list_(pa.int32())), ("loss_mask", pa.list_(pa.bool_())),
-    ("loss_spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))])
+def _lists(rows: list[np.ndarray], kind: pa.DataType) -> pa.Array:
+    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, rows[0].dtype), *rows]) if rows else [], kind))
 
 
 def formatted(rows: DataFrame, path: str) -> DataFrame:
@@ -80,31 +89,35 @@ def formatted(rows: DataFrame, path: str) -> DataFrame:
 
     Turns come in order of ``turn`` (null first), ties by role and text; repeated
     rows are turns of their own, null roles and texts are empty, and rows without
-    a ``conv_id`` form one conversation.  ``loss_spans`` are the character spans
-    under the mask.
+    a ``conv_id`` form one conversation.  ``loss_spans`` are the spans under the
+    mask, in UTF-8 bytes.
     """
 
     def build(conversations: pa.Array) -> pa.Array:
-        out = []
-        for turns in conversations.to_pylist():
+        texts, tokens, masks, covers = [], [], [], []
+        for turns in values(conversations):
             turns = [(t["role"] or "", t["text"] or "") for t in turns]
             text, spans = render(turns)
-            encoding = encoder(path).encode(text, add_special_tokens=False)
-            on, covered = mask(np.array(encoding.offsets).reshape(-1, 2), [s for s, t in zip(spans, turns) if t[0] == LEARNT_ROLE])
-            out.append({"text": text, "tokens": encoding.ids, "loss_mask": on.tolist(),
-                        "loss_spans": [{"start": a, "end": b} for a, b in covered]})
-        return pa.array(out, _FORMATTED)
+            ids, offsets = encode(text, path)
+            on, covered = mask(offsets, [s for s, t in zip(spans, turns) if t[0] == LEARNT_ROLE])
+            texts.append(text)
+            tokens.append(ids)
+            masks.append(on)
+            covers.append([{"start": a, "end": b} for a, b in covered])
+        spans = pa.array(covers, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
+        return pa.StructArray.from_arrays([pa.array(texts, pa.string()), _lists(tokens, pa.int32()), _lists(masks, pa.bool_()), spans],
+                                          ["text", "tokens", "loss_mask", "loss_spans"])
 
     kind = "struct<text: string, tokens: array<int>, loss_mask: array<boolean>, loss_spans: array<struct<start: int, end: int>>>"
     turns = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
-    return turns.select("conv_id", arrow_udf(build, kind)("turns").alias("f")).select("conv_id", "f.*")
+    return turns.select("conv_id", once(arrow_udf(build, kind))("turns").alias("f")).select("conv_id", "f.*")
 
 
 def turns_of(text: Column) -> Column:
     """The turns read back from rendered conversations."""
 
     def read(texts: pa.Array) -> pa.Array:
-        return pa.array([[{"role": r, "text": t} for r, t in parse(x)] for x in texts.to_pylist()],
+        return pa.array([[{"role": r, "text": t} for r, t in parse(x)] for x in values(texts)],
                         pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())])))
 
     return arrow_udf(read, "array<struct<role: string, text: string>>")(text)
@@ -114,8 +127,8 @@ def learnt_text(text: Column, spans: Column) -> Column:
     """The text under the loss mask, as it was before rendering."""
 
     def read(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array(["".join(unescape(x[s["start"] : s["end"]]) for s in own)
-                         for x, own in zip(texts.to_pylist(), spans.to_pylist())], pa.string())
+        return pa.array(["".join(unescape(x[s["start"] : s["end"]].decode()) for s in own)
+                         for x, own in zip(map(str.encode, values(texts)), values(spans))], pa.string())
 
     return arrow_udf(read, "string")(text, spans)
 

@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import arrow_udf
 
-from tidemark.llm.text import PIECES, Memo, units, values
+from tidemark.llm.text import PIECES, Memo, once, units, values
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -150,7 +150,7 @@ def encode(text: Column, path: str) -> Column:
         ends = np.cumsum([0, *map(len, rows)], dtype="int32")
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*rows, np.empty(0, "<i4")])))
 
-    return ids(text)
+    return once(ids)(text)
 
 
 def decode(ids: Column, path: str) -> Column:

@@ -48,6 +48,11 @@ def values(column: pa.Array) -> Iterator:
     return (v.as_py() for v in column)
 
 
+def once(udf):
+    """Keep the optimizer from copying a UDF's call, and all that feeds it, to each place that reads its result."""
+    return udf.asNondeterministic()
+
+
 def words_of(text: Column) -> Column:
     """The words of a text column as an array, in native expressions; none for a null text."""
     plain = F.translate(F.coalesce(text, F.lit("")), SPACES[1:], " " * (len(SPACES) - 1))
