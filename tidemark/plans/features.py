@@ -167,43 +167,41 @@ def trailing_returns(spark: SparkSession, root: str) -> DataFrame:
                       *[f"abs_ret_{m}m" for m in RETURN_MINUTES])
 
 
-def volatility_regime(spark: SparkSession, root: str, window_ms: int = HOUR_MS, z_rows: int = 100) -> DataFrame:
-    """Hourly coefficient of variation of the best swap bid and its 100-row z-score.
+def hourly_bid_cols(b: DataFrame, window_ms: int = HOUR_MS) -> DataFrame:
+    """Mean and population variance of ``_bid`` over (t - window, t], as ``bid_mean_1h`` and ``bid_var_1h``.
 
-    Sums over the one-hour frame are differences of running sums of values
-    centred on a per-bucket constant, so each row costs O(1), not O(rows in
-    an hour), and large prices do not cancel.
+    Time is cut into blocks as long as the frame.  A frame is the part of its
+    own block up to the row and the rest of the block before; count, mean and
+    variance of both parts are running values, merged without taking a
+    difference of large sums, so quiet hours after busy ones stay exact.
     """
-    b = books(spark, root, "swap").where(F.size("bid_prices") > 0).withColumn("_bid", B.best_bid())
-    upto_now = Window.unboundedPreceding
+    block = Window.partitionBy(*SERIES, "_blk")
+    upto = block.orderBy("timestamp").rangeBetween(Window.unboundedPreceding, 0)
+    onward = block.orderBy(F.desc("timestamp")).rangeBetween(Window.unboundedPreceding, 0)
+
+    def moments(w):
+        parts = {"n": F.count, "mean": F.avg, "var": F.var_pop, "lo": F.min, "hi": F.max}
+        return F.struct(*[of("_bid").over(w).alias(name) for name, of in parts.items()])
+
+    rows = b.select(*BOOK_ID, "_bid", F.floor(F.col("timestamp") / window_ms).alias("_blk"))
+    rows = rows.withColumn("_own", moments(upto)).withColumn("_rest", moments(onward))
+    far = rows.select(*SERIES, (-F.col("timestamp")).alias("_neg_t"), "_blk", "_rest")
+    rows = rows.drop("_rest").withColumn("_neg_start", -(F.col("timestamp") - window_ms + 1))
+    j = asof_join(rows, [Side(far, "_far", ["_blk", "_rest"], time_col="_neg_t")], left_time="_neg_start")
+    own, rest = F.col("_own"), F.when(F.col("_far._blk") == F.col("_blk") - 1, F.col("_far._rest"))
+    j = j.select(*BOOK_ID, own.alias("a"), F.coalesce(rest, F.struct(
+        F.lit(0).cast("long").alias("n"), own.mean.alias("mean"), F.lit(0.0).alias("var"), own.lo.alias("lo"), own.hi.alias("hi"))).alias("z"))
+    n, gap = F.col("a.n") + F.col("z.n"), F.col("z.mean") - F.col("a.mean")
+    var = (F.col("a.n") * F.col("a.var") + F.col("z.n") * F.col("z.var")) / n + gap * gap * F.col("a.n") / n * F.col("z.n") / n
+    flat = F.least("a.lo", "z.lo") == F.greatest("a.hi", "z.hi")  # means of equal values may differ in their last digit
+    return j.select(*BOOK_ID, (F.col("a.mean") + gap * F.col("z.n") / n).alias("bid_mean_1h"),
+                    F.when(flat, 0.0).otherwise(var).alias("bid_var_1h"))
 
-    cols = {
-        "_c": lambda w, p: F.first("_bid").over(p),
-        "_x": lambda w, p: F.col("_bid") - F.col("_c"),
-        "_x2": lambda w, p: F.col("_x") * F.col("_x"),
-        "_n": lambda w, p: F.count(F.lit(1)).over(w.rowsBetween(upto_now, 0)),
-        "_s1": lambda w, p: F.sum("_x").over(w.rowsBetween(upto_now, 0)),
-        "_s2": lambda w, p: F.sum("_x2").over(w.rowsBetween(upto_now, 0)),
-    }
-    for tag, hi in (("hi", 0), ("lo", -window_ms)):
-        frame = (lambda p, hi=hi: p.orderBy("timestamp").rangeBetween(upto_now, hi))
-        cols[f"_{tag}n"] = (lambda w, p, f=frame: F.max("_n").over(f(p)))
-        cols[f"_{tag}s1"] = (lambda w, p, f=frame: F.max_by("_s1", "_n").over(f(p)))
-        cols[f"_{tag}s2"] = (lambda w, p, f=frame: F.max_by("_s2", "_n").over(f(p)))
-    tw = windowed(b, SERIES, "timestamp", BOOK_ORDER, max(SLICE_MS, 2 * window_ms), window_ms, 0, cols)
-    n = F.col("_hin") - F.coalesce(F.col("_lon"), F.lit(0))
-    s1 = F.col("_his1") - F.coalesce(F.col("_los1"), F.lit(0.0))
-    s2 = F.col("_his2") - F.coalesce(F.col("_los2"), F.lit(0.0))
-    # A difference of running sums carries rounding of the order of the
-    # running total; a variance below that floor is indistinguishable from
-    # zero and is reported as zero (a flat hour has no dispersion).
-    var = s2 / n - (s1 / n) * (s1 / n)
-    floor = F.lit(8 * 2.220446049250313e-16) * F.abs(F.col("_his2")) / n
-    tw = tw.select(
-        *BOOK_ID,
-        (s1 / n + F.col("_c")).alias("bid_mean_1h"),
-        F.when(var > floor, var).otherwise(F.lit(0.0)).alias("bid_var_1h"),
-    ).withColumn("bid_std_1h", F.sqrt("bid_var_1h")).withColumn(
+
+def volatility_regime(spark: SparkSession, root: str, window_ms: int = HOUR_MS, z_rows: int = 100) -> DataFrame:
+    """Hourly coefficient of variation of the best swap bid and its 100-row z-score."""
+    b = books(spark, root, "swap").where(F.size("bid_prices") > 0).withColumn("_bid", B.best_bid())
+    tw = hourly_bid_cols(b, window_ms).withColumn("bid_std_1h", F.sqrt("bid_var_1h")).withColumn(
         "cv", F.try_divide(F.col("bid_std_1h"), F.col("bid_mean_1h")) * 100)
     ix = with_index(tw, SERIES, BOOK_ORDER)
     zc = {
