@@ -3,6 +3,7 @@
 import base64
 import os
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies as st
 
@@ -41,6 +42,15 @@ def test_every_prefix_and_text_encodes_as_the_library(coder, library):
         assert coder.decode(coder.encode(t).tolist()) == t.encode()
 
 
+def test_id_lists_decode_together(coder):
+    rows = [coder.encode(t).tolist() for t in TEXTS] + [None, []]
+    for some in (rows, [None], []):
+        decoded = coder.decode_rows(pa.array(some, pa.list_(pa.int32()))).to_pylist()
+        assert decoded == [coder.decode(r or []) for r in some]
+    with pytest.raises(pa.ArrowIndexError):
+        coder.decode_rows(pa.array([[max(coder.tokens) + 1]], pa.list_(pa.int32())))
+
+
 @settings(max_examples=400, deadline=None)
 @given(ANY, ANY, st.integers(0, 60), st.integers(0, 10))
 def test_edits_equal_a_fresh_encoding(coder, library, text, new, start, cut):

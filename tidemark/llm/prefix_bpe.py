@@ -11,10 +11,13 @@ from __future__ import annotations
 
 import base64
 import os
-from functools import lru_cache
+from array import array
+from functools import cached_property, lru_cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import arrow_udf
@@ -31,10 +34,14 @@ class PrefixCoder:
         self.ranks = ranks
         self.tokens = {i: t for t, i in ranks.items()}
         self.pattern = regex.compile(pattern)
-        #: Every end of a token, with its id where it is a token itself, else -1.
-        self.ends = {t[i:]: -1 for t in ranks for i in range(len(t))} | ranks
+        self.longest = max(map(len, ranks), default=0)
+        #: Finds the tokens that end at each byte, longest first, as (length, id).
+        self.endings = ahocorasick.Automaton()
+        for token, rank in ranks.items():
+            self.endings.add_word(token.decode("latin-1"), (len(token), rank))
+        self.endings.make_automaton()
         self.joins = Memo(self._joins, 500_000)
-        self.known_pieces = Memo(lambda piece: np.array(self.piece_ids(piece.encode()), "<i4").tobytes())
+        self.known_pieces = Memo(lambda piece: array("i", self.piece_ids(piece.encode())).tobytes())
         self.unit_ids = Memo(lambda unit: b"".join(map(self.known_pieces.__getitem__, self.pattern.findall(unit))))
 
     def _merge(self, data: bytes) -> list[int]:
@@ -61,18 +68,13 @@ class PrefixCoder:
 
     def extend(self, data: bytes, last: list[int]) -> list[int]:
         """Complete ``last`` (the last token of each prefix so far) for all prefixes of ``data``."""
-        for end in range(len(last) + 1, len(data) + 1):
-            start, found = end - 1, []
-            while start >= 0 and (token := self.ends.get(data[start:end])) is not None:
-                if token >= 0:
-                    found.append((start, token))
-                start -= 1
-            for start, token in reversed(found):  # longest first
-                if self.joins[last[start - 1] if start else -1, token]:
-                    last.append(token)
-                    break
-            else:
-                raise ValueError(f"the vocabulary lacks byte {data[end - 1]}")
+        joins, known = self.joins, len(last)
+        for at, (length, token) in self.endings.iter(data.decode("latin-1"), max(0, known - self.longest)):
+            if at == known and joins[last[at - length] if length <= at else -1, token]:
+                last.append(token)
+                known += 1
+        if known < len(data):
+            raise ValueError(f"the vocabulary lacks byte {data[known]}")
         return last
 
     def piece_ids(self, data: bytes, last: list[int] | None = None) -> list[int]:
@@ -87,11 +89,25 @@ class PrefixCoder:
         return ids[::-1]
 
     def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.unit_ids.__getitem__, units(text))), "<i4")
+        return np.frombuffer(b"".join(map(self.unit_ids.__getitem__, units(text))), np.int32)
 
     def decode(self, ids) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
+    @cached_property
+    def _token_bytes(self) -> pa.Array:
+        return pa.array([self.tokens.get(i) for i in range(max(self.tokens) + 1)], pa.binary())
+
+    def decode_rows(self, rows: pa.ListArray) -> pa.Array:
+        """Decode an Arrow array of id lists at once: looked up in a row, the tokens' bytes lie end to end."""
+        found = self._token_bytes.take(rows.flatten())
+        if found.null_count:
+            raise ValueError("an id is not in the vocabulary")
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False)])
+        _, starts, data = found.buffers()
+        starts = np.frombuffer(starts, np.int32, len(found) + 1) if len(found) else np.zeros(1, np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(starts[ends].tobytes()), data])
+
 
 class EditableText:
     """A text that keeps its prefix tables, so that an edit re-encodes only the pieces it can change."""
@@ -148,7 +164,7 @@ def encode(text: Column, path: str) -> Column:
         own = coder(path)
         rows = [own.encode(t or "") for t in values(texts)]
         ends = np.cumsum([0, *map(len, rows)], dtype="int32")
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*rows, np.empty(0, "<i4")])))
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*rows, np.empty(0, np.int32)])))
 
     return once(ids)(text)
 
@@ -158,8 +174,7 @@ def decode(ids: Column, path: str) -> Column:
 
     @arrow_udf("binary")
     def data(rows: pa.Array) -> pa.Array:
-        own = coder(path)
-        return pa.array([own.decode(r or ()) for r in values(rows)], pa.binary())
+        return coder(path).decode_rows(rows)
 
     return data(ids)
 
