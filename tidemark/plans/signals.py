@@ -28,6 +28,8 @@ MAX_STALE_MS = 3_000
 MAX_SPREAD_BPS = 3.0
 DAILY_LOSS_LIMIT_USD = -500.0
 MAX_STOPS = 5
+#: Equity that must remain above the account's floor after an open.
+HEADROOM_USD = 250.0
 #: Edge points: strong and very strong swap imbalance, spot imbalance, OFI, trade flow.
 EDGE_POINTS = {"swap_l1": 8.0, "swap_l1_strong": 5.0, "spot_l1": 4.0, "ofi": 3.0, "flow": 3.0}
 
@@ -87,25 +89,34 @@ def _symbol_state(spark: SparkSession, root: str, signals: DataFrame) -> DataFra
             .drop("_close", "_last"))
 
 
+def _data_age() -> F.Column:
+    """Age of the older data behind a decision, which falls when the swap book arrives."""
+    return F.col("local_timestamp") - F.greatest("timestamp", "spot_ts")
+
+
+def _spread_bps() -> F.Column:
+    return F.try_divide(F.col("spread"), F.col("mid")) * 1e4
+
+
+def signal_verdict(trading_enabled: bool = True) -> F.Column:
+    """The first reason against a signal, or ``ok``."""
+    return (F.when(_data_age() > MAX_STALE_MS, "stale")
+            .when(F.lit(not trading_enabled), "trading_disabled")
+            .when(F.col("timestamp") < F.col("cooldown_until"), "cooldown")
+            .when(F.col("daily_pnl_usd") <= DAILY_LOSS_LIMIT_USD, "daily_loss_limit")
+            .when(F.col("stops_today") >= MAX_STOPS, "stop_limit")
+            .when(F.col("position_open"), "position_open")
+            .when(F.col("notional_usd") > MAX_NOTIONAL_USD, "notional_too_large")
+            .when(F.col("mid").isNull() | (F.col("mid") <= 0) | F.col("spread").isNull() | (F.col("spread") < 0),
+                  "bad_quote")
+            .when(_spread_bps() > MAX_SPREAD_BPS, "spread_too_wide")
+            .when(F.col("edge_bps") <= COST_BPS, "edge_below_cost")
+            .otherwise("ok"))
+
+
 def risk_gate_rows(spark: SparkSession, root: str, trading_enabled: bool = True) -> DataFrame:
-    sig = edge_rows(spark, root).where(F.col("signal") == 1)
-    s = _symbol_state(spark, root, sig)
-    t = F.col("timestamp")
-    age = F.col("local_timestamp") - F.greatest(t, F.col("spot_ts"))  # the decision falls when the book arrives
-    spread_bps = F.try_divide(F.col("spread"), F.col("mid")) * 1e4
-    reason = (F.when(age > MAX_STALE_MS, "stale")
-              .when(F.lit(not trading_enabled), "trading_disabled")
-              .when(t < F.col("cooldown_until"), "cooldown")
-              .when(F.col("daily_pnl_usd") <= DAILY_LOSS_LIMIT_USD, "daily_loss_limit")
-              .when(F.col("stops_today") >= MAX_STOPS, "stop_limit")
-              .when(F.col("position_open"), "position_open")
-              .when(F.col("notional_usd") > MAX_NOTIONAL_USD, "notional_too_large")
-              .when(F.col("mid").isNull() | (F.col("mid") <= 0) | F.col("spread").isNull() | (F.col("spread") < 0),
-                    "bad_quote")
-              .when(spread_bps > MAX_SPREAD_BPS, "spread_too_wide")
-              .when(F.col("edge_bps") <= COST_BPS, "edge_below_cost")
-              .otherwise("ok"))
-    return s.withColumn("reason", reason).withColumn("allowed", F.col("reason") == "ok")
+    s = _symbol_state(spark, root, edge_rows(spark, root).where(F.col("signal") == 1))
+    return s.withColumn("reason", signal_verdict(trading_enabled)).withColumn("allowed", F.col("reason") == "ok")
 
 
 def risk_gate(spark: SparkSession, root: str) -> DataFrame:
@@ -114,16 +125,41 @@ def risk_gate(spark: SparkSession, root: str) -> DataFrame:
                                               "position_open", "allowed", "reason")
 
 
+def open_verdict(cost_bps: float = COST_BPS) -> F.Column:
+    """The first reason against opening a position for an account, or ``ok``.
+
+    Reads the signal's own columns, the symbol's trading state, and the account
+    as of the signal: ``equity``, ``floor``, ``account_reason``, ``account_ms``
+    (when the snapshot was taken), ``held`` and ``required_margin``.
+    """
+    notional, equity = F.col("notional_usd"), F.col("equity")
+    account_age = F.col("local_timestamp") - F.col("account_ms")
+    headroom = equity - notional * cost_bps / 1e4 - (F.col("floor") + HEADROOM_USD)
+    return (F.when(F.col("account_reason").isNull(), "no_account_snapshot")
+            .when(F.coalesce((account_age < 0) | (account_age > MAX_STALE_MS), F.lit(True)), "account_stale")
+            .when(F.col("account_reason") != "ok", F.concat(F.lit("account_"), F.col("account_reason")))
+            .when(_data_age() > MAX_STALE_MS, "stale")
+            .when(F.col("timestamp") < F.col("cooldown_until"), "cooldown")
+            .when(F.col("stops_today") >= MAX_STOPS, "stop_limit")
+            .when(F.col("held"), "position_open")
+            .when((notional <= 0) | (notional > MAX_NOTIONAL_USD), "notional")
+            .when(F.col("required_margin") > equity, "margin")
+            .when(F.col("spread").isNull() | (F.col("spread") < 0) | (_spread_bps() > MAX_SPREAD_BPS), "spread")
+            .when(F.col("edge_bps") <= cost_bps, "edge_below_cost")
+            .when(headroom <= 0, "headroom")
+            .otherwise("ok"))
+
+
 def portfolio_gate(spark: SparkSession, root: str, cost_bps: float = COST_BPS) -> DataFrame:
     """Account-level gate for open actions (edge signals) and close actions (journalled closes).
 
     Accounts are paired with actions through the symbols they have filled
     (an equi-join, not all pairs).  Account state, positions and margin are
-    taken as of the action.  An open passes the account checks, freshness,
-    position, notional, margin, spread, edge and headroom tests in that order;
-    a close passes when the account holds a position in the symbol.
+    taken as of the action, and an account snapshot over three seconds old
+    allows no opens.  ``open_verdict`` gives the order of the tests; a close
+    passes when the account holds a position in the symbol.
     """
-    sig = edge_rows(spark, root).where(F.col("signal") == 1)
+    sig = _symbol_state(spark, root, edge_rows(spark, root).where(F.col("signal") == 1))
     pairs = fills(spark, root).select("account_id", F.substring_index("symbol", ":", 1).alias("symbol"),
                                       F.col("symbol").alias("venue_symbol")).distinct()
     s = sig.join(pairs, "symbol")
@@ -133,29 +169,17 @@ def portfolio_gate(spark: SparkSession, root: str, cost_bps: float = COST_BPS) -
     margin = pos.groupBy("account_id", "received_ms").agg(
         F.sum(F.abs("notional") / leverage(F.col("symbol"))).alias("required_margin"),
         F.collect_set("symbol").alias("open_symbols"))
-    j = asof_join(s, [Side(acct, "_acct", ["margin_balance", "effective_floor", "reason"], time_col="received_ms",
+    j = asof_join(s, [Side(acct, "_acct", ["margin_balance", "effective_floor", "reason", "updated_at"], time_col="received_ms",
                            tie=["updated_at"]),
                       Side(margin, "_pos", ["required_margin", "open_symbols"], time_col="received_ms")],
                   keys=["account_id"])
-    notional = F.col("notional_usd")
-    equity = F.col("_acct.margin_balance")
-    need = F.coalesce(F.col("_pos.required_margin"), F.lit(0.0)) + F.abs(notional) / leverage(F.col("symbol"))
-    has_pos = F.coalesce(F.array_contains(F.col("_pos.open_symbols"), F.col("venue_symbol")), F.lit(False))
-    spread_bps = F.try_divide(F.col("spread"), F.col("mid")) * 1e4
-    headroom = equity - notional * cost_bps / 1e4 - (F.col("_acct.effective_floor") + 250.0)
-    reason = (F.when(F.col("_acct").isNull(), "no_account_snapshot")
-              .when(F.col("_acct.reason") != "ok", F.concat(F.lit("account_"), F.col("_acct.reason")))
-              .when(F.col("local_timestamp") - F.greatest(F.col("timestamp"), F.col("spot_ts")) > MAX_STALE_MS, "stale")
-              .when(has_pos, "position_open")
-              .when((notional <= 0) | (notional > MAX_NOTIONAL_USD), "notional")
-              .when(need > equity, "margin")
-              .when(F.col("spread").isNull() | (F.col("spread") < 0) | (spread_bps > MAX_SPREAD_BPS), "spread")
-              .when(F.col("edge_bps") <= cost_bps, "edge_below_cost")
-              .when(headroom <= 0, "headroom")
-              .otherwise("ok"))
-    opens = j.select(*BOOK_ID, "account_id", F.lit("open").alias("action"), notional.alias("notional_usd"),
-                     need.alias("required_margin"), equity.alias("equity"), (reason == "ok").alias("allowed"),
-                     reason.alias("reason"))
+    need = F.coalesce("_pos.required_margin", F.lit(0.0)) + F.abs("notional_usd") / leverage(F.col("symbol"))
+    held = F.coalesce(F.array_contains(F.col("_pos.open_symbols"), F.col("venue_symbol")), F.lit(False))
+    j = j.withColumns({"equity": F.col("_acct.margin_balance"), "floor": F.col("_acct.effective_floor"),
+                       "account_reason": F.col("_acct.reason"), "account_ms": F.col("_acct.updated_at"),
+                       "required_margin": need, "held": held}).withColumn("reason", open_verdict(cost_bps))
+    opens = j.select(*BOOK_ID, "account_id", F.lit("open").alias("action"), "notional_usd", "required_margin", "equity",
+                     (F.col("reason") == "ok").alias("allowed"), "reason")
     # close actions: every journalled close, for each account trading its symbol, passes when the
     # account's latest position snapshot holds that symbol
     c = closes(read_journal(spark, root)).select("symbol", F.col("ts").alias("timestamp"), "log_file", "line_no")
@@ -163,7 +187,6 @@ def portfolio_gate(spark: SparkSession, root: str, cost_bps: float = COST_BPS) -
     cj = asof_join(c, [Side(margin, "_pos", ["required_margin", "open_symbols"], time_col="received_ms"),
                        Side(acct, "_acct", ["margin_balance"], time_col="received_ms", tie=["updated_at"])],
                    keys=["account_id"])
-    held = F.coalesce(F.array_contains(F.col("_pos.open_symbols"), F.col("venue_symbol")), F.lit(False))
     close_reason = F.when(held, "ok").otherwise("no_position")
     shuts = cj.select(F.lit(None).cast("string").alias("exchange_id"), "symbol", "timestamp",
                       F.lit(None).cast("long").alias("local_timestamp"), F.lit(None).cast("long").alias("nonce"),
