@@ -13,7 +13,7 @@ from conftest import data_dir
 from tidemark.operators.bars import trade_bars
 from tidemark.plans import normalize
 from tidemark.sources.feed import distinct_messages
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import SCHEMAS, read_table
 from tidemark.streaming import health, ingest
 from tidemark.streaming.bars import stream_bars
 
@@ -88,3 +88,18 @@ def test_stream_bars_equal_batch_bars(spark):
     got = {(r.exchange_id, r.mkt_type, r.symbol, r.bar_end): (r.trades, round(r.turnover, 6))
            for r in stream_bars(spark, root).collect()}
     assert got == exp
+
+
+def test_a_trade_repeated_in_a_later_message_counts_once_as_first_received(spark, tmp_path):
+    # made-up messages: the copy with the earlier receipt comes in the later file, with another time and price
+    def message(received, ms, price):
+        return ("md:binance:swap:BTC-USDT:trades", f"{received}-0",
+                f'[{{"id":"7","timestamp":{ms},"side":"buy","price":{price},"amount":2.0,"info":{{}}}}]')
+
+    found = []
+    for row in (message(9_000_000, 8_000_000, 50.0), message(4_000_500, 4_000_000, 40.0)):
+        spark.createDataFrame([row], SCHEMAS["feed_messages"]).coalesce(1).write.mode("append").parquet(
+            f"{tmp_path}/feed_messages.parquet")
+        bars = stream_bars(spark, str(tmp_path), out_root=f"{tmp_path}/out").collect()
+        found.append([(r.bar_end, r.turnover, r.trades) for r in bars])
+    assert found == [[(8_000_000, 100.0, 1)], [(4_000_000, 80.0, 1)]]
