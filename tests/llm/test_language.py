@@ -1,5 +1,7 @@
 """Language identification: held-out accuracy and what each kind of evidence does."""
 
+import random
+
 from tests.conftest import data_dir
 from tidemark.llm import language
 
@@ -37,3 +39,16 @@ def test_pages(spark):
     found = language.page_languages(spark, folder).collect()
     assert len(found) == len(truth)
     assert sum(r.language == truth[r.page_id] for r in found) / len(found) > 0.95
+
+
+def test_texts_in_no_learnt_language_are_not_accepted(spark):
+    docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").where("n_chars > 300").select("doc_id", "text", "lang", "source")
+    known = docs.where("lang != 'es'")
+    foreign = docs.where("lang = 'es'").withColumn("lang", language.F.lit(None).cast("string"))
+    draw = random.Random(4)  # the noise is made up for the test
+    noise = [(-i, "".join(draw.choices("abcdefghijklmnopqrstuvwxyz    ", k=600)), None, "src1") for i in range(1, 101)]
+    every = known.union(foreign).union(spark.createDataFrame(noise, docs.schema))
+    kept = {r.doc_id for r in language.keep_identified(every).select("doc_id").collect()}
+    shares = [len(kept & ids) / len(ids) for ids in ({r.doc_id for r in some.collect()} for some in (known, foreign))]
+    assert shares[0] > 0.99 and shares[1] < 0.03, shares
+    assert not any(i < 0 for i in kept)

@@ -8,6 +8,8 @@ decides long documents; the rest settles short ones.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -21,6 +23,14 @@ SAMPLE_ROWS = 4000
 #: Weight of a wider group (suffix, corpus) in a narrower one's counts.
 PRIOR_WEIGHT = 20.0
 MIN_PROBABILITY = 0.5
+#: Share of letter triples that a language's labelled texts are taken to lack.
+UNSEEN = 0.1
+#: Taken off the count of every letter triple, as one that was met once may have been met by chance.
+DISCOUNT = 0.9
+#: A text fits a language if its letter triples come so far from unseen ones towards those of labelled texts.
+FIT = 0.6
+#: Share of texts that are taken to be in no learnt language before they are read.
+UNKNOWN = 0.001
 _BUCKETS = 1 << 16
 
 
@@ -35,19 +45,46 @@ def trigrams(text: str) -> np.ndarray:
 
 
 class TextModel:
-    """Log-likelihoods of letter triples by language, learnt from labelled texts."""
+    """Log-likelihoods of letter triples by language, learnt from labelled texts.
+
+    Triples that a language's texts lack are equally unlikely in all languages,
+    so that a language with few texts does not attract whatever fits no other.
+    """
 
     def __init__(self, labelled: list[tuple[str, str]]):
         self.languages = sorted({lang for _, lang in labelled})
-        counts = np.full((_BUCKETS, len(self.languages)), 0.1)
-        for text, lang in labelled:
-            np.add.at(counts[:, self.languages.index(lang)], trigrams(text), 1.0)
-        self.logs = np.log(counts / counts.sum(axis=0)).astype(np.float32) if labelled else counts
-
-    def scores(self, text: str | None) -> np.ndarray | None:
-        """Log-likelihood by language, each letter weighing once; None for a text without letters."""
+        number = {lang: i for i, lang in enumerate(self.languages)}
+        texts = [(number[lang], copies, *np.unique(trigrams(text), return_counts=True))
+                 for (text, lang), copies in Counter(labelled).items()]
+        counts = np.zeros((_BUCKETS, len(self.languages)))
+        for lang, copies, found, times in texts:
+            counts[found, lang] += copies * times
+        totals = counts.sum(axis=0)
+        self.logs = self._logs(counts, totals).astype(np.float32)
+        # How well each text fits what its language's other texts teach; copies of it do not count as others.
+        reached, read = np.zeros((2, len(self.languages)))
+        for lang, copies, found, times in texts:
+            others = self._logs(counts[found, lang] - copies * times, totals[lang] - copies * times.sum())
+            reached[lang] += times @ others
+            read[lang] += times.sum()
+        unseen = self._logs(0, 1)
+        #: The mean log-likelihood of a letter triple below which a text is rather in no learnt language.
+        self.least = unseen + FIT * (reached - unseen * read) / np.maximum(read, 1)
+
+    @staticmethod
+    def _logs(counts, totals):
+        return np.log((1 - UNSEEN) * np.maximum(counts - DISCOUNT, 0) / np.maximum(totals, 1) + UNSEEN / _BUCKETS)
+
+    def scores(self, text: str | None) -> tuple[np.ndarray, np.ndarray] | None:
+        """Log-likelihood by language, each letter weighing once, and its lead over a text in no learnt language.
+
+        None for a text without letters.
+        """
         found = trigrams(text or "")
-        return self.logs[found].sum(axis=0, dtype=np.float64) / 3 if len(found) and self.languages else None
+        if not len(found) or not self.languages:
+            return None
+        known = self.logs[found].sum(axis=0, dtype=np.float64) / 3
+        return known, known - self.least * len(found) / 3
 
 
 def _log_shares(counts: np.ndarray) -> np.ndarray:
@@ -61,7 +98,8 @@ def identify(df: DataFrame, text: Column, declared: Column, host: Column, order:
     ``declared`` is the language that markup or metadata claims, null if none;
     the letter statistics are learnt from at most ``sample_rows`` rows that
     declare one, chosen by the hash of ``order``.  Host and suffix counts cover
-    every row.
+    every row.  ``probability`` falls to zero for texts whose letters follow no
+    learnt language, whatever language is closest.
     """
     rows = df.select(*keep, text.alias("body"), F.lower(F.trim(declared)).alias("declared"), host.alias("host"),
                      order.alias("order"))
@@ -79,7 +117,7 @@ def identify(df: DataFrame, text: Column, declared: Column, host: Column, order:
     @arrow_udf("int")
     def by_text(texts: pa.Array) -> pa.Array:
         found = [model.value.scores(t) for t in values(texts)]
-        return pa.array([None if s is None else int(s.argmax()) for s in found], pa.int32())
+        return pa.array([None if s is None else int(s[0].argmax()) for s in found], pa.int32())
 
     claim = F.array_position(F.lit(languages), F.col("declared")).cast("int") - 1  # -1: none that is known
     rows = rows.withColumn("claim", F.coalesce(claim, F.lit(-1)))
@@ -110,13 +148,14 @@ def identify(df: DataFrame, text: Column, declared: Column, host: Column, order:
     def fused(texts: pa.Array, claimed: pa.Array, prior: pa.Array) -> pa.Array:
         out = []
         for t, c, p in zip(values(texts), claimed.to_pylist(), prior.to_pylist()):
-            s = model.value.scores(t)
-            if s is None:
+            found = model.value.scores(t)
+            if found is None:
                 out.append(None)
                 continue
-            s = s + claims[c] + np.log(overall if p is None else p)
-            s = np.exp(s - s.max())
-            out.append({"language": languages[int(s.argmax())], "probability": float(s.max() / s.sum())})
+            s = found[0] + claims[c] + np.log(overall if p is None else p)
+            best = int(s.argmax())
+            unfit = UNKNOWN / (1 - UNKNOWN) * np.exp(min(-found[1][best], 700.0))  # odds
+            out.append({"language": languages[best], "probability": float(1 / np.exp(s - s[best]).sum() / (1 + unfit))})
         return pa.array(out, pa.struct([("language", pa.string()), ("probability", pa.float64())]))
 
     told = rows.join(priors, "host", "left").select(*names, fused("body", "claim", "prior").alias("told"))
@@ -126,7 +165,8 @@ def identify(df: DataFrame, text: Column, declared: Column, host: Column, order:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document from its text, declared language and source.
 
-    Texts without letters, nulls included, have no language and are not accepted.
+    Texts without letters, nulls included, have no language and are not accepted;
+    nor are texts in a language that no document declares.
     """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     found = identify(docs, F.col("text"), F.col("lang"), F.col("source"), F.col("doc_id"), F.col("doc_id"))
@@ -144,7 +184,7 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def accepted() -> Column:
-    """Whether a language was found with enough certainty."""
+    """Whether a language was found with enough certainty, and the text fits it."""
     return F.coalesce(F.col("probability") >= MIN_PROBABILITY, F.lit(False))
 
 
