@@ -40,3 +40,11 @@ def test_masked_tokens_decode_to_the_learnt_text(spark, tokenizer_dir):
     ids = [t for t, on in zip(row.tokens, row.loss_mask) if on]
     assert "Hello there." in packing.encoder(path).decode(ids) and "Hi" not in packing.encoder(path).decode(ids)
     assert chat.formatted(frame.limit(0), path).count() == 0
+
+
+def test_very_long_white_space_in_a_turn(tokenizer_dir):
+    path = os.path.join(tokenizer_dir, chat.VOCABULARY)
+    text = "a" + " " * 1_200_000 + "<|endoftext|>"
+    ids, offsets = chat.encode(text, path)
+    assert packing.encoder(path).decode(ids) == text and offsets[-1, 1] == len(text)
+    assert packing.encoder(path).n_vocab - 1 not in ids

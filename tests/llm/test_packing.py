@@ -57,3 +57,10 @@ def test_odd_rows_and_windows(spark, tokenizer_dir):
     full = packing.sequences(packing.packed_pieces(docs, path, keep_ids=True)).collect()
     assert all(len(r.ids) == 1024 or len(r.ids).bit_count() == 1 for r in full)
     assert packing.packed_pieces(docs.limit(0), path).count() == 0
+
+
+def test_very_long_white_space(spark, tokenizer_dir):
+    run = " " * 1_200_000
+    texts = [f"a{run}b", f"a{run}<|endoftext|>{run} b", "\u3000" * 1_100_000 + "\x1c"]
+    rows = [(i, t) for i, t in enumerate(texts)]  # made up for the test
+    check(spark, spark.createDataFrame(rows, "doc_id long, text string"), tokenizer_dir)

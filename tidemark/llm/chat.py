@@ -74,7 +74,7 @@ def token_sizes(path: str) -> np.ndarray:
 
 def encode(text: str, path: str) -> tuple[np.ndarray, np.ndarray]:
     """Token ids, and the start and end of each token in bytes; special strings in a text are ordinary text."""
-    ids = packing.encoder(path).encode_to_numpy(text, disallowed_special=())
+    ids = packing.token_ids(text, path, marks=False)
     ends = np.cumsum(token_sizes(path)[ids])
     return ids.astype(np.int32), np.stack([ends - token_sizes(path)[ids], ends], axis=1)
 

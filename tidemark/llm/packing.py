@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections import defaultdict
 from functools import lru_cache
@@ -22,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.functions import arrow_udf
 
+from tidemark.llm import prefix_bpe
 from tidemark.llm.text import PIECES, values
 from tidemark.session import reuse
 
@@ -30,6 +32,9 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 END_MARK = "<|endoftext|>"
 WINDOW = 1024
 END_OF_DOCUMENT = 0
+#: The library's pattern matching fails on about a million white-space characters in a row; runs from here on go round it.
+LONG_RUN = 100_000
+_LONG_SPACE = re.compile(rf"[^\S\x1c-\x1f]{{{LONG_RUN},}}")
 
 
 def fullest(counts: dict[int, int], room: int) -> dict[int, int]:
@@ -87,6 +92,21 @@ def encoder(path: str):
     return tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={END_MARK: len(ranks)})
 
 
+def token_ids(text: str, path: str, marks: bool = True) -> np.ndarray:
+    """The ids of a text of any length; without ``marks``, ``END_MARK`` in it is ordinary text."""
+    own, ids, done = encoder(path), [], 0
+    special = {"allowed_special": "all"} if marks else {"disallowed_special": ()}
+    for run in _LONG_SPACE.finditer(text) if len(text) >= LONG_RUN else ():
+        end = run.end()
+        if end < len(text) and not (marks and text.startswith(END_MARK, end)):
+            end -= 1  # the last space goes with the word behind it
+        ids.append(own.encode_to_numpy(text[done : run.start()], **special))
+        ids.append(np.array(prefix_bpe.coder(path).piece_ids(text[run.start() : end].encode()), np.uint32))
+        done = end
+    rest = own.encode_to_numpy(text[done:], **special)
+    return np.concatenate([*ids, rest]) if ids else rest
+
+
 _PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, part int, rank long")
 
 
@@ -99,12 +119,11 @@ def pieces(docs: DataFrame, path: str, room: int = WINDOW, keep_ids: bool = Fals
     schema = _PIECES + (", ids array<int>" if keep_ids else "")
 
     def cut(batches):
-        own, seen, part = encoder(path), defaultdict(int), TaskContext.get().partitionId()
+        seen, part = defaultdict(int), TaskContext.get().partitionId()
         for batch in batches:
             rows, tokens = [], []
             for doc, text in zip(*map(values, batch.columns)):
-                ids = own.encode_to_numpy(text or "", allowed_special="all")
-                ids = np.append(ids, np.uint32(END_OF_DOCUMENT)).astype("<u4")
+                ids = np.append(token_ids(text or "", path), np.uint32(END_OF_DOCUMENT)).astype("<u4")
                 for start in range(0, len(ids), room):
                     some = ids[start : start + room]
                     rows.append((doc, start, len(some), zlib.crc32(some.tobytes()), len(ids), part, seen[len(some)]))
