@@ -52,3 +52,18 @@ def test_texts_in_no_learnt_language_are_not_accepted(spark):
     shares = [len(kept & ids) / len(ids) for ids in ({r.doc_id for r in some.collect()} for some in (known, foreign))]
     assert shares[0] > 0.99 and shares[1] < 0.03, shares
     assert not any(i < 0 for i in kept)
+
+
+def test_rare_languages_are_learnt(spark):
+    docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").where("n_chars > 1000").select("doc_id", "text", "lang", "source")
+    rare = docs.where("lang = 'es'").orderBy("doc_id").limit(4)
+    rows = docs.where("lang != 'es'").union(rare)
+    found = language.identify(rows, rows["text"], rows["lang"], rows["source"], rows["doc_id"], rows["doc_id"], rows["lang"], sample_rows=40)
+    found = found.where("lang = 'es'").collect()
+    assert [r.language for r in found] == ["es"] * 4 and min(r.probability for r in found) > 0.5
+
+
+def test_sample_shares():
+    assert language.sample_shares([1000, 3, 500], 103) == [0.05, 1.0, 0.1]
+    assert language.sample_shares([10, 10, 10], 2) == [0.1, 0.1, 0.1]
+    assert language.sample_shares([], 5) == []

@@ -18,7 +18,7 @@ from pyspark.sql.functions import arrow_udf
 from tidemark.llm.text import packed, values
 from tidemark.session import reuse
 
-#: At most so many labelled texts are read to learn letter sequences from.
+#: About so many labelled texts are read to learn letter sequences from, at least one in each language.
 SAMPLE_ROWS = 4000
 #: Weight of a wider group (suffix, corpus) in a narrower one's counts.
 PRIOR_WEIGHT = 20.0
@@ -87,6 +87,15 @@ class TextModel:
         return known, known - self.least * len(found) / 3
 
 
+def sample_shares(sizes: list[int], room: int) -> list[float]:
+    """The share of each group to draw so that all have equal parts of ``room``; small groups leave theirs to larger ones."""
+    shares = [0.0] * len(sizes)
+    for left, i in zip(range(len(sizes), 0, -1), sorted(range(len(sizes)), key=sizes.__getitem__)):
+        part = min(sizes[i], max(1, room // left))
+        shares[i], room = part / max(sizes[i], 1), room - part
+    return shares
+
+
 def _log_shares(counts: np.ndarray) -> np.ndarray:
     return np.log(counts / counts.sum(axis=-1, keepdims=True))
 
@@ -96,18 +105,21 @@ def identify(df: DataFrame, text: Column, declared: Column, host: Column, order:
     """The columns ``keep`` with ``language`` and ``probability`` (both null for texts without letters).
 
     ``declared`` is the language that markup or metadata claims, null if none;
-    the letter statistics are learnt from at most ``sample_rows`` rows that
-    declare one, chosen by the hash of ``order``.  Host and suffix counts cover
-    every row.  ``probability`` falls to zero for texts whose letters follow no
+    every language that any row declares is learnt, from about ``sample_rows``
+    rows in all, chosen by the hash of ``order`` and text.  Host and suffix
+    counts cover every row.  ``probability`` falls to zero for texts whose letters follow no
     learnt language, whatever language is closest.
     """
     rows = df.select(*keep, text.alias("body"), F.lower(F.trim(declared)).alias("declared"), host.alias("host"),
                      order.alias("order"))
     names = rows.columns[: len(keep)]
-    labelled = rows.where("declared != '' AND body IS NOT NULL").withColumn("o", F.xxhash64("order"))
-    # The hashes alone settle which rows belong to the sample, so only its own texts reach the driver.
-    last = labelled.select("o").orderBy("o").limit(sample_rows).agg(F.max("o")).first()[0]
-    sample = labelled.where(F.col("o") <= F.lit(last)).select("body", "declared").limit(sample_rows).collect()
+    labelled = rows.where("declared != '' AND body IS NOT NULL").withColumn("o", F.xxhash64("order", "body"))
+    # Hashes settle which rows belong to the sample, so only its own texts reach the driver.
+    sizes = labelled.groupBy("declared").agg(F.approx_count_distinct("o").alias("n"), F.min("o").alias("first")).collect()
+    last = [(r.declared, min(max(r.first, int((share - 0.5) * 2**64)), 2**63 - 1))
+            for r, share in zip(sizes, sample_shares([r.n for r in sizes], sample_rows))]
+    chosen = labelled.join(F.broadcast(df.sparkSession.createDataFrame(last, "declared string, last long")), "declared")
+    sample = chosen.where("o <= last").groupBy("declared", "o").agg(F.first("body").alias("body")).collect()
     model = df.sparkSession.sparkContext.broadcast(TextModel([(r.body, r.declared) for r in sample]))
     languages = model.value.languages
     if not languages:
