@@ -5,10 +5,10 @@ import os
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings, strategies as st
+from hypothesis import example, given, settings, strategies as st
 
 from tests.llm.samples import ODD_TEXTS, tokenizer_dir
-from tidemark.llm import prefix_bpe, token_counts
+from tidemark.llm import packing, prefix_bpe, token_counts
 from tidemark.llm.text import PIECES
 
 TEXTS = [t or "" for t in ODD_TEXTS]
@@ -64,6 +64,16 @@ def test_edits_equal_a_fresh_encoding(coder, library, text, new, start, cut):
     assert edited.ids() == library.encode_ordinary(edited.text)
 
 
+@settings(max_examples=400, deadline=None)
+@given(st.text("a \n", max_size=12), st.text("a \n", max_size=3), st.integers(0, 12), st.integers(0, 3))
+@example("a\n\n\n\nx", "\n", 5, 1)
+def test_edits_beside_white_space(tokenizer_dir, text, new, start, cut):
+    path = os.path.join(tokenizer_dir, packing.VOCABULARY)  # has tokens of several white-space characters
+    edited, start = prefix_bpe.EditableText(prefix_bpe.coder(path), text), min(start, len(text))
+    edited.replace(start, min(len(text), start + cut), new)
+    assert edited.ids() == packing.encoder(path).encode_ordinary(edited.text)
+
+
 @settings(max_examples=400, deadline=None)
 @given(ANY)
 def test_counts_equal_the_library(tokenizer_dir, counted, text):

@@ -124,12 +124,13 @@ class EditableText:
         """Put ``new`` in place of ``text[start:end]``.
 
         A piece is settled by its own characters, the one after it, and the three
-        from its start (the longest contraction).  Pieces before the edit stay by
+        from its start (the longest contraction); white space by its whole run.
+        Pieces before the edit, and before white space that it touches, stay by
         that rule; behind it, old pieces hold again from the first common boundary.
         """
         old, moved = self.pieces, len(new) - (end - start)
-        keep = 0
-        while keep + 1 < len(old) and old[keep + 1][0] < start and old[keep][0] + 3 <= start:
+        keep, settled = 0, len(self.text[:start].rstrip())
+        while keep + 1 < len(old) and old[keep + 1][0] < settled and old[keep][0] + 3 <= start:
             keep += 1
         begin = old[keep][0] if keep < len(old) else 0
         self.text = self.text[:start] + new + self.text[end:]
