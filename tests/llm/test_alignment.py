@@ -5,6 +5,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tests.conftest import data_dir
@@ -71,11 +72,11 @@ def brute(texts, tokenizer_dir):
 
 def test_common_ends_equal_a_set():
     random.seed(3)
-    for _ in range(500):
-        few, many = (sorted(random.sample(range(60), random.randrange(40))) for _ in range(2))
-        got = alignment.common_ends(few, many)
+    for room in [60] * 300 + [3000] * 50:
+        few, many = (sorted(random.sample(range(room), random.randrange(room * 2 // 3))) for _ in range(2))
+        got = alignment.common_ends(np.array(few, int), np.array(many, int))
         shared = sorted({*few} & {*many})
-        assert got == ([few.index(x) + 1 for x in shared], [many.index(x) + 1 for x in shared])
+        assert [x.tolist() for x in got] == [[few.index(x) + 1 for x in shared], [many.index(x) + 1 for x in shared]]
 
 
 @pytest.mark.parametrize("chunk", [alignment.CHUNK_LINKS, 500])

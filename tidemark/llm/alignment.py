@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-from bisect import bisect_left
 from functools import lru_cache
 
 import numpy as np
@@ -28,25 +27,35 @@ RANKS = "byte_bpe_50k.tiktoken"
 PIECES = "piece_bpe_32k.model"
 #: Links of this many texts' tokens are looked up together: enough for most ids to repeat, and a few MB.
 CHUNK_LINKS = 1 << 19
+#: Ends that gallop together.
+RUN = 128
 _NO_IDS = np.empty(0, np.int64)
 
 
-def common_ends(few: list[int], many: list[int]) -> tuple[list[int], list[int]]:
-    """Positions behind the values that two ascending lists share, in either list."""
-    in_few, in_many, at, size = [], [], 0, len(many)
-    for position, end in enumerate(few, 1):
-        low, step = at, 1
-        while at < size and many[at] < end:
-            low, at, step = at + 1, at + step, step * 2
-        if low < at:
-            at = bisect_left(many, end, low, min(at, size))
-        if at == size:
-            break
-        if many[at] == end:
-            at += 1
-            in_few.append(position)
-            in_many.append(at)
-    return in_few, in_many
+def common_ends(few: np.ndarray, many: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions behind the values that two ascending arrays share, in either array.
+
+    Exponential steps find how far the next ``RUN`` values of ``few`` reach into
+    ``many``, binary searches inside that stretch find their places.
+    """
+    places, at = np.empty(len(few), np.int64), 0
+    for start in range(0, len(few), RUN):
+        some = few[start : start + RUN]
+        top, step = at, RUN
+        while top < len(many) and many[top] < some[-1]:
+            top, step = top + step, step * 2
+        places[start : start + RUN] = at + np.searchsorted(many[at : top + 1], some)
+        at = places[start + len(some) - 1]
+    inside = np.flatnonzero(places < len(many))
+    shared = inside[many[places[inside]] == few[inside]]
+    return shared + 1, places[shared] + 1
+
+
+def sizes_of(cuts: np.ndarray) -> np.ndarray:
+    """Tokens in each group from the positions behind the groups."""
+    out = cuts.copy()
+    out[1:] -= cuts[:-1]
+    return out
 
 
 class Aligner:
@@ -84,14 +93,12 @@ class Aligner:
         if b"".join(map(self.b_bytes.__getitem__, b)) != b" " + text.encode():
             return none
         a, b = token_ids(f" {text}", self.ranks, marks=False).astype(np.int64), np.array(b)
-        ends = np.cumsum(self.a_sizes[a]).tolist(), np.cumsum(self.b_sizes[b]).tolist()
-        turned = len(a) > len(b)
-        cuts = common_ends(*(ends[::-1] if turned else ends))
-        return a, b, *map(np.array, cuts[::-1] if turned else cuts)
+        ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        return a, b, *(common_ends(*ends) if len(a) <= len(b) else common_ends(*ends[::-1])[::-1])
 
     def shown(self, a: np.ndarray, b: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray) -> str:
         """The groups in order as text, such as ``a1,a2|b1;a3|b2,b3``."""
-        a_sizes, b_sizes = np.diff(a_cuts, prepend=0), np.diff(b_cuts, prepend=0)
+        a_sizes, b_sizes = sizes_of(a_cuts), sizes_of(b_cuts)
         out = np.empty(len(a) + len(b), object)
         at_a = np.arange(len(a)) + np.repeat(b_cuts - b_sizes, a_sizes)
         at_b = np.arange(len(b)) + np.repeat(a_cuts, b_sizes)
@@ -102,7 +109,7 @@ class Aligner:
 
 def linked(a: np.ndarray, b: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray) -> np.ndarray:
     """One number for each pair of tokens in one group: A's id times 2**32, plus B's id."""
-    a_sizes, b_sizes = np.diff(a_cuts, prepend=0), np.diff(b_cuts, prepend=0)
+    a_sizes, b_sizes = sizes_of(a_cuts), sizes_of(b_cuts)
     widths = np.repeat(b_sizes, a_sizes)  # B tokens that each A token overlaps
     ends = np.cumsum(widths)
     partners = np.arange(ends[-1] if len(ends) else 0) + np.repeat(np.repeat(b_cuts - b_sizes, a_sizes) - ends + widths, widths)
