@@ -2,8 +2,8 @@
 
 Terms that nearly every document holds say nothing about a document, and terms
 that nearly none holds are mostly noise.  The terms between form the lexicon.
-Random subsets of it, some dense and some sparse, each give one hash of the
-document's sorted distinct terms in the subset.  A small change leaves most
+Random partitions cut it into subsets, some dense and some sparse, and each
+subset gives one hash of the document's sorted distinct terms in it.  A small change leaves most
 sparse subsets alone, so documents are as alike as their hashes agree.
 """
 
@@ -24,17 +24,18 @@ from tidemark.llm.text import once, values
 TERM = re.compile(r"\w+")
 #: Inverse document frequency, the logarithm of all documents over those that hold a term: in 5 % of them down to 0.05 %.
 IDF_BAND = (3.0, 7.6)
-#: A subset of level k holds each term of the lexicon with probability 1 / 2**k.
-LEVELS = (3, 5, 7, 9)
-SUBSETS = 64  # at each level
+#: Random partitions of the lexicon: into how many subsets, how many partitions, and how many subsets of each are used.
+PARTITIONS = ((8, 8, 8), (32, 2, 32), (128, 1, 64), (512, 1, 64))
+LEVELS, SUBSETS = len(PARTITIONS), 64  # subsets at each level of density
 #: Distinct terms that a task counts before it passes its counts on.
 HELD_TERMS = 1_000_000
 #: From this share of subsets with terms on, a level is too dense to compare by.
 FULL = 0.95
 
-_SEEDS = np.array([pow(0x9E3779B97F4A7C15, 2 * i + 1, 1 << 64) for i in range(len(LEVELS) * SUBSETS)], np.uint64)
-_ROWS = 4096  # terms drawn at once
-_SHIFTS = np.repeat(64 - np.array(LEVELS, np.uint64), SUBSETS)
+_ROUNDS = [(size, used) for size, times, used in PARTITIONS for _ in range(times)]
+_SEEDS = np.array([pow(0x9E3779B97F4A7C15, 2 * i + 1, 1 << 64) for i in range(len(_ROUNDS))], np.uint64)
+_SIZES, _USED = np.array(_ROUNDS, np.uint64).T
+_STARTS = np.cumsum(_USED) - _USED
 
 
 def terms(text: str | None) -> np.ndarray:
@@ -91,12 +92,12 @@ def fingerprint_of(text: str | None, known: np.ndarray) -> bytes:
         places[places == len(known)] = 0
         banded = own[known[places] == own]
         own = banded if len(banded) else own
-    drawn = [np.nonzero(_mixed(own[i : i + _ROWS, None] * _SEEDS) >> _SHIFTS == 0) for i in range(0, len(own), _ROWS)]
-    subset = np.concatenate([d[1] for d in drawn] or [np.empty(0, np.int64)])
-    term = np.concatenate([d[0] + i * _ROWS for i, d in enumerate(drawn)] or [np.empty(0, np.int64)])
+    drawn = _mixed(own[:, None] * _SEEDS) % _SIZES
+    term, turn = np.nonzero(drawn < _USED)
+    subset = (drawn[term, turn] + _STARTS[turn]).astype(np.int64)
     order = np.argsort(subset, kind="stable")  # the terms stay sorted within each subset
-    picked, ends = own[term[order]].tobytes(), np.cumsum(np.bincount(subset, minlength=len(_SEEDS))) * 8
-    out, start = [0] * len(_SEEDS), 0
+    picked, ends = own[term[order]].tobytes(), np.cumsum(np.bincount(subset, minlength=LEVELS * SUBSETS)) * 8
+    out, start = [0] * (LEVELS * SUBSETS), 0
     for i, end in enumerate(ends.tolist()):
         if end > start:
             out[i] = max(1, xxhash.xxh3_64_intdigest(picked[start:end]) >> 48)
@@ -115,7 +116,7 @@ def fingerprint(text: Column, known: Broadcast) -> Column:
 
 
 def _likeness(a: pa.Array, b: pa.Array) -> pa.Array:
-    a, b = (np.frombuffer(b"".join(x.to_pylist()), "<u2").reshape(-1, len(LEVELS), SUBSETS) for x in (a, b))
+    a, b = (np.frombuffer(b"".join(x.to_pylist()), "<u2").reshape(-1, LEVELS, SUBSETS) for x in (a, b))
     used = (a != 0) | (b != 0)
     telling = used.mean(axis=2) < FULL
     telling[:, -1] |= ~telling.any(axis=1)

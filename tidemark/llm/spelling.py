@@ -32,7 +32,6 @@ PART = 2048
 #: Distinct words that a task counts before it passes its counts on.
 HELD_WORDS = 500_000
 
-_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 _CLASSES = 8  # letters by code point, for the blocks
 _WIDTH = 64  # letters by code point, for the count vectors
 _WEIGHTS = [pow(0x9E3779B97F4A7C15, i + 1, 1 << 64) for i in range(_CLASSES)]
@@ -44,8 +43,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
     def count(batches):
         seen = Counter()
         for batch in batches:
-            for text in values(batch.column(0)):
-                seen.update(LETTERS.findall((text or "").translate(_LOWER)))
+            for text in values(batch.column(0)):  # bytes: A-Z only
+                seen.update(LETTERS.findall((text or "").encode().lower().decode()))
                 if len(seen) >= HELD_WORDS:
                     yield pa.RecordBatch.from_pydict({"word": list(seen), "n": list(seen.values())})
                     seen.clear()
@@ -68,45 +67,41 @@ def _keys(words: pa.Array) -> pa.Array:
     return pa.array(out, pa.list_(pa.int64()))
 
 
-def edit(a: str, b: str) -> tuple[str, str] | None:
-    """The letters that one edit takes from ``a`` and puts there instead to make ``b``; None if one edit does not do."""
-    if a == b or abs(len(a) - len(b)) > 1:
-        return None
-    start = 0
-    for x, y in zip(a, b):
-        if x != y:
-            break
-        start += 1
-    rest_a, rest_b = a[start + (len(a) >= len(b)) :], b[start + (len(b) >= len(a)) :]
-    return (a[start : len(a) - len(rest_a)], b[start : len(b) - len(rest_b)]) if rest_a == rest_b else None
-
-
-def _meets(a: str, b: str, key: int) -> bool:
-    """Whether the words are one edit apart and this is the one block that has to say so."""
-    change = edit(a, b)
-    if change is None:
-        return False
-    gone = _WEIGHTS[ord(change[0]) % _CLASSES] if change[0] else 0
-    return (_own_key(a) - gone) % (1 << 64) == key % (1 << 64)
+def _shared(letters: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many letters from the left the words at ``a`` and ``b`` have in common."""
+    same = letters[a] == letters[b]
+    same[:, -1] = False
+    return same.argmin(axis=1)
 
 
 def near_in_block(words: list[str], parts: np.ndarray, key: int) -> list[tuple[int, int]]:
     """Positions of the words of a block that are one edit apart; of two parts, only pairs across them."""
     sizes = np.fromiter(map(len, words), np.int64, len(words))
-    letters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4") % _WIDTH
-    cells = np.repeat(np.arange(len(words)) * _WIDTH, sizes) + letters
-    counts = np.bincount(cells, minlength=len(words) * _WIDTH).reshape(-1, _WIDTH).astype(np.float32)
+    width = sizes.max() + 1
+    points = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+    rows, firsts = np.repeat(np.arange(len(words)), sizes), np.cumsum(sizes) - sizes
+    columns = np.arange(len(points)) - firsts[rows]
+    forward, backward = np.zeros((2, len(words), width), np.uint32)
+    forward[rows, columns], backward[rows, sizes[rows] - 1 - columns] = points, points
+    counts = np.bincount(rows * _WIDTH + points % _WIDTH, minlength=len(words) * _WIDTH).reshape(-1, _WIDTH).astype(np.float32)
     squares = np.einsum("ij,ij->i", counts, counts)
     mixed, found = parts.min() != parts.max(), []
-    for start in range(0, len(words), 512):
-        some = slice(start, start + 512)
+    step = max(1, min(512, (1 << 24) // (width * len(words))))  # bounds the letters compared at once
+    for start in range(0, len(words), step):
+        some = slice(start, start + step)
         distance = squares[some, None] + squares[None, start:] - 2 * (counts[some] @ counts[start:].T)
-        fits = np.triu(distance <= 2, 1) & (np.abs(sizes[some, None] - sizes[None, start:]) <= 1)
+        a, b = np.nonzero(distance <= 2)
+        a, b = a[b > a] + start, b[b > a] + start
+        left = _shared(forward, a, b)
+        near = left + _shared(backward, a, b) >= np.maximum(sizes[a], sizes[b]) - 1
         if mixed:
-            fits &= parts[some, None] != parts[None, start:]
-        for i, j in zip(*(x.tolist() for x in np.nonzero(fits))):
-            if _meets(words[start + i], words[start + j], key):
-                found.append((start + i, start + j))
+            near &= parts[a] != parts[b]
+        for i, j, at in zip(a[near].tolist(), b[near].tolist(), left[near].tolist()):
+            # the words meet in several blocks; the one without the letter that changes counts
+            shorter = words[min(i, j, key=lambda k: sizes[k])]
+            common = shorter if sizes[i] != sizes[j] else shorter[:at] + shorter[at + 1 :]
+            if (_own_key(common) - key) % (1 << 64) == 0:
+                found.append((i, j))
     return found
 
 
