@@ -94,7 +94,7 @@ def fingerprint_of(text: str | None, known: np.ndarray) -> bytes:
         own = banded if len(banded) else own
     drawn = _mixed(own[:, None] * _SEEDS) % _SIZES
     term, turn = np.nonzero(drawn < _USED)
-    subset = (drawn[term, turn] + _STARTS[turn]).astype(np.int64)
+    subset = (drawn[term, turn] + _STARTS[turn]).astype(np.uint16)
     order = np.argsort(subset, kind="stable")  # the terms stay sorted within each subset
     picked, ends = own[term[order]].tobytes(), np.cumsum(np.bincount(subset, minlength=LEVELS * SUBSETS)) * 8
     out, start = [0] * (LEVELS * SUBSETS), 0
