@@ -27,8 +27,8 @@ IDF_BAND = (3.0, 7.6)
 #: Random partitions of the lexicon: into how many subsets, how many partitions, and how many subsets of each are used.
 PARTITIONS = ((8, 8, 8), (32, 2, 32), (128, 1, 64), (512, 1, 64))
 LEVELS, SUBSETS = len(PARTITIONS), 64  # subsets at each level of density
-#: Distinct terms that a task counts before it passes its counts on.
-HELD_TERMS = 1_000_000
+#: Terms of documents that a task counts before it passes its counts on.
+HELD_TERMS = 4_000_000
 #: From this share of subsets with terms on, a level is too dense to compare by.
 FULL = 0.95
 
@@ -82,7 +82,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 def fingerprint_of(text: str | None, known: np.ndarray) -> bytes:
-    """Two bytes for each subset: a hash of the text's terms in it, zero if there are none.
+    """One byte for each subset: a hash of the text's terms in it, zero if there are none.
 
     A text without any term of the lexicon is judged by all its terms.
     """
@@ -100,9 +100,9 @@ def fingerprint_of(text: str | None, known: np.ndarray) -> bytes:
     out, start = [0] * (LEVELS * SUBSETS), 0
     for i, end in enumerate(ends.tolist()):
         if end > start:
-            out[i] = max(1, xxhash.xxh3_64_intdigest(picked[start:end]) >> 48)
+            out[i] = max(1, xxhash.xxh3_64_intdigest(picked[start:end]) >> 56)
             start = end
-    return np.array(out, "<u2").tobytes()
+    return np.array(out, np.uint8).tobytes()
 
 
 def fingerprint(text: Column, known: Broadcast) -> Column:
@@ -116,7 +116,7 @@ def fingerprint(text: Column, known: Broadcast) -> Column:
 
 
 def _likeness(a: pa.Array, b: pa.Array) -> pa.Array:
-    a, b = (np.frombuffer(b"".join(x.to_pylist()), "<u2").reshape(-1, LEVELS, SUBSETS) for x in (a, b))
+    a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, LEVELS, SUBSETS) for x in (a, b))
     used = (a != 0) | (b != 0)
     telling = used.mean(axis=2) < FULL
     telling[:, -1] |= ~telling.any(axis=1)
