@@ -61,3 +61,10 @@ def test_documents_keep_their_columns(spark):
     cut = {tuple(r) for r in substrings.cut_repeats(docs).collect()}
     assert cut == {(2, "own words", 9, "x"), rows[1], rows[2]}
     assert substrings.cut_repeats(docs.limit(0)).count() == 0
+
+
+def test_many_copies_of_one_row_cost_in_proportion(spark):
+    text = " ".join(f"word{i}" for i in range(400))
+    docs = spark.createDataFrame([(1, text, 0)] + [(2, text, 0)] * 4000, "doc_id long, text string, n_chars int").repartition(4)
+    kept = substrings.cut_repeats(docs).groupBy("doc_id", "n_chars").count().collect()
+    assert sorted(map(tuple, kept)) == [(1, 0, 1), (2, 0, 4000)]

@@ -174,15 +174,23 @@ def sequences(pieces: DataFrame, room: int = WINDOW, padding: int = END_OF_DOCUM
     """Full windows of token ids from packed pieces that keep their ids.
 
     Shorter windows are padded, except where their length is a power of two.
+    ``pieces`` names the parts of documents in each window, in order.
     """
-    rows = pieces.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("all"))
-    ids = rows.select("sequence_id", F.flatten(F.transform("all", lambda x: x.ids)).alias("ids"))
+    part = F.struct("offset", "doc_id", "start", "ids")
+    rows = pieces.groupBy("sequence_id").agg(F.sort_array(F.collect_list(part)).alias("all"))
+    ids = rows.select("sequence_id", F.flatten("all.ids").alias("ids"), F.transform(
+        "all", lambda x: F.struct(x.doc_id, x.start, x.offset, F.size(x.ids).alias("length"))).alias("pieces"))
     gap = F.when(F.bit_count(F.size("ids")) == 1, 0).otherwise(room - F.size("ids"))
-    return ids.select("sequence_id", F.concat("ids", F.array_repeat(F.lit(padding), gap)).alias("ids"))
+    return ids.select("sequence_id", F.concat("ids", F.array_repeat(F.lit(padding), gap)).alias("ids"), "pieces")
 
 
-def pack(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    return packed_pieces(docs, os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], VOCABULARY))
+def pack(docs: DataFrame, tokenizers: str | None = None, keep_ids: bool = False) -> DataFrame:
+    return packed_pieces(docs, os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], VOCABULARY), keep_ids=keep_ids)
+
+
+def windows(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """Training windows of all documents, see ``sequences``."""
+    return sequences(pack(docs, tokenizers, keep_ids=True))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

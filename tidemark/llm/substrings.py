@@ -170,10 +170,11 @@ def without_repeats(docs: DataFrame, ident: Column, text: Column, *keep: Column)
 
     A word goes when a window that covers it also starts in a document with a
     smaller id.  All windows are judged on the input.  Null texts have no words.
+    Rows that repeat id and text share one set of runs.
     """
     rows = docs.select(*keep, ident.alias("id"), text.alias("text"), F.xxhash64(text).alias("mark"))
     runs = (repeated_runs(docs.select(ident.alias("id"), text.alias("text")))
-            .groupBy("id", "mark").agg(F.collect_list(F.struct("start", "windows")).alias("runs")))
+            .groupBy("id", "mark").agg(F.collect_set(F.struct("start", "windows")).alias("runs")))
     names = rows.columns[: len(keep)]
     cut = arrow_udf(_cut, "struct<n_words: bigint, n_removed: bigint, text: string>")
     return rows.join(runs, ["id", "mark"], "left").select(*names, cut("text", "runs").alias("cut"))
