@@ -35,8 +35,8 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def packed_windows(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenize the documents and pack them into windows."""
-    return packing.pack(docs)
+    """Tokenize the documents and pack their token ids into training windows."""
+    return packing.windows(docs)
 
 
 STAGES = [
