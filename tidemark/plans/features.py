@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from tidemark.functions import book as B
 from tidemark.operators.asof import Side, asof_join
 from tidemark.operators.bars import BAR_LENGTHS_MS, book_ofi_bars, trade_bars
+from tidemark.operators.ranks import round_half_away, values_at
 from tidemark.operators.series import (BOOK_ORDER, HOUR_MS, MINUTE_MS, SERIES, SLICE_MS, lag_lead,
                                        running, windowed, with_index)
+from tidemark.session import reuse
+from tidemark.sources.recordings import DenseRecordings
 from tidemark.sources.tables import books, distinct_table, trades
 
 BOOK_ID = SERIES + BOOK_ORDER
@@ -220,6 +223,21 @@ def volatility_regime(spark: SparkSession, root: str, window_ms: int = HOUR_MS,
     )
 
 
+def volatility_cutoffs(spark: SparkSession, root: str) -> DataFrame:
+    """Values that separate calm and wild markets per series of the dense recordings.
+
+    The hourly coefficient of variation at the levels 0.1 and 0.9, and its
+    z-score at 0.9, each a value that occurs (nearest rank).
+    """
+    rows = reuse(volatility_regime(spark, DenseRecordings(root)).dropna())
+    counts = rows.groupBy(*SERIES).agg(F.count("*").alias("rows"))
+    out = counts
+    for name, value, level in (("low_cv", "cv", 0.1), ("high_cv", "cv", 0.9), ("high_cv_z", "cv_z", 0.9)):
+        wanted = counts.select(*SERIES, round_half_away((F.col("rows") - 1) * level).cast("long").alias("_pos"))
+        out = out.join(values_at(rows, SERIES, value, wanted).select(*SERIES, F.col("_value").alias(name)), SERIES)
+    return out
+
+
 def rolling_mid_stats(spark: SparkSession, root: str, std_rows: int = 100, spread_rows: int = 20) -> DataFrame:
     """Trailing 100-row sample std of mid (forward filled, default 1) and 20-row mean spread."""
     b = books(spark, root, "swap").withColumn("mid", B.mid()).withColumn("spread", B.spread())

@@ -36,12 +36,13 @@ EDGE_POINTS = {"swap_l1": 8.0, "swap_l1_strong": 5.0, "spot_l1": 4.0, "ofi": 3.0
 
 def edge_rows(spark: SparkSession, root: str) -> DataFrame:
     swap = books(spark, root, "swap")
-    levels = swap.select(*BOOK_ID, B.mid().alias("mid"), B.spread().alias("spread"), B.imbalance(1).alias("swap_l1"))
+    levels = swap.select(*BOOK_ID, B.mid().alias("mid"), B.spread().alias("spread"), B.imbalance(1).alias("swap_l1"),
+                         B.best_bid().alias("bid"), B.best_ask().alias("ask"))
     tf = trailing_flow_cols(swap, trades(spark, root, "swap")).select(*BOOK_ID, "ofi_1s", "flow_1s")
     j = asof_join(levels.join(tf, BOOK_ID), [spot_side(books(spark, root, "spot"))])
     sb, sa = F.coalesce(F.col("_spot.bid_volume_1"), F.lit(0.0)), F.coalesce(F.col("_spot.ask_volume_1"), F.lit(0.0))
     spot_l1 = F.when(F.col("_spot").isNotNull() & (sb + sa != 0), (sb - sa) / (sb + sa))
-    j = j.select(*BOOK_ID, "mid", "spread", "swap_l1", spot_l1.alias("spot_l1"), F.col("ofi_1s").alias("ofi"),
+    j = j.select(*BOOK_ID, "mid", "spread", "bid", "ask", "swap_l1", spot_l1.alias("spot_l1"), F.col("ofi_1s").alias("ofi"),
                  F.col("flow_1s").alias("flow"), F.col("_spot.matched_ts").alias("spot_ts"))
     p = EDGE_POINTS
 

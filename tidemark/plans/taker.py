@@ -16,9 +16,9 @@ from tidemark.operators.asof import Side, asof_join
 from tidemark.operators.bars import book_ofi_bars, trade_bars
 from tidemark.operators.series import BOOK_ORDER, MINUTE_MS, SERIES
 from tidemark.plans.features import RETURN_MINUTES, _realized_vol, _resample_last, bar_sides, mark_side
-from tidemark.plans.labels import (future_move_cols, past_range_cols, path_excursions_rows, purged_split_rows,
-                                   thin_by_gap_rows, two_sided)
+from tidemark.plans.labels import purged_split_rows, thin_by_gap_rows
 from tidemark.session import reuse
+from tidemark.sources.recordings import DenseRecordings
 from tidemark.sources.tables import books, distinct_table, trades
 
 BOOK_ID = SERIES + BOOK_ORDER
@@ -95,33 +95,60 @@ def taker_features(spark: SparkSession, root: str) -> DataFrame:
     return taker_rows(spark, root).select(*BOOK_ID, *TAKER_COLUMNS)
 
 
-#: Realized volatility is null until a minute holds 59 one-second returns,
-#: so on sparse series it is structurally missing; the model reads it as the
-#: training mean instead of dropping the row.
-COVERAGE_GATED = ["realized_vol_bps_1m", "realized_vol_bps_5m"]
-#: Columns a training row must have.
-TRAINING_REQUIRED = [c for c in MODEL_FEATURES if c not in COVERAGE_GATED + ["past_range_bps_5m"]] + ["mid_price_swap"]
+NEAR_MS, PATH_MS, SAMPLE_MS = 5 * MINUTE_MS, 15 * MINUTE_MS, MINUTE_MS
+#: Fees of buying and selling, and the move within five minutes that counts as volatile.
+COST_BPS, TRIGGER_BPS = 8.0, 12.0
+OUTCOMES = ["max_net_bps", "time_to_max_minutes", "min_net_bps", "time_to_min_minutes", "end_net_bps", "end_timestamp", "past_range_bps_5m",
+            "future_move_bps_5m", "future_up_bps_5m", "future_down_bps_5m", "volatility_trigger", "label"]
 
 
-def training_rows(spark: SparkSession, root: str, gap_ms: int = 60_000,
-                  required: list[str] | None = None) -> DataFrame:
-    """Taker-feature rows with the required inputs, sampled by gap, with path
-    excursions, past range and future move."""
-    feats = taker_rows(spark, root)
-    complete = reuse(feats.dropna(subset=required or TRAINING_REQUIRED))
-    path = two_sided(books(spark, root, "swap"))
-    ask = path.select(*BOOK_ID, "ask_prices")
-    entries = thin_by_gap_rows(complete.join(ask, BOOK_ID), gap_ms)
-    ex = path_excursions_rows(entries, path)
-    pr = past_range_cols(path).select(*BOOK_ID, "past_range_bps_5m")
-    fm = future_move_cols(path).select(*BOOK_ID, "future_up_bps", "future_down_bps", "volatility_trigger")
-    out = ex.join(complete, BOOK_ID).join(pr, BOOK_ID).join(fm, BOOK_ID)
-    return out.withColumn("entry_timestamp", F.col("timestamp"))
+def outcomes(entries: DataFrame, rows: DataFrame) -> DataFrame:
+    """What buying at each entry would have led to within 15 minutes, and how far the price moved around it.
+
+    Both are feature rows.  Entries meet the rows of the 15-minute bins that they
+    reach into, so the work follows the number of entries, and a busy series is
+    spread over its bins.  Entries too close to the end of their series, or
+    without a later row in time, are left out.
+    """
+    order = [F.col(c) for c in BOOK_ORDER]
+    bins = F.sequence(F.floor((F.col("timestamp") - NEAR_MS) / PATH_MS), F.floor((F.col("timestamp") + PATH_MS) / PATH_MS))
+    asked = entries.select(*SERIES, F.struct(*order).alias("at"), F.col("best_ask").alias("ask"), F.col("mid_price_swap").alias("m"),
+                           F.explode(bins).alias("bin"))
+    seen = rows.select(*SERIES, F.floor(F.col("timestamp") / PATH_MS).alias("bin"), F.struct(*order).alias("now"),
+                       F.col("best_bid").alias("bid"), F.col("mid_price_swap").alias("mid"))
+    met = asked.join(seen, [*SERIES, "bin"])
+    since = F.col("now.timestamp") - F.col("at.timestamp")
+    after, before = (F.col("now") > F.col("at")) & (since <= PATH_MS), (F.col("now") < F.col("at")) & (since >= -NEAR_MS)
+    net = (F.try_divide("bid", "ask") - 1) * 1e4 - COST_BPS
+    soon = after & (since <= NEAR_MS)
+    found = met.groupBy(*SERIES, "at").agg(
+        F.first("m").alias("m"), F.max(F.when(after, F.struct(net.alias("net"), (-since).alias("t")))).alias("top"),
+        F.min(F.when(after, F.struct(net.alias("net"), since.alias("t")))).alias("low"),
+        F.max(F.when(after, F.struct("now", net.alias("net")))).alias("end"),
+        *[f(F.when(when, F.col("mid"))).alias(n) for n, f, when in (
+            ("past_high", F.max, before), ("past_low", F.min, before), ("next_high", F.max, soon), ("next_low", F.min, soon))])
+    ends = rows.groupBy(*SERIES).agg(F.max("timestamp").alias("last"))
+    found = found.join(ends, SERIES).where((F.col("last") >= F.col("at.timestamp") + PATH_MS) & F.col("end").isNotNull())
+    m = F.col("m")
+    past = F.try_divide(F.greatest("past_high", m) - F.least("past_low", m), m) * 1e4
+    up, down = (F.try_divide(F.greatest("next_high", m), m) - 1) * 1e4, (F.try_divide(m, F.least("next_low", m)) - 1) * 1e4
+    label = (F.when((F.col("top.net") >= 8) & (F.col("low.net") > -16), "safe_profit").when(F.col("top.net") < 0, "no_profit").otherwise("neutral"))
+    columns = [F.col("top.net"), -F.col("top.t") / MINUTE_MS, F.col("low.net"), F.col("low.t") / MINUTE_MS, F.col("end.net"), F.col("end.now.timestamp"),
+               past, F.greatest(up, down), up, down, F.when(F.greatest(up, down) >= TRIGGER_BPS, 1).otherwise(0), label]
+    return found.select(*SERIES, "at.*", *[c.alias(n) for n, c in zip(OUTCOMES, columns, strict=True)])
+
+
+def training_rows(spark: SparkSession, source, gap_ms: int = SAMPLE_MS) -> DataFrame:
+    """Complete taker-feature rows, at least ``gap_ms`` apart, with their outcomes."""
+    complete = reuse(taker_features(spark, source).dropna())
+    entries = reuse(thin_by_gap_rows(complete, gap_ms))
+    return entries.join(outcomes(entries, complete), BOOK_ID)
 
 
 def training_set(spark: SparkSession, root: str) -> DataFrame:
-    """Sampled taker-feature rows with path excursions, ranges, trigger and the three-way label."""
-    return training_rows(spark, root)
+    """Labelled rows for the taker model from the dense recordings, one a minute: all features and the outcome of buying there."""
+    rows = training_rows(spark, DenseRecordings(root))
+    return rows.select(*SERIES, "nonce", "timestamp", *TAKER_COLUMNS, *OUTCOMES)
 
 
 def write_training_set(df: DataFrame, path: str) -> None:
@@ -145,7 +172,7 @@ def fitted_scores(spark: SparkSession, root: str, threshold: float = 0.5):
     from pyspark.ml.functions import vector_to_array
     from pyspark.ml.feature import VectorAssembler
 
-    rows = reuse(purged_split_rows(training_rows(spark, root), pooled=True))
+    rows = reuse(purged_split_rows(training_rows(spark, DenseRecordings(root)), pooled=True))
     train = rows.where(F.col("split") == "train")
     # one row of means and population stds: bounded, so it is read on the driver
     stats = train.agg(F.count(F.lit(1)).alias("_n"),

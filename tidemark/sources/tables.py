@@ -59,6 +59,11 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+SCHEMAS["dense_orderbook"] = SCHEMAS["orderbook_swap"]
+SCHEMAS["dense_trades_swap"] = SCHEMAS["trades_swap"]
+SCHEMAS["dense_ticker_swap"] = _struct(
+    _COMMON_HEAD + [("mark_price", _D), ("index_price", _D), ("base_volume", _D), ("open_interest_amount", _D)] + _TIMES)
+
 MARKET_TABLES = [
     "orderbook_spot", "orderbook_swap", "trades_spot", "trades_swap",
     "mark_price_swap", "open_interest_swap", "funding_rate_swap", "liquidations_swap",
@@ -82,8 +87,13 @@ def tune(spark: SparkSession) -> None:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one stored table with its declared schema (and apply ``tune``)."""
+    """Read one stored table with its declared schema (and apply ``tune``).
+
+    ``root`` is the folder of the tables or another source of them (``tidemark.sources.recordings``).
+    """
     tune(spark)
+    if not isinstance(root, str):
+        return root.read(spark, name)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
