@@ -128,13 +128,13 @@ def repair_trades_day(spark: SparkSession, root: str) -> DataFrame:
     return missing_trades(spark, root)
 
 
-def append_missing_trades(spark: SparkSession, root: str) -> int:
+def append_missing_trades(spark: SparkSession, root: str, found: DataFrame | None = None) -> int:
     """Append the missing archive trades to the stored trade tables; returns rows appended.
 
     Rows carry receipt time equal to trade time and no sequence; a second
-    run finds nothing to add.
+    run finds nothing to add.  ``found`` are the missing trades, where known.
     """
-    missing = missing_trades(spark, root).cache()
+    missing = (missing_trades(spark, root) if found is None else found).cache()
     try:
         n = missing.count()
         if n == 0:
