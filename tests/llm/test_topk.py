@@ -1,22 +1,20 @@
 """Top-k search against brute force."""
 
 import math
+from collections import Counter
 
 from tests.conftest import data_dir
 from tidemark.llm import topk
 
 
 def expected(rows, step=20, top=20):
-    real = {}
-    for i, v in rows:
-        if i is not None and v is not None and all(x is not None and math.isfinite(x) for x in v):
-            w = [math.floor(64 * x) for x in v]
-            real[i] = min(w, real.get(i, w))
-    out = set()
-    for q in real:
+    real = [(i, [math.floor(64 * x) for x in v]) for i, v in rows
+            if i is not None and v is not None and all(x is not None and math.isfinite(x) for x in v)]
+    out = Counter()
+    for n, (q, w) in enumerate(real):
         if q % step == 0:
-            scores = sorted((-sum(a * b for a, b in zip(real[q], v)), i) for i, v in real.items() if i != q)
-            out |= {(q, r, i, -s) for r, (s, i) in enumerate(scores[:top], 1)}
+            scores = sorted((-sum(a * b for a, b in zip(w, v)), i) for m, (i, v) in enumerate(real) if m != n)
+            out.update((q, r, i, -s) for r, (s, i) in enumerate(scores[:top], 1))
     return out
 
 
@@ -29,8 +27,7 @@ def test_stored_and_odd_vectors(spark, tmp_path):
     for folder in (str(tmp_path), data_dir("sf0.01"), data_dir("odd")):
         stored = [(r.vec_id, r.embedding) for r in spark.read.parquet(f"{folder}/embeddings.parquet").collect()]
         got = topk.nearest_embeddings(spark, folder).collect()
-        assert {tuple(r) for r in got} == expected(stored)
-        assert len(got) == len(set(got))
+        assert Counter(map(tuple, got)) == expected(stored)
 
 
 def test_blocks_are_skipped_without_loss():
@@ -40,7 +37,8 @@ def test_blocks_are_skipped_without_loss():
     blocks = [(np.arange(100 * b, 100 * b + 100), random.integers(-9, 9, (100, 8)) + 6 * (b % 5)) for b in range(12)]
     queries = random.integers(-9, 9, (30, 8))
     every = np.concatenate([m for _, m in blocks])
-    for q, (scores, ids) in enumerate(topk.search(np.full(30, -1), queries, blocks, 7)):
+    named = [(np.stack([ids, ids], axis=1), m) for ids, m in blocks]
+    for q, (scores, ids) in enumerate(topk.search(np.full(30, -1), queries, named, 7)):
         all_scores = every @ queries[q]
         first = np.lexsort((np.arange(len(every)), -all_scores))[:7]
         assert ids.tolist() == first.tolist() and scores.tolist() == all_scores[first].tolist()

@@ -23,14 +23,15 @@ BLOCK_ROWS, SHARD_BLOCKS, CHUNK_ROWS = 1024, 32, 1024
 
 
 def whole_vectors(df: DataFrame, ident: Column, vector: Column) -> DataFrame:
-    """``id`` and ``v``: each component x as floor(SCALE * x).
+    """``id``, ``v`` with each component x as floor(SCALE * x), and a ``key`` that tells rows apart.
 
     Rows whose id or vector is null, or whose vector holds a null or non-finite
-    component, take no part.  Of rows that share an id, the smallest vector counts.
+    component, take no part.  Rows that share an id stay rows of their own.
     """
     real = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = df.select(ident.alias("id"), vector.alias("x"), real.alias("real")).where("id IS NOT NULL AND x IS NOT NULL AND real")
-    return rows.groupBy("id").agg(F.min(F.transform("x", lambda x: F.floor(x.cast("double") * SCALE))).alias("v"))
+    scaled = F.transform("x", lambda x: F.floor(x.cast("double") * SCALE))
+    return rows.select("id", scaled.alias("v"), F.monotonically_increasing_id().alias("key"))
 
 
 def _blocks(vectors: DataFrame, rows: int, group: int, width: int) -> DataFrame:
@@ -39,20 +40,20 @@ def _blocks(vectors: DataFrame, rows: int, group: int, width: int) -> DataFrame:
     def fill(batches):
         part, count = TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids = batch.column(0).to_numpy()
-            for start in range(0, len(ids), rows):
-                lists = batch.column(1).slice(start, rows).to_pylist()
+            names = np.stack([batch.column(i).to_numpy() for i in (0, 1)], axis=1).astype(np.int64)
+            for start in range(0, len(names), rows):
+                lists = batch.column(2).slice(start, rows).to_pylist()
                 matrix = np.zeros((len(lists), width), np.int64)
                 for i, v in enumerate(lists):
                     matrix[i, : len(v)] = v
                 yield pa.RecordBatch.from_pydict({
                     "shard": pa.array([(part << 32) + count // group]),
-                    "ids": pa.array([ids[start : start + rows].astype(np.int64).tobytes()], pa.binary()),
+                    "names": pa.array([names[start : start + rows].tobytes()], pa.binary()),
                     "matrix": pa.array([matrix.tobytes()], pa.binary())})
                 count += 1
 
-    return (vectors.repartitionByRange("id").sortWithinPartitions("id")
-            .mapInArrow(fill, "shard long, ids binary, matrix binary"))
+    return (vectors.select("key", "id", "v").repartitionByRange("id", "key").sortWithinPartitions("id", "key")
+            .mapInArrow(fill, "shard long, names binary, matrix binary"))
 
 
 def _numbers(matrix: np.ndarray) -> np.ndarray:
@@ -61,8 +62,11 @@ def _numbers(matrix: np.ndarray) -> np.ndarray:
     return matrix.astype(np.float64 if small else object)
 
 
-def search(query_ids: np.ndarray, queries: np.ndarray, blocks: list[tuple[np.ndarray, np.ndarray]], top: int):
-    """The best ``top`` (score, id) of every query, without its own id; ties go to the smaller id."""
+def search(query_keys: np.ndarray, queries: np.ndarray, blocks: list[tuple[np.ndarray, np.ndarray]], top: int):
+    """The best ``top`` (scores, ids) of every query, without its own row; ties go to the smaller id.
+
+    A block names its rows by pairs of key and id.
+    """
     matrices = _numbers(np.concatenate([queries, *(m for _, m in blocks)]))
     cuts = np.cumsum([len(queries)] + [len(m) for _, m in blocks])
     queries, *parts = np.split(matrices, cuts[:-1])
@@ -76,9 +80,9 @@ def search(query_ids: np.ndarray, queries: np.ndarray, blocks: list[tuple[np.nda
         open_ = [len(best[q][0]) < top or bounds[q, b] >= best[q][0][-1] for q, b in zip(active, due)]
         active, due = active[open_], due[open_]
         for b in np.unique(due):
-            asked, ids = active[due == b], blocks[b][0]
+            asked, (keys, ids) = active[due == b], blocks[b][0].T
             for q, scores in zip(asked, queries[asked] @ parts[b].T):
-                fits = ids != query_ids[q]
+                fits = keys != query_keys[q]
                 if len(best[q][0]) == top:
                     fits &= scores >= best[q][0][-1]
                 s, i = np.r_[best[q][0], scores[fits]], np.r_[best[q][1], ids[fits]]
@@ -88,7 +92,10 @@ def search(query_ids: np.ndarray, queries: np.ndarray, blocks: list[tuple[np.nda
 
 
 def top_products(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
-    """Each query's highest inner products with all vectors (both ``id``, ``v``): query_id, rank, id, score."""
+    """Each query's highest inner products with all vectors but itself: query_id, rank, vec_id, score.
+
+    Both frames hold ``key``, ``id`` and ``v``; queries that share an id are answered one by one.
+    """
     vectors = reuse(vectors)
     width = vectors.agg(F.max(F.size("v"))).first()[0] or 1
     blocks = reuse(_blocks(vectors, BLOCK_ROWS, SHARD_BLOCKS, width))
@@ -99,20 +106,21 @@ def top_products(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> Data
     right = chunks.withColumn("shard", F.explode(F.lit(shard_ids or [-1]).cast("array<long>")))
 
     def answer(left: pa.Table, right: pa.Table) -> pa.Table:
-        unpack = lambda t: [(np.frombuffer(r["ids"], np.int64), np.frombuffer(r["matrix"], np.int64).reshape(-1, width))
-                            for r in t.select(["ids", "matrix"]).to_pylist()]
-        out = {"query_id": [], "vec_id": [], "score": []}
+        unpack = lambda t: [(np.frombuffer(r["names"], np.int64).reshape(-1, 2), np.frombuffer(r["matrix"], np.int64).reshape(-1, width))
+                            for r in t.select(["names", "matrix"]).to_pylist()]
+        out = {"key": [], "query_id": [], "vec_id": [], "score": []}
         shard = unpack(left)
-        for ids, matrix in unpack(right) if shard else ():
-            for q, (scores, found) in zip(ids, search(ids, matrix, shard, top)):
-                out["query_id"] += [int(q)] * len(found)
+        for names, matrix in unpack(right) if shard else ():
+            for (key, q), (scores, found) in zip(names.tolist(), search(names[:, 0], matrix, shard, top)):
+                out["key"] += [key] * len(found)
+                out["query_id"] += [q] * len(found)
                 out["vec_id"] += found.tolist()
                 out["score"] += [int(s) for s in scores]
         return pa.table({k: pa.array(v, pa.int64()) for k, v in out.items()})
 
     found = (left.groupBy("shard", "chunk").cogroup(right.groupBy("shard", "chunk"))
-             .applyInArrow(answer, "query_id long, vec_id long, score long"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+             .applyInArrow(answer, "key long, query_id long, vec_id long, score long"))
+    rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= top)
 
 
