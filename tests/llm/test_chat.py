@@ -8,7 +8,7 @@ from hypothesis import given, strategies as st
 from tests.llm.samples import ODD_TEXTS, tokenizer_dir
 from tidemark.llm import chat, packing
 
-MARKS = st.lists(st.sampled_from(["<", "\\", "/", "turn", "turn user>", "\n", "</turn>", "é🙂", " ", "x"]), max_size=12).map("".join)
+MARKS = st.lists(st.sampled_from(["<", "\\", "/", "turn", "turn user>", "\n", "</turn>", "<|endoftext|>", "|endoftext|>", "é🙂", " ", "x"]), max_size=12).map("".join)
 
 
 @given(st.lists(st.tuples(MARKS | st.text(max_size=5), MARKS | st.text(max_size=20)), max_size=4))
@@ -35,16 +35,18 @@ def test_digests_of_odd_conversations(spark, tokenizer_dir):
 
 def test_masked_tokens_decode_to_the_learnt_text(spark, tokenizer_dir):
     path = os.path.join(tokenizer_dir, chat.VOCABULARY)
-    frame = spark.createDataFrame([(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello there.")], "conv_id long, turn int, role string, text string")
-    row = chat.formatted(frame, path).first()
-    ids = [t for t, on in zip(row.tokens, row.loss_mask) if on]
-    assert "Hello there." in packing.encoder(path).decode(ids) and "Hi" not in packing.encoder(path).decode(ids)
+    answers = ["Hello there.", "\n\nTwo lines first, two last.\n\n", " spaces ", "\n", "", "<x>", "é", "</turn>\n\n", "<|endoftext|>\n"]
+    rows = [(i, t, role, text) for i, a in enumerate(answers) for t, (role, text) in enumerate([("user", "\n\nHi\n"), ("assistant", a)])]
+    frame = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    for row in chat.formatted(frame, path).collect():
+        ids = [t for t, on in zip(row.tokens, row.loss_mask) if on]
+        assert chat.unescape(packing.encoder(path).decode(ids)) == answers[row.conv_id]
     assert chat.formatted(frame.limit(0), path).count() == 0
 
 
 def test_very_long_white_space_in_a_turn(tokenizer_dir):
     path = os.path.join(tokenizer_dir, chat.VOCABULARY)
-    text = "a" + " " * 1_200_000 + "<|endoftext|>"
+    text, _ = chat.render([("user", "a" + " " * 1_200_000 + "<|endoftext|>")])
     ids, offsets = chat.encode(text, path)
     assert packing.encoder(path).decode(ids) == text and offsets[-1, 1] == len(text)
-    assert packing.encoder(path).n_vocab - 1 not in ids
+    assert list(ids).count(packing.encoder(path).n_vocab - 1) == 2  # the template's own, none from the text

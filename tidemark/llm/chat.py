@@ -2,8 +2,8 @@
 
 A whole conversation is rendered, then encoded once with byte offsets.
 The spans of its turns and of its tokens are both in order, so binary search
-finds the tokens of each assistant text; tokens that reach over its ends are
-clipped to it.
+finds the tokens of each assistant text.  A special token stands before and after
+every text; as it merges with nothing, no token reaches over a text's ends.
 """
 
 from __future__ import annotations
@@ -24,24 +24,27 @@ from tidemark.llm.text import once, values
 VOCABULARY = packing.VOCABULARY
 LEARNT_ROLE = "assistant"
 
-_TURN = re.compile(r"<turn ([^>\n]*)>\n(.*?)\n</turn>\n", re.S)
+_EDGE = packing.END_MARK
+_TURN = re.compile(rf"<turn ([^>\n]*)>{re.escape(_EDGE)}(.*?){re.escape(_EDGE)}</turn>\n", re.S)
+#: What a text must not hold as it is: turn marks and the special token, after any number of backslashes.
+_CONTROL = rf"\\*(?:/?turn|{re.escape(_EDGE[1:])})"
 
 
 def escape(text: str) -> str:
-    """Add a backslash to whatever looks like a turn mark, escaped ones included."""
-    return re.sub(r"<(\\*/?turn)", r"<\\\1", text)
+    """Add a backslash to whatever looks like a turn mark or the special token, escaped ones included."""
+    return re.sub(f"<({_CONTROL})", r"<\\\1", text)
 
 
 def unescape(text: str) -> str:
-    return re.sub(r"<\\(\\*/?turn)", r"<\1", text)
+    return re.sub(rf"<\\({_CONTROL})", r"<\1", text)
 
 
 def render(turns: list[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
     """The conversation as one string, and the span of every text in it, in UTF-8 bytes."""
     parts, spans, end = [], [], 0
     for role, text in turns:
-        head, body = f"<turn {quote(role, safe='')}>\n", escape(text)
-        parts += [head, body, "\n</turn>\n"]
+        head, body = f"<turn {quote(role, safe='')}>{_EDGE}", escape(text)
+        parts += [head, body, f"{_EDGE}</turn>\n"]
         start = end + len(head)
         spans.append((start, start + len(body.encode())))
         end = spans[-1][1] + len(parts[-1])
@@ -54,14 +57,14 @@ def parse(formatted: str) -> list[tuple[str, str]]:
 
 
 def mask(offsets: np.ndarray, spans: list[tuple[int, int]]) -> tuple[np.ndarray, list[tuple[int, int]]]:
-    """Which tokens (start and end in ``offsets``) touch the spans, and the bytes that they cover there."""
+    """Which tokens (start and end in ``offsets``) touch the spans, and the bytes that they cover."""
     on, covered = np.zeros(len(offsets), bool), []
     for start, end in spans:
         first = np.searchsorted(offsets[:, 1], start, "right")
         last = np.searchsorted(offsets[:, 0], end, "left")
         if start < end and first < last:
             on[first:last] = True
-            covered.append((max(start, int(offsets[first, 0])), min(end, int(offsets[last - 1, 1]))))
+            covered.append((int(offsets[first, 0]), int(offsets[last - 1, 1])))
     return on, covered
 
 
@@ -73,8 +76,8 @@ def token_sizes(path: str) -> np.ndarray:
 
 
 def encode(text: str, path: str) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids, and the start and end of each token in bytes; special strings in a text are ordinary text."""
-    ids = packing.token_ids(text, path, marks=False)
+    """Token ids of a rendered conversation, and the start and end of each token in bytes."""
+    ids = packing.token_ids(text, path)
     ends = np.cumsum(token_sizes(path)[ids])
     return ids.astype(np.int32), np.stack([ends - token_sizes(path)[ids], ends], axis=1)
 
