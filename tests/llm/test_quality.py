@@ -41,6 +41,16 @@ def test_a_failing_host_takes_its_good_documents_along(spark):
     assert {r.doc_id for r in kept.collect()} == {r[0] for r in rows if r[1] == good and r[2] != "bad"}
 
 
+def test_small_hosts_that_differ_by_chance_alone_get_a_strong_prior(spark):
+    rows = [(f"one{i}", i % 2 == 0) for i in range(400)] + [(f"two{i}", i >> j & 1 == 1) for i in range(200) for j in (0, 1)]
+    rates = quality.host_verdicts(spark.createDataFrame(rows, "host string, failed boolean")).collect()
+    assert all(abs(r.failure_rate - 0.5) < 0.1 and not r.rejected for r in rates)
+    # Where hosts do differ, a host of many documents keeps close to its own rate.
+    rows = [(f"h{i}", i % 2 == 0) for i in range(20) for _ in range(50)] + [("small", True)]
+    rates = {r.host: r.failure_rate for r in quality.host_verdicts(spark.createDataFrame(rows, "host string, failed boolean")).collect()}
+    assert rates["h0"] > 0.95 and rates["h1"] < 0.05 and rates["small"] < rates["h0"]
+
+
 def test_stored_documents_that_pass_stay(spark):
     folder = data_dir("sf0.01")
     kept = quality.keep_good(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -55,14 +55,19 @@ def host_verdicts(rows: DataFrame, limit: float = MAX_HOST_FAILURES) -> DataFram
     """From rows with ``host`` and ``failed``: one row per host with its shrunk failure rate and verdict.
 
     The prior's mean is the overall failure rate, its strength follows from how
-    much the hosts' own rates spread: hosts that are alike get a strong prior.
+    much the hosts' own rates spread beyond what chance gives hosts of their size:
+    hosts that are alike get a strong prior.
     """
     hosts = reuse(rows.where(F.col("host").isNotNull()).groupBy("host").agg(
         F.count("*").alias("n"), F.count_if("failed").alias("n_failed")))
     rate = F.col("n_failed") / F.col("n")
-    prior = hosts.agg(F.sum("n_failed").alias("f"), F.sum("n").alias("n"), F.var_samp(rate).alias("v")).first()
+    prior = hosts.agg(F.sum("n_failed").alias("f"), F.sum("n").alias("n"), F.var_samp(rate).alias("v"),
+                      F.avg(1 / F.col("n")).alias("chance")).first()
     mean = prior.f / prior.n if prior.n else 0.0
-    strength = mean * (1 - mean) / prior.v - 1 if prior.v else 1000.0
+    # Among hosts of n documents, rates vary by s + (mean * (1 - mean) - s) / n, where s is the spread of the true rates.
+    most = mean * (1 - mean)
+    spread = ((prior.v or 0.0) - most * prior.chance) / (1 - prior.chance) if prior.n and prior.chance < 1 else 0.0
+    strength = most / spread - 1 if spread > 0 else 1000.0
     strength = min(max(strength, 2.0), 1000.0)
     shrunk = (F.col("n_failed") + mean * strength) / (F.col("n") + strength)
     return hosts.select("host", shrunk.alias("failure_rate"), (shrunk > limit).alias("rejected"))
