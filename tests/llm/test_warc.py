@@ -17,6 +17,17 @@ def test_pages_survive_the_files(spark, tmp_path):
         assert sorted(str(tuple(r)) for r in back.collect()) == wanted
 
 
+def test_files_are_cut_by_bytes(spark, tmp_path):
+    pages = spark.range(300).selectExpr("id AS page_id", "'http://a' AS url", "repeat('x', IF(id % 3 = 0, 1000000, 10)) AS html").coalesce(1)
+    warc.write_warc(pages, str(tmp_path / "a"))
+    sizes = [f.stat().st_size for f in (tmp_path / "a").glob("part-*")]
+    assert max(sizes) <= warc.FILE_BYTES + 300 * 1000 and len(sizes) < 10
+    warc.write_warc(spark.range(20).selectExpr("id AS page_id", "'http://a' AS url", "repeat('x', 20000000) AS html").coalesce(1), str(tmp_path / "b"))
+    sizes = [f.stat().st_size for f in (tmp_path / "b").glob("part-*") if f.stat().st_size]
+    assert len(sizes) == 20
+    assert warc.pages_of(warc.read_warc(spark, str(tmp_path / "a"))).selectExpr("sum(length(html))").first()[0] == 100_002_000
+
+
 def test_audit_finds_exactly_the_damage(spark):
     rows = [(f"f{f}", o * 400_000, f"{f}/{o}".encode()) for f in range(30) for o in range(12)]
     first = spark.createDataFrame(rows, "file string, offset long, record binary")

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tidemark.session import reuse
 
 RECORD_END = "\r\n\r\n"
-FILE_RECORDS = 2000
+#: A file's pages take at most this many bytes, unless a single one is larger: readers load files whole.
+FILE_BYTES = 1 << 27
 RANGE_BYTES = 1 << 20
 #: From the archive down: what tells the nodes of each level apart.
 LEVELS = [[], ["shelf"], ["shelf", "file"], ["shelf", "file", "range"]]
@@ -37,8 +38,15 @@ def write_warc(pages: DataFrame, path: str, date: str = "2026-01-01T00:00:00Z")
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"[\r\n]+", " ")), F.lit(f"WARC-Date: {date}"),
         F.concat(F.lit("X-Page-ID: "), F.col("page_id").cast("string")), F.when(F.col("html").isNull(), "X-Payload: null"),
         F.lit("Content-Type: text/html; charset=utf-8"), F.concat(F.lit("Content-Length: "), F.octet_length(html).cast("string")))
-    records = pages.select(F.concat(fields, F.lit(RECORD_END), html).alias("value"))
-    records.write.option("lineSep", RECORD_END).option("maxRecordsPerFile", FILE_RECORDS).text(path)
+    records = pages.select(F.concat(fields, F.lit(RECORD_END), html).alias("value"), F.octet_length(html).alias("size"))
+    # Records of like size share files, so that a number of records bounds a file's bytes.
+    classes = [(0, 1 << 16)] + [(1 << n, 1 << n + 4) for n in range(16, 32, 4)]
+    held = records.agg(*[F.count_if((F.col("size") >= a) & (F.col("size") < b)) for a, b in classes]).first()
+    for n, (least, limit) in enumerate(classes):
+        if held[n] or not n:
+            some = records.where((F.col("size") >= least) & (F.col("size") < limit)).select("value")
+            (some.write.mode("append" if n else "errorifexists").option("lineSep", RECORD_END)
+             .option("maxRecordsPerFile", max(1, FILE_BYTES // limit)).text(path))
 
 
 def split_records(data: bytes):
