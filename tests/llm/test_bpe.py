@@ -8,7 +8,7 @@ import pytest
 from hypothesis import example, given, settings, strategies as st
 
 from tests.llm.samples import ODD_TEXTS, tokenizer_dir
-from tidemark.llm import packing, prefix_bpe, token_counts
+from tidemark.llm import packing, prefix_bpe, text, token_counts
 from tidemark.llm.text import PIECES
 
 TEXTS = [t or "" for t in ODD_TEXTS]
@@ -102,3 +102,8 @@ def test_empty_table(spark, tokenizer_dir, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     assert prefix_bpe.encoded_documents(spark, str(tmp_path), tokenizer_dir).count() == 0
     assert token_counts.document_token_counts(spark, str(tmp_path), tokenizer_dir).count() == 0
+
+
+def test_only_short_strings_are_remembered():
+    known = text.Memo(len, limit=3)
+    assert [known[k] for k in ("a", "b" * 10_000, "c", "d", "e")] == [1, 10_000, 1, 1, 1] and set(known) == {"e"}

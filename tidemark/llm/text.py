@@ -29,17 +29,23 @@ def units(text: str) -> list[str]:
     return _UNIT.findall(text)
 
 
+#: Longer strings are rare and seldom repeat.
+LONGEST_REMEMBERED = 64
+
+
 class Memo(dict):
-    """Remembers ``compute(key)``; starts afresh at ``limit`` entries, which bounds its memory."""
+    """Remembers ``compute(key)`` for short keys; starts afresh at ``limit`` entries, which bounds its memory."""
 
     def __init__(self, compute: Callable, limit: int = 300_000):
         super().__init__()
         self.compute, self.limit = compute, limit
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[key] = self.compute(key)
+        value = self.compute(key)
+        if not isinstance(key, str) or len(key) <= LONGEST_REMEMBERED:
+            if len(self) >= self.limit:
+                self.clear()
+            self[key] = value
         return value
 
 
