@@ -44,6 +44,11 @@ def edge_rows(spark: SparkSession, root: str) -> DataFrame:
     spot_l1 = F.when(F.col("_spot").isNotNull() & (sb + sa != 0), (sb - sa) / (sb + sa))
     j = j.select(*BOOK_ID, "mid", "spread", "bid", "ask", "swap_l1", spot_l1.alias("spot_l1"), F.col("ofi_1s").alias("ofi"),
                  F.col("flow_1s").alias("flow"), F.col("_spot.matched_ts").alias("spot_ts"))
+    return score_edge(j)
+
+
+def score_edge(j: DataFrame) -> DataFrame:
+    """Edge, long decision, confidence and size from ``swap_l1``, ``spot_l1``, ``ofi`` and ``flow``."""
     p = EDGE_POINTS
 
     def term(cond, pts):
@@ -67,7 +72,7 @@ def edge_signal(spark: SparkSession, root: str) -> DataFrame:
     return edge_rows(spark, root).select(*BOOK_ID, "edge_bps", "net_bps", "signal", "confidence", "notional_usd")
 
 
-def _symbol_state(spark: SparkSession, root: str, signals: DataFrame) -> DataFrame:
+def symbol_state(spark: SparkSession, root: str, signals: DataFrame) -> DataFrame:
     """Journal state per signal, as of its time: last close, daily P&L and stops, open position."""
     rec = read_journal(spark, root)
     c = closes(rec).withColumn("_day", F.to_date(F.timestamp_millis("ts")))
@@ -116,7 +121,7 @@ def signal_verdict(trading_enabled: bool = True) -> F.Column:
 
 
 def risk_gate_rows(spark: SparkSession, root: str, trading_enabled: bool = True) -> DataFrame:
-    s = _symbol_state(spark, root, edge_rows(spark, root).where(F.col("signal") == 1))
+    s = symbol_state(spark, root, edge_rows(spark, root).where(F.col("signal") == 1))
     return s.withColumn("reason", signal_verdict(trading_enabled)).withColumn("allowed", F.col("reason") == "ok")
 
 
@@ -160,7 +165,7 @@ def portfolio_gate(spark: SparkSession, root: str, cost_bps: float = COST_BPS) -
     allows no opens.  ``open_verdict`` gives the order of the tests; a close
     passes when the account holds a position in the symbol.
     """
-    sig = _symbol_state(spark, root, edge_rows(spark, root).where(F.col("signal") == 1))
+    sig = symbol_state(spark, root, edge_rows(spark, root).where(F.col("signal") == 1))
     pairs = fills(spark, root).select("account_id", F.substring_index("symbol", ":", 1).alias("symbol"),
                                       F.col("symbol").alias("venue_symbol")).distinct()
     s = sig.join(pairs, "symbol")

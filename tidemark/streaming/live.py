@@ -1,42 +1,54 @@
-"""Live per-event features and entry decisions from three-second feed buffers.
-
-Per series (exchange_id, symbol), a stateful stream keeps the last three
-seconds of event time of each feed: both books, both trade feeds, mark
-price and open interest.  Messages are taken in receipt order within each
-micro-batch; once both books and both trade feeds span at least two
-seconds, every message emits the latest prices and imbalances, mark, open
-interest, and sliding order-flow imbalance and trade flow over one and two
-seconds.  The decision stream scores each feature row with the additive
-edge rule, applies the three-second signal cooldown kept in the same state,
-and gates it on freshness, spread and edge.
+"""Live per-event features from three-second feed buffers, and the entry decisions on them.
+
+For each series (exchange_id, symbol) and feed - both books, both trade feeds,
+mark price and open interest - a buffer holds what was received in the three
+seconds up to the feed's latest message.  Once the buffers of both books and both
+trade feeds span two seconds, every message gives one row: latest prices and
+imbalances, mark price, open interest, and order-flow imbalance and trade flow
+over one and two seconds.
+
+``live_features`` computes this for a table of any length, split by series and
+time.  The stream applies it to each micro-batch together with the buffers that
+the batch before left behind as a small table, so its rows equal those of the
+whole feed at once as long as messages come in order of receipt.  A restart reads
+the same table.  The decision stream scores the rows with the additive edge rule,
+lets one signal in three seconds pass, and applies the risk gate with the journal's
+state at that time.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tidemark.functions import book as B
+from tidemark.operators.sampling import select_sequential
+from tidemark.operators.series import SERIES, running, slice_col, slice_width, windowed
 from tidemark.plans.normalize import book_rows, derivative_rows, keyed, normalize_trade_messages
-from tidemark.plans.signals import COST_BPS, EDGE_POINTS, MAX_SPREAD_BPS, MAX_STALE_MS, MIN_NET_BPS, NOTIONAL_USD
-from tidemark.streaming.ingest import output_root, read_messages, read_written, stream_glob
+from tidemark.plans.signals import MAX_STALE_MS, score_edge, signal_verdict, symbol_state
+from tidemark.streaming.ingest import message_keys, output_root, read_messages, read_written, stream_glob
 
 BUFFER_MS = 3_000
 READY_MS = 2_000
 SIGNAL_COOLDOWN_MS = 3_000
+#: Room for the events of one series in one millisecond of receipt.
+PLACES = 1 << 20
 FEEDS = ["book_spot", "book_swap", "trade_spot", "trade_swap", "mark", "oi"]
-FEATURES = ["best_bid", "best_ask", "micro_price_future", "mid_price_future", "mid_price_spot", "spread_future",
-            "spot_obi_l1", "spot_obi_l5", "future_obi_l1", "future_obi_l5", "mark_price", "open_interest",
-            "spot_ob_ofi_1s", "spot_ob_ofi_2s", "future_ob_ofi_1s", "future_ob_ofi_2s", "future_trade_flow_1s",
-            "future_trade_flow_2s", "spot_trade_flow_1s", "spot_trade_flow_2s"]
-EVENT_SCHEMA = ("exchange_id string, symbol string, receipt_ms long, entry_id string, pos int, feed string, "
-                "timestamp long, bp double, bv double, ap double, av double, obi1 double, obi5 double, mid double, "
-                "micro double, spread double, flow double, mark double, oi double")
+#: Stored feeds: the regular one, and recordings of bursts.
+SOURCES = "{feed,live}_messages"
+BOOK_VALUES = ["bp", "bv", "ap", "av", "obi1", "obi5", "mid", "micro", "spread"]
+VALUES = [*BOOK_VALUES, "flow", "mark", "oi"]
+FEATURES = {
+    "best_bid": "book_swap.bp", "best_ask": "book_swap.ap", "micro_price_future": "book_swap.micro",
+    "mid_price_future": "book_swap.mid", "mid_price_spot": "book_spot.mid", "spread_future": "book_swap.spread",
+    "spot_obi_l1": "book_spot.obi1", "spot_obi_l5": "book_spot.obi5", "future_obi_l1": "book_swap.obi1",
+    "future_obi_l5": "book_swap.obi5", "mark_price": "mark.mark", "open_interest": "oi.oi",
+    "spot_ob_ofi_1s": "book_spot.ofi_1s", "spot_ob_ofi_2s": "book_spot.ofi_2s", "future_ob_ofi_1s": "book_swap.ofi_1s",
+    "future_ob_ofi_2s": "book_swap.ofi_2s", "future_trade_flow_1s": "trade_swap.flow_1s",
+    "future_trade_flow_2s": "trade_swap.flow_2s", "spot_trade_flow_1s": "trade_spot.flow_1s",
+    "spot_trade_flow_2s": "trade_spot.flow_2s"}
+EVENT_SCHEMA = ("exchange_id string, symbol string, receipt_ms long, stream_key string, entry_id string, pos int, "
+                "feed string, timestamp long, " + ", ".join(f"{c} double" for c in VALUES))
 FEATURE_SCHEMA = ("exchange_id string, symbol string, receipt_ms long, entry_id string, feed string, timestamp long, "
                   "book_ts long, " + ", ".join(f"{c} double" for c in FEATURES))
 DECISION_SCHEMA = FEATURE_SCHEMA + (", edge_bps double, net_bps double, signal int, confidence double, "
@@ -44,200 +56,135 @@ DECISION_SCHEMA = FEATURE_SCHEMA + (", edge_bps double, net_bps double, signal i
 
 
 def events(messages: DataFrame) -> DataFrame:
-    """Keyed messages as narrow feed events, one row per book, trade, mark or open-interest value."""
-    k = keyed(messages).withColumn("_order_pos", F.lit(0))
-    b = book_rows(k).withColumn("receipt_ms", F.col("local_timestamp"))
-    nul = F.lit(None).cast("double")
-    books = b.select(
-        "exchange_id", "symbol", "receipt_ms", "entry_id", F.lit(0).alias("pos"),
-        F.concat(F.lit("book_"), F.col("mkt_type")).alias("feed"), "timestamp",
-        B.level("bid_prices").alias("bp"), B.level("bid_volumes").alias("bv"), B.level("ask_prices").alias("ap"),
-        B.level("ask_volumes").alias("av"), B.imbalance(1).alias("obi1"), B.imbalance(5).alias("obi5"),
-        B.mid().alias("mid"), B.micro_price(0.0).alias("micro"), B.spread().alias("spread"), nul.alias("flow"),
-        nul.alias("mark"), nul.alias("oi"))
-    t = normalize_trade_messages(k)
-    trades = t.select("exchange_id", "symbol", F.col("local_timestamp").alias("receipt_ms"), "entry_id", "pos",
-                      F.concat(F.lit("trade_"), F.col("mkt_type")).alias("feed"), "timestamp",
-                      *[nul.alias(c) for c in ("bp", "bv", "ap", "av", "obi1", "obi5", "mid", "micro", "spread")],
-                      (B.trade_sign() * F.col("price") * F.col("amount")).alias("flow"), nul.alias("mark"),
-                      nul.alias("oi"))
-    d = derivative_rows(k).where(F.col("target_table").isin("mark_price_swap", "open_interest_swap"))
-    derivs = d.select("exchange_id", "symbol", F.col("local_timestamp").alias("receipt_ms"), "entry_id",
-                      F.when(F.col("target_table") == "mark_price_swap", 0).otherwise(1).alias("pos"),
-                      F.when(F.col("target_table") == "mark_price_swap", "mark").otherwise("oi").alias("feed"),
-                      "timestamp", *[nul.alias(c) for c in ("bp", "bv", "ap", "av", "obi1", "obi5", "mid", "micro",
-                                                            "spread", "flow")],
-                      F.col("mark_price").alias("mark"), F.col("open_interest_amount").alias("oi"))
-    return books.unionByName(trades).unionByName(derivs)
-
-
-def _step(decide: bool):
-    """The per-series state function.  Its helpers are defined inside it, so
-    the function carries them to the executors by value."""
-
-    def _ofi(buf: list, window: int) -> float:
-        if not buf:
-            return 0.0
-        start = buf[-1][0] - window
-        total = 0.0
-        for prev, cur in zip(buf, buf[1:]):
-            if prev[0] < start:
-                continue
-            pbp, pbv, pap, pav = prev[1:5]
-            bp, bv, ap, av = cur[1:5]
-            if None in (pbp, pbv, pap, pav, bp, bv, ap, av):
-                continue
-            bid = bv if bp > pbp else (bv - pbv if bp == pbp else -pbv)
-            ask = -av if ap < pap else (pav - av if ap == pap else pav)
-            total += bid + ask
-        return total
-
-
-    def _flow(buf: list, window: int) -> float:
-        if not buf:
-            return 0.0
-        start = buf[-1][0] - window
-        return float(sum(x[1] for x in buf if x[0] >= start and x[1] is not None))
-
-
-    def _ready(buf: list) -> bool:
-        return bool(buf) and buf[-1][0] - buf[0][0] >= READY_MS
-
-
-    def _features(bufs: dict) -> dict | None:
-        if not all(_ready(bufs[f]) for f in ("book_spot", "book_swap", "trade_spot", "trade_swap")):
-            return None
-        sw, sp = bufs["book_swap"][-1], bufs["book_spot"][-1]
-        return {
-            "best_bid": sw[1], "best_ask": sw[3], "micro_price_future": sw[8], "mid_price_future": sw[7],
-            "mid_price_spot": sp[7], "spread_future": sw[9], "spot_obi_l1": sp[5], "spot_obi_l5": sp[6],
-            "future_obi_l1": sw[5], "future_obi_l5": sw[6],
-            "mark_price": bufs["mark"][-1][1] if bufs["mark"] else None,
-            "open_interest": bufs["oi"][-1][1] if bufs["oi"] else None,
-            "spot_ob_ofi_1s": _ofi(bufs["book_spot"], 1000), "spot_ob_ofi_2s": _ofi(bufs["book_spot"], 2000),
-            "future_ob_ofi_1s": _ofi(bufs["book_swap"], 1000), "future_ob_ofi_2s": _ofi(bufs["book_swap"], 2000),
-            "future_trade_flow_1s": _flow(bufs["trade_swap"], 1000), "future_trade_flow_2s": _flow(bufs["trade_swap"], 2000),
-            "spot_trade_flow_1s": _flow(bufs["trade_spot"], 1000), "spot_trade_flow_2s": _flow(bufs["trade_spot"], 2000),
-            "_book_ts": max(sw[0], sp[0]),
-        }
-
-
-    def _value(x):
-        return None if x is None or (isinstance(x, float) and pd.isna(x)) else float(x)
-
-
-    def _push(bufs: dict, r) -> None:
-        feed = r.feed
-        if feed.startswith("book"):
-            item = [int(r.timestamp)] + [_value(getattr(r, c)) for c in ("bp", "bv", "ap", "av", "obi1", "obi5", "mid",
-                                                                          "micro", "spread")]
-        elif feed.startswith("trade"):
-            item = [int(r.timestamp), _value(r.flow)]
-        elif feed == "mark":
-            item = [int(r.timestamp), _value(r.mark)]
-        else:
-            item = [int(r.timestamp), _value(r.oi)]
-        buf = bufs[feed]
-        buf.append(item)
-        now = item[0]
-        while buf and buf[0][0] < now - BUFFER_MS:
-            buf.pop(0)
-
-
-    def _edge(f: dict) -> tuple[float, float, int]:
-        swap_l1, spot_l1 = f["future_obi_l1"], f["spot_obi_l1"]
-        ofi, flow = f["future_ob_ofi_1s"], f["future_trade_flow_1s"]
-        p = EDGE_POINTS
-
-        def gt(x, v):
-            return x is not None and x > v
-
-        edge = (p["swap_l1"] * gt(swap_l1, 0.70) + p["swap_l1_strong"] * gt(swap_l1, 0.85) + p["spot_l1"] * gt(spot_l1, 0.70)
-                + p["ofi"] * gt(ofi, 0) + p["flow"] * gt(flow, 0))
-        net = edge - COST_BPS
-        complete = None not in (swap_l1, spot_l1, ofi, flow)
-        go = complete and net >= MIN_NET_BPS and gt(swap_l1, 0.70) and gt(spot_l1, 0.70) and gt(ofi, 0) and gt(flow, 0)
-        return float(edge), float(net), int(go)
-    def fn(key, pdfs: Iterator[pd.DataFrame], state):
-        if state.exists:
-            saved = json.loads(state.get[0])
-        else:
-            saved = {"bufs": {f: [] for f in FEEDS}, "last_signal": None}
-        bufs = saved["bufs"]
-        batch = pd.concat(list(pdfs), ignore_index=True)
-        batch = batch.sort_values(["receipt_ms", "entry_id", "pos"], kind="mergesort")
-        out = []
-        rows = list(batch.itertuples(index=False))
-        for i, r in enumerate(rows):
-            _push(bufs, r)
-            if i + 1 < len(rows) and rows[i + 1].entry_id == r.entry_id:
-                continue
-            f = _features(bufs)
-            if f is None:
-                continue
-            row = {"exchange_id": key[0], "symbol": key[1], "receipt_ms": int(r.receipt_ms), "entry_id": r.entry_id,
-                   "feed": r.feed, "timestamp": int(r.timestamp), "book_ts": int(f.pop("_book_ts")), **f}
-            if decide:
-                edge, net, sig = _edge(f)
-                row.update(edge_bps=edge, net_bps=net, signal=sig, confidence=min(1.0, net / 20) if sig else None,
-                           notional_usd=NOTIONAL_USD if sig else None, allowed=False, reason=None)
-                if not sig:
-                    continue
-                mid, spread = f["mid_price_future"], f["spread_future"]
-                last = saved["last_signal"]
-                if last is not None and row["timestamp"] < last + SIGNAL_COOLDOWN_MS:
-                    row["reason"] = "cooldown"
-                else:
-                    saved["last_signal"] = row["timestamp"]
-                    if row["timestamp"] - row["book_ts"] > MAX_STALE_MS:
-                        row["reason"] = "stale"
-                    elif mid is None or spread is None or mid <= 0 or spread < 0:
-                        row["reason"] = "bad_quote"
-                    elif spread / mid * 1e4 > MAX_SPREAD_BPS:
-                        row["reason"] = "spread_too_wide"
-                    elif edge <= COST_BPS:
-                        row["reason"] = "edge_below_cost"
-                    else:
-                        row["reason"] = "ok"
-                row["allowed"] = row["reason"] == "ok"
-            out.append(row)
-        state.update((json.dumps(saved),))
-        cols = [c.split()[0] for c in (DECISION_SCHEMA if decide else FEATURE_SCHEMA).split(", ")]
-        yield pd.DataFrame(out, columns=cols)
-
-    return fn
-
-
-def live_stream(messages: DataFrame, decide: bool) -> DataFrame:
-    # Without a watermark: backfilled files may come in any order, and none of their messages may be lost.
-    ev = events(messages.dropDuplicates(["stream_key", "entry_id"]))
-    return ev.groupBy("exchange_id", "symbol").applyInPandasWithState(
-        _step(decide), DECISION_SCHEMA if decide else FEATURE_SCHEMA, "state string", "append",
-        GroupStateTimeout.NoTimeout)
+    """Feed messages as narrow events, one row per book, trade, mark or open-interest value."""
+    k = keyed(messages)
+
+    def narrow(rows: DataFrame, feed: F.Column, pos: F.Column, **own: F.Column) -> DataFrame:
+        return rows.select(
+            "exchange_id", "symbol", F.col("local_timestamp").alias("receipt_ms"), "stream_key", "entry_id",
+            pos.cast("int").alias("pos"), feed.alias("feed"), "timestamp",
+            *[own.get(c, F.lit(None)).cast("double").alias(c) for c in VALUES])
+
+    books = narrow(
+        book_rows(k), F.concat(F.lit("book_"), "mkt_type"), F.lit(0), bp=B.level("bid_prices"), bv=B.level("bid_volumes"),
+        ap=B.level("ask_prices"), av=B.level("ask_volumes"), obi1=B.imbalance(1), obi5=B.imbalance(5), mid=B.mid(),
+        micro=B.micro_price(0.0), spread=B.spread())
+    trades = narrow(normalize_trade_messages(k), F.concat(F.lit("trade_"), "mkt_type"), F.col("pos"),
+                    flow=B.trade_sign() * F.col("price") * F.col("amount"))
+    mark = F.col("target_table") == "mark_price_swap"
+    rest = derivative_rows(k).where(mark | (F.col("target_table") == "open_interest_swap"))
+    rest = narrow(rest, F.when(mark, "mark").otherwise("oi"), F.when(mark, 0).otherwise(1), mark=F.col("mark_price"),
+                  oi=F.col("open_interest_amount"))
+    return books.unionByName(trades).unionByName(rest)
+
+
+def live_features(rows: DataFrame) -> DataFrame:
+    """One row for each message whose series has full buffers, from ``events``; other columns of ``rows`` stay.
+
+    Adds ``at``, which orders the events of a series by receipt.
+    """
+    message = F.struct("stream_key", "entry_id")
+    arrival = Window.partitionBy(*SERIES, "receipt_ms").orderBy(
+        F.substring_index("entry_id", "-", -1).try_cast("long"), "stream_key", "entry_id", "pos")
+    rows = (rows.withColumn("at", F.col("receipt_ms") * PLACES + F.row_number().over(arrival))
+            .withColumn("_ends", ~F.lead(message).over(arrival).eqNullSafe(message)))
+
+    def back(w, ms: int, own: bool = True):
+        return w.rangeBetween(-ms * PLACES, 0 if own else -1)
+
+    top = ["bp", "bv", "ap", "av"]
+    columns = {
+        "_next": lambda w, p: F.lead(F.struct(*top)).over(w),
+        # The change towards the next book, so that a frame of earlier books holds just the changes inside it.
+        "_change": lambda w, p: B.ofi_term(*[F.col(f"_next.{c}") for c in top], *[F.col(c) for c in top]),
+        "ready": lambda w, p: F.col("receipt_ms") - F.min("receipt_ms").over(back(w, BUFFER_MS)) >= READY_MS}
+    for s in (1, 2):
+        columns[f"ofi_{s}s"] = lambda w, p, s=s: F.coalesce(F.sum("_change").over(back(w, 1000 * s, own=False)), F.lit(0.0))
+        columns[f"flow_{s}s"] = lambda w, p, s=s: F.coalesce(F.sum("flow").over(back(w, 1000 * s)), F.lit(0.0))
+    width = slice_width(rows)
+    states = windowed(rows, [*SERIES, "feed"], "receipt_ms", ["at"], width, BUFFER_MS + 1, 0, columns)
+    state = F.struct("timestamp", "ready", *VALUES, "ofi_1s", "ofi_2s", "flow_1s", "flow_2s")
+    latest = running(states, SERIES, ["at"], slice_col("receipt_ms", width),
+                     {f"_{f}": ("last", F.when(F.col("feed") == f, state)) for f in FEEDS})
+    full = latest.where(F.col("_ends") & F.col("_book_spot.ready") & F.col("_book_swap.ready")
+                        & F.col("_trade_spot.ready") & F.col("_trade_swap.ready"))
+    made = {*EVENT_SCHEMA.replace(",", "").split()[::2], *columns, *[f"_{f}" for f in FEEDS], "_ends"}
+    return full.select(
+        *SERIES, "receipt_ms", "entry_id", "feed", "timestamp",
+        F.greatest("_book_swap.timestamp", "_book_spot.timestamp").alias("book_ts"),
+        *[F.col(f"_{source}").alias(name) for name, source in FEATURES.items()], *[c for c in latest.columns if c not in made])
+
+
+def buffers(rows: DataFrame) -> DataFrame:
+    """The events that later messages still need: each feed's last three seconds."""
+    newest = rows.groupBy(*SERIES, "feed").agg(F.max("receipt_ms").alias("_newest"))
+    return rows.join(newest, [*SERIES, "feed"]).where(F.col("receipt_ms") >= F.col("_newest") - BUFFER_MS - 1).drop("_newest")
+
+
+def decisions(spark: SparkSession, root: str, features: DataFrame, passed: DataFrame) -> DataFrame:
+    """Every entry signal among live features with its verdict.
+
+    ``passed`` holds the receipt time of each series' latest signal that was not in
+    cooldown (``passed_ms``).  The journal in ``root`` gives the day's losses and
+    stops, the last close and the open position as of each signal.
+    """
+    scored = score_edge(features.withColumns({
+        "swap_l1": F.col("future_obi_l1"), "spot_l1": F.col("spot_obi_l1"), "ofi": F.col("future_ob_ofi_1s"),
+        "flow": F.col("future_trade_flow_1s")})).where(F.col("signal") == 1)
+    due = scored.join(passed, SERIES, "left").where(
+        F.coalesce(F.col("receipt_ms") >= F.col("passed_ms") + SIGNAL_COOLDOWN_MS, F.lit(True)))
+    due = due.withColumn("_release", F.col("receipt_ms") + SIGNAL_COOLDOWN_MS)
+    passing = select_sequential(due, SERIES, ["receipt_ms", "at"], "_release", time_col="receipt_ms")
+    scored = scored.join(passing.select(*SERIES, "at", F.lit(True).alias("_passes")), [*SERIES, "at"], "left")
+    state = symbol_state(spark, root, scored.withColumns({
+        "local_timestamp": F.col("receipt_ms"), "spot_ts": F.col("book_ts"), "mid": F.col("mid_price_future"),
+        "spread": F.col("spread_future")}))
+    reason = (F.when(F.col("_passes").isNull(), "signal_cooldown")
+              .when(F.col("receipt_ms") - F.col("book_ts") > MAX_STALE_MS, "stale").otherwise(signal_verdict()))
+    state = state.withColumn("reason", reason).withColumn("allowed", F.col("reason") == "ok")
+    return state.select(*[c.split()[0] for c in DECISION_SCHEMA.split(", ")])
 
 
 def _run(spark: SparkSession, root: str, decide: bool, out_root: str | None) -> DataFrame:
     out_root = out_root or output_root(spark, "live-decisions" if decide else "live-features")
-    stream = live_stream(read_messages(spark, stream_glob(root, "feed_messages")), decide)
+    seen = message_keys(out_root)
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{out_root}/rows/batch={batch_id}")
-        if decide:
-            line = F.concat(F.lit("[DECISION] "), F.to_json(F.struct(*[c for c in df.columns])))
-            df.select(line.alias("value")).write.mode("overwrite").text(f"{out_root}/journal/batch={batch_id}")
-
-    q = (stream.writeStream.outputMode("append").foreachBatch(write_batch)
+        session = df.sparkSession
+        last = lambda name, schema: read_written(session, f"{out_root}/{name}/batch={batch_id - 1}", schema)
+        save = lambda rows, name: rows.write.mode("overwrite").parquet(f"{out_root}/{name}/batch={batch_id}")
+        fresh = seen.fresh(df, batch_id).persist()
+        rows = last("buffers", EVENT_SCHEMA).withColumn("_new", F.lit(False)).unionByName(
+            events(fresh.drop("hour")).withColumn("_new", F.lit(True))).persist()
+        try:
+            features = live_features(rows).where("_new").drop("_new")
+            if decide:
+                passed = last("passed", "exchange_id string, symbol string, passed_ms long")
+                save(decisions(session, root, features, passed), "rows")
+                found = session.read.schema(DECISION_SCHEMA).parquet(f"{out_root}/rows/batch={batch_id}")
+                line = F.concat(F.lit("[DECISION] "), F.to_json(F.struct(*found.columns)))
+                found.select(line.alias("value")).write.mode("overwrite").text(f"{out_root}/journal/batch={batch_id}")
+                newer = found.where(F.col("reason") != "signal_cooldown").select(*SERIES, F.col("receipt_ms").alias("passed_ms"))
+                save(passed.unionByName(newer).groupBy(*SERIES).agg(F.max("passed_ms").alias("passed_ms")), "passed")
+            else:
+                save(features.drop("at"), "rows")
+            save(buffers(rows).drop("_new"), "buffers")
+            seen.commit(fresh, batch_id)
+        finally:
+            rows.unpersist()
+            fresh.unpersist()
+
+    q = (read_messages(spark, stream_glob(root, SOURCES)).writeStream.foreachBatch(write_batch)
          .option("checkpointLocation", f"{out_root}/_checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    schema = DECISION_SCHEMA if decide else FEATURE_SCHEMA
-    return read_written(spark, f"{out_root}/rows", schema)
+    return read_written(spark, f"{out_root}/rows", DECISION_SCHEMA if decide else FEATURE_SCHEMA)
 
 
 def stream_features(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Per-event live features from three-second buffers of the feed stream."""
+    """Per-event live features from three-second buffers of the feed stream; a second run continues in ``out_root``."""
     return _run(spark, root, False, out_root)
 
 
 def stream_signals(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Edge-rule decisions on live features, with the signal cooldown and risk checks, journalled as text."""
+    """Edge-rule decisions on live features, with the signal cooldown and the risk gate, journalled as text."""
     return _run(spark, root, True, out_root)
