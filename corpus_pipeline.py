@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.llm import language, packing, quality, simhash, substrings
-from tidemark.session import checkpoint_dir
+from tidemark.session import shared_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,7 +51,7 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages on the stored documents; each result is written to the shared checkpoint folder and read again."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    base = f"{checkpoint_dir(spark)}/corpus/{uuid.uuid4().hex}"
+    base = f"{shared_folder(spark)}/corpus/{uuid.uuid4().hex}"
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, folder).write.parquet(f"{base}/{number}")
         docs = spark.read.parquet(f"{base}/{number}")

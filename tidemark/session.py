@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -48,6 +49,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return value or None
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The shared checkpoint folder, for jobs whose files all executors must reach.
+
+    A local session without one gets a new temporary folder; a cluster has to name its own.
+    """
+    folder = checkpoint_dir(spark)
+    if not folder:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        folder = tempfile.mkdtemp(prefix="tidemark-")
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
 def reuse(df: DataFrame) -> DataFrame:
     """Materialise a frame that several later plans read.
 
