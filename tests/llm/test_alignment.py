@@ -92,6 +92,16 @@ def test_scores_equal_brute_force(spark, tokenizer_dir, chunk):
         assert {tuple(r) for r in alignment.token_links(docs, *paths(tokenizer_dir)).collect()} == links
 
 
+def test_rows_stay_short_however_long_a_chunk_is(spark, tokenizer_dir):
+    text = " ".join(f"word{i} {i * i}" for i in range(5_000))  # made up for the test
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([text, text[::-1], "a b"] + [None] * 3_000)], "doc_id long, text string")
+    strips = alignment.aligned_chunks(docs.coalesce(1), *paths(tokenizer_dir)).collect()
+    lists = ["pairs", "documents", "rows", "sizes", "at", "times"]
+    assert len({r.chunk for r in strips}) == 1 and sum(len(r["at"]) for r in strips) > 5 * alignment.STRIP
+    assert max(len(r[n]) for r in strips for n in lists) <= alignment.STRIP
+    assert sorted(d.doc_id for r in strips for d in r.rows) == list(range(3_003))
+
+
 def test_groups_of_a_text_column(spark, tokenizer_dir):
     text = "Tokenization differs, doesn't it?"  # made up for the test
     docs = spark.createDataFrame([(text,), (None,)], "text string")

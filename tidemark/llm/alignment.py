@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.functions import arrow_udf
@@ -27,6 +28,8 @@ RANKS = "byte_bpe_50k.tiktoken"
 PIECES = "piece_bpe_32k.model"
 #: Links of this many texts' tokens are looked up together: enough for most ids to repeat, and a few MB.
 CHUNK_LINKS = 1 << 19
+#: Values that one row of a chunk holds of each list at most: readers hold thousands of rows at once.
+STRIP = 1 << 10
 #: Ends that gallop together.
 RUN = 128
 _NO_IDS = np.empty(0, np.int64)
@@ -135,17 +138,19 @@ def alignment(text: Column, ranks: str, pieces: str) -> Column:
 
 
 _ROW = "doc_id: bigint, n_a: bigint, n_b: bigint, n_groups: bigint, n_links: bigint, groups_sha256: string"
-_CHUNK = (f"chunk long, pairs array<long>, documents array<int>, rows array<struct<{_ROW}>>, "
+_CHUNK = (f"chunk long, strip int, first int, pairs array<long>, documents array<int>, rows array<struct<{_ROW}>>, "
           "sizes array<int>, at array<int>, times array<int>")
 _ROW_TYPE = pa.struct([(n, pa.string() if n == "groups_sha256" else pa.int64()) for n in (f.split(":")[0] for f in _ROW.split(", "))])
 
 
 def aligned_chunks(docs: DataFrame, ranks: str, pieces: str, size: int = CHUNK_LINKS) -> DataFrame:
-    """Align ``doc_id`` and ``text``; one row for each chunk of documents with about ``size`` links.
+    """Align ``doc_id`` and ``text``; documents are taken in chunks with about ``size`` links.
 
     ``pairs`` holds the chunk's distinct links and ``documents`` in how many of
     its documents each occurs.  Document after document, ``at`` points to its
     ``sizes`` distinct links among them and ``times`` counts their occurrences.
+    The lists are cut into one short row for each ``strip``, which together hold
+    them in order; ``first`` is the place of a strip's first pair.
     """
 
     def gather(batches):
@@ -156,10 +161,13 @@ def aligned_chunks(docs: DataFrame, ranks: str, pieces: str, size: int = CHUNK_L
             distinct, at, documents = np.unique(np.concatenate(pairs), return_inverse=True, return_counts=True)
             lists = [(distinct, pa.int64()), (documents, pa.int32()), (pa.array(rows, _ROW_TYPE), None),
                      (np.array(list(map(len, pairs))), pa.int32()), (at, pa.int32()), (np.concatenate(times), pa.int32())]
-            columns = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v if kind is None else pa.array(v, kind))
-                       for v, kind in lists]
-            names = [f.split()[0] for f in ("chunk", "pairs", "documents", "rows", "sizes", "at", "times")]
-            return pa.RecordBatch.from_arrays([pa.array([(part << 32) + number]), *columns], names)
+            strips = np.arange(-(-held // STRIP) + 1)  # ``held`` is the length of the longest list, or more
+            cuts = [strips * len(v) // strips[-1] for v, _ in lists]
+            columns = [pa.ListArray.from_arrays(pa.array(c, pa.int32()), v if kind is None else pa.array(v, kind))
+                       for c, (v, kind) in zip(cuts, lists)]
+            places = [pa.array(np.full(len(strips) - 1, (part << 32) + number)), *(pa.array(v[:-1], pa.int32()) for v in (strips, cuts[0]))]
+            names = ["chunk", "strip", "first", "pairs", "documents", "rows", "sizes", "at", "times"]
+            return pa.RecordBatch.from_arrays([*places, *columns], names)
 
         for batch in batches:
             for doc, text in zip(*map(values, batch.columns)):
@@ -198,19 +206,20 @@ def token_links(docs: DataFrame, ranks: str, pieces: str) -> DataFrame:
 _SCORED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
 
-def _scored(batches):
-    """Each document's links scored by the counts of its chunk's pairs."""
-    for batch in batches:
-        for i in range(batch.num_rows):
-            own = {n: c.slice(i, 1).flatten() for n, c in zip(batch.schema.names, batch.columns)}
-            sizes, at, times, found = (own[n].to_numpy(zero_copy_only=False) for n in ("sizes", "at", "times", "found"))
-            ends = np.cumsum(sizes)
-            columns = dict(zip(_ROW_TYPE.names, own["rows"].flatten()))
-            for name, value in (("n_best", found & 1), ("count_sum", found >> 1)):
-                total = np.r_[0, np.cumsum(value[at] * times.astype(np.int64))]
-                columns[name] = pa.array(total[ends] - total[ends - sizes])
-            names = [f.split()[0] for f in _SCORED.split(", ")]
-            yield pa.RecordBatch.from_arrays([columns[n] for n in names], names)
+def _scored(strips: pa.Table, pairs: pa.Table) -> pa.Table:
+    """The documents of one chunk, their links scored by the counts of the chunk's pairs."""
+    strips = strips.sort_by("strip")
+    rows, *lists = (pc.list_flatten(strips[n].combine_chunks()) for n in ("rows", "sizes", "at", "times"))
+    sizes, at, times = (v.to_numpy(zero_copy_only=False) for v in lists)
+    found = np.empty(len(pairs), np.int64)
+    found[pairs["place"].to_numpy()] = pairs["found"].to_numpy()
+    ends = np.cumsum(sizes)
+    columns = dict(zip(_ROW_TYPE.names, rows.flatten()))
+    for name, value in (("n_best", found & 1), ("count_sum", found >> 1)):
+        total = np.r_[0, np.cumsum(value[at] * times.astype(np.int64))]
+        columns[name] = pa.array(total[ends] - total[ends - sizes])
+    names = [f.split()[0] for f in _SCORED.split(", ")]
+    return pa.table([columns[n] for n in names], names)
 
 
 def scored(docs: DataFrame, ranks: str, pieces: str, chunk: int = CHUNK_LINKS) -> DataFrame:
@@ -220,13 +229,12 @@ def scored(docs: DataFrame, ranks: str, pieces: str, chunk: int = CHUNK_LINKS) -
     without tokens have zeros and an empty digest; repeated rows count each.
     """
     chunks = reuse(aligned_chunks(docs, ranks, pieces, chunk))
-    each = chunks.select("chunk", F.posexplode("pairs").alias("at", "pair"))
+    each = chunks.select("chunk", "first", F.posexplode("pairs").alias("at", "pair"))
     looked_up = each.join(_totals(chunks), "pair").select(
-        "chunk", F.struct("at", (2 * F.col("documents") + F.col("best").cast("long")).alias("found")).alias("one"))
-    found = looked_up.groupBy("chunk").agg(F.sort_array(F.collect_list("one")).alias("all"))
-    rows = chunks.join(found, "chunk", "left").select(
-        "rows", "sizes", "at", "times", F.coalesce(F.col("all.found"), F.array().cast("array<long>")).alias("found"))
-    return rows.mapInArrow(_scored, _SCORED)
+        F.col("chunk").alias("of"), (F.col("first") + F.col("at")).alias("place"),
+        (2 * F.col("documents") + F.col("best").cast("long")).alias("found"))
+    rows = chunks.select("chunk", "strip", "rows", "sizes", "at", "times")
+    return rows.groupBy("chunk").cogroup(looked_up.groupBy("of")).applyInArrow(_scored, _SCORED)
 
 
 def aligned_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
