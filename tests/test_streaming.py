@@ -42,6 +42,14 @@ def test_a_broken_key_table_is_an_error(spark, tmp_path):
         seen.fresh(rows, 1).count()
 
 
+def test_keys_of_an_hour_lie_in_one_file(spark, tmp_path):
+    seen = ingest.SeenKeys(str(tmp_path / "keys"), ["id"], F.col("id") % 5 * 3_600_000)
+    rows = spark.range(4_000, numPartitions=8)
+    seen.commit(rows.withColumn("hour", F.col("id") % 5), 0)
+    assert len(list((tmp_path / "keys").rglob("part-*.parquet"))) == 5
+    assert seen.fresh(rows, 1).count() == 0
+
+
 def test_ingest_matches_batch_normalisers(spark):
     root = data_dir("odd")
     got = {(r.target_table, r.exchange_id): r.rows for r in ingest.ingest_feed(spark, root).collect()}

@@ -156,8 +156,9 @@ def _run(spark: SparkSession, root: str, decide: bool, out_root: str | None) ->
         fresh = seen.fresh(df, batch_id).persist()
         rows = last("buffers", EVENT_SCHEMA).withColumn("_new", F.lit(False)).unionByName(
             events(fresh.drop("hour")).withColumn("_new", F.lit(True))).persist()
+        # decisions pass over the features several times: each pass would compute the buffers anew
+        features = live_features(rows).where("_new").drop("_new").persist()
         try:
-            features = live_features(rows).where("_new").drop("_new")
             if decide:
                 passed = last("passed", "exchange_id string, symbol string, passed_ms long")
                 save(decisions(session, root, features, passed), "rows")
@@ -171,6 +172,7 @@ def _run(spark: SparkSession, root: str, decide: bool, out_root: str | None) ->
             save(buffers(rows).drop("_new"), "buffers")
             seen.commit(fresh, batch_id)
         finally:
+            features.unpersist()
             rows.unpersist()
             fresh.unpersist()
 
