@@ -10,6 +10,7 @@ before a single aggregation.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import lcm
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,22 +47,32 @@ def book_ofi_bars(books: DataFrame, bar_lengths: Sequence[int] = BAR_LENGTHS_MS,
                   keys: Sequence[str] = ("exchange_id", "mkt_type", "symbol")) -> DataFrame:
     """Sum of level-one OFI terms within each bar; the lag restarts per bar.
 
-    The window and the aggregation share the partitioning (series, bar),
-    so the plan has one shuffle, and a bar bounds every partition.
+    All lengths are formed inside blocks that hold whole bars of each, so books
+    are shuffled once, whatever the number of lengths, and a block bounds every
+    partition.
     """
     keys = list(keys)
+    ends = {int(x): f"_end{int(x)}" for x in bar_lengths}
     b = books.select(
         *keys, *BOOK_ORDER,
         level("bid_prices").alias("_bp"), level("bid_volumes").alias("_bv"),
         level("ask_prices").alias("_ap"), level("ask_volumes").alias("_av"),
-        F.explode(F.array(*[F.lit(int(x)).cast("long") for x in bar_lengths])).alias("bar_ms"),
-    ).withColumn("bar_end", right_closed_end("timestamp", F.col("bar_ms")))
-    w = Window.partitionBy(*keys, "bar_ms", "bar_end").orderBy(*BOOK_ORDER)
-    prev = {c: F.lag(c).over(w) for c in ("_bp", "_bv", "_ap", "_av")}
-    term = ofi_term(F.col("_bp"), F.col("_bv"), F.col("_ap"), F.col("_av"),
-                    prev["_bp"], prev["_bv"], prev["_ap"], prev["_av"])
+        right_closed_end("timestamp", F.lit(lcm(*ends))).alias("_block"),
+        *[right_closed_end("timestamp", F.lit(x)).alias(end) for x, end in ends.items()],
+    )
+    w = Window.partitionBy(*keys, "_block").orderBy(*BOOK_ORDER)
+    top = ["_bp", "_bv", "_ap", "_av"]
+    b = b.withColumn("_prev", F.lag(F.struct(*top, *ends.values())).over(w))
+
+    def bar(length: int, end: str):
+        same = F.col(f"_prev.{end}") == F.col(end)
+        prev = [F.when(same, F.col(f"_prev.{c}")) for c in top]
+        return F.struct(F.lit(length).cast("long").alias("bar_ms"), F.col(end).alias("bar_end"),
+                        ofi_term(*[F.col(c) for c in top], *prev).alias("term"))
+
     return (
-        b.withColumn("_term", term)
-        .groupBy(*keys, "bar_ms", "bar_end")
-        .agg(F.coalesce(F.sum("_term"), F.lit(0.0)).alias("ofi"), F.count(F.lit(1)).alias("books"))
+        b.select(*keys, "_block", F.explode(F.array(*[bar(x, end) for x, end in ends.items()])).alias("_bar"))
+        .groupBy(*keys, "_block", F.col("_bar.bar_ms").alias("bar_ms"), F.col("_bar.bar_end").alias("bar_end"))
+        .agg(F.coalesce(F.sum("_bar.term"), F.lit(0.0)).alias("ofi"), F.count(F.lit(1)).alias("books"))
+        .drop("_block")
     )

@@ -48,20 +48,24 @@ MODEL_FEATURES = (
 
 def taker_rows(spark: SparkSession, root: str) -> DataFrame:
     """Per swap book: the 42 taker features (plus the book id and series)."""
-    swap = books(spark, root, "swap")
+    # five steps read the books, none of them below the fifth level
+    top = {side: F.slice(side, 1, 5) for side in ("bid_prices", "bid_volumes", "ask_prices", "ask_volumes")}
+    swap = reuse(books(spark, root, "swap").select(*BOOK_ID, *[c.alias(side) for side, c in top.items()]))
     spot = books(spark, root, "spot").select(*SERIES, *BOOK_ORDER, B.imbalance(1).alias("obi1"),
                                              B.imbalance(5).alias("obi5"), B.mid().alias("mid"))
     lengths = [s * 1000 for s in BAR_SECONDS]
-    tbars = trade_bars(trades(spark, root, "swap"), lengths, keys=SERIES)
-    obars = book_ofi_bars(swap, lengths, keys=SERIES)
-    rv = _realized_vol(_resample_last(swap), prefix="realized_vol_bps_")
+    # each length of bar is a side of its own, and the join passes over its sides twice
+    tbars = reuse(trade_bars(trades(spark, root, "swap"), lengths, keys=SERIES))
+    obars = reuse(book_ofi_bars(swap, lengths, keys=SERIES))
+    volatility = [f"realized_vol_bps_{m}m" for m in RETURN_MINUTES]
+    rv = reuse(_realized_vol(_resample_last(swap), prefix="realized_vol_bps_").select(*SERIES, "second_end", *volatility))
     mids = swap.select(*SERIES, "timestamp", "local_timestamp", "nonce", B.mid().alias("mid"))
     sides = (
         [Side(spot, "_spot", ["obi1", "obi5", "mid"], tie=["local_timestamp", "nonce"]),
          mark_side(distinct_table(spark, root, "mark_price_swap")),
          Side(distinct_table(spark, root, "open_interest_swap"), "_oi", ["open_interest_amount"],
               tie=["local_timestamp"]),
-         Side(rv, "_rv", [f"realized_vol_bps_{m}m" for m in RETURN_MINUTES], time_col="second_end")]
+         Side(rv, "_rv", volatility, time_col="second_end")]
         + bar_sides(tbars, lengths, ["signed_turnover", "turnover", "trades"], "_tb")
         + bar_sides(obars, lengths, ["ofi"], "_ob")
         + [Side(mids.withColumn("_vis", F.col("timestamp") + m * MINUTE_MS).drop("timestamp"), f"_past{m}",
@@ -105,23 +109,23 @@ OUTCOMES = ["max_net_bps", "time_to_max_minutes", "min_net_bps", "time_to_min_mi
 def outcomes(entries: DataFrame, rows: DataFrame) -> DataFrame:
     """What buying at each entry would have led to within 15 minutes, and how far the price moved around it.
 
-    Both are feature rows.  Entries meet the rows of the 15-minute bins that they
+    Both are feature rows.  Entries meet the rows of the five-minute bins that they
     reach into, so the work follows the number of entries, and a busy series is
     spread over its bins.  Entries too close to the end of their series, or
     without a later row in time, are left out.
     """
     order = [F.col(c) for c in BOOK_ORDER]
-    bins = F.sequence(F.floor((F.col("timestamp") - NEAR_MS) / PATH_MS), F.floor((F.col("timestamp") + PATH_MS) / PATH_MS))
+    bins = F.sequence(F.floor((F.col("timestamp") - NEAR_MS) / NEAR_MS), F.floor((F.col("timestamp") + PATH_MS) / NEAR_MS))
     asked = entries.select(*SERIES, F.struct(*order).alias("at"), F.col("best_ask").alias("ask"), F.col("mid_price_swap").alias("m"),
                            F.explode(bins).alias("bin"))
-    seen = rows.select(*SERIES, F.floor(F.col("timestamp") / PATH_MS).alias("bin"), F.struct(*order).alias("now"),
+    seen = rows.select(*SERIES, F.floor(F.col("timestamp") / NEAR_MS).alias("bin"), F.struct(*order).alias("now"),
                        F.col("best_bid").alias("bid"), F.col("mid_price_swap").alias("mid"))
     met = asked.join(seen, [*SERIES, "bin"])
     since = F.col("now.timestamp") - F.col("at.timestamp")
     after, before = (F.col("now") > F.col("at")) & (since <= PATH_MS), (F.col("now") < F.col("at")) & (since >= -NEAR_MS)
     net = (F.try_divide("bid", "ask") - 1) * 1e4 - COST_BPS
     soon = after & (since <= NEAR_MS)
-    found = met.groupBy(*SERIES, "at").agg(
+    found = met.where(after | before).groupBy(*SERIES, "at").agg(
         F.first("m").alias("m"), F.max(F.when(after, F.struct(net.alias("net"), (-since).alias("t")))).alias("top"),
         F.min(F.when(after, F.struct(net.alias("net"), since.alias("t")))).alias("low"),
         F.max(F.when(after, F.struct("now", net.alias("net")))).alias("end"),
@@ -172,7 +176,8 @@ def fitted_scores(spark: SparkSession, root: str, threshold: float = 0.5):
     from pyspark.ml.functions import vector_to_array
     from pyspark.ml.feature import VectorAssembler
 
-    rows = reuse(purged_split_rows(training_rows(spark, DenseRecordings(root)), pooled=True))
+    labelled = reuse(training_rows(spark, DenseRecordings(root)))  # the split time is taken from all rows first
+    rows = reuse(purged_split_rows(labelled, pooled=True))
     train = rows.where(F.col("split") == "train")
     # one row of means and population stds: bounded, so it is read on the driver
     stats = train.agg(F.count(F.lit(1)).alias("_n"),
