@@ -5,7 +5,7 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 
-from conftest import assert_same, data_dir, duck
+from tests.conftest import assert_same, data_dir, duck
 from tidemark.operators.sampling import select_sequential
 from tidemark.plans import labels, labels_sql
 
