@@ -2,6 +2,9 @@
 
 import math
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.conftest import data_dir
 from tidemark.plans import features, taker
 from tidemark.sources.recordings import DenseRecordings
@@ -57,3 +60,31 @@ def test_cutoffs_are_nearest_ranks(spark):
         return sorted(values)[math.floor((len(values) - 1) * level + 0.5)]
 
     assert got == {k: (len(v), at([r.cv for r in v], 0.1), at([r.cv for r in v], 0.9), at([r.cv_z for r in v], 0.9)) for k, v in regimes.items()}
+
+
+def feature_row(series, second, bid, nonce=0):
+    return ("binance", series, second * 1000, second * 1000 + 5, nonce, bid, bid + 0.1, bid + 0.05)
+
+
+COLUMNS = "exchange_id string, symbol string, timestamp long, local_timestamp long, nonce long, best_bid double, best_ask double, mid_price_swap double"
+
+
+def test_outcomes_across_blocks_and_equal_times(spark):
+    """Made-up prices around a full hour, with several rows at one time."""
+    rows = [feature_row(s, 3000 + 7 * (i // 2), 100 + (i * i * 37 % 101) / 50, i) for s in ("A/USDT", "B/USDT") for i in range(600)]
+    rows = [r for r in rows if r[1] == "A/USDT" or r[2] < 4_500_000]  # the second series ends earlier
+    df = spark.createDataFrame(rows, COLUMNS)
+    wanted = {k: v for held in by_series(df.collect()).values() for k, v in brute_outcomes(held).items()}
+    entries = df.where(F.concat_ws(" ", "symbol", "nonce").isin([f"{s} {n}" for _, s, n in wanted]))
+    got = {(r.exchange_id, r.symbol, r.nonce): r for r in taker.outcomes(entries, df).collect()}
+    assert len(wanted) > 20 and got.keys() == wanted.keys()
+    for key, values in wanted.items():
+        assert [got[key][c] for c in taker.OUTCOMES] == [pytest.approx(v) if isinstance(v, float) else v for v in values]
+
+
+def test_outcomes_build_no_pairs(spark):
+    """Entries and rows aren't joined: an hour of entries would repeat each row once for every entry near it."""
+    df = spark.createDataFrame([feature_row("A/USDT", 3600 + i, 100.0 + i % 7, i) for i in range(1500)], COLUMNS)
+    plan = taker.outcomes(df, df)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1  # with the ends of the series
+    assert taker.outcomes(df, df).count() == 600

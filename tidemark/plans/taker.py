@@ -8,13 +8,17 @@ taken in one multi-way as-of join.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import book as B
 from tidemark.operators.asof import Side, asof_join
 from tidemark.operators.bars import book_ofi_bars, trade_bars
-from tidemark.operators.series import BOOK_ORDER, MINUTE_MS, SERIES
+from tidemark.operators.series import BOOK_ORDER, HOUR_MS, MINUTE_MS, SERIES
 from tidemark.plans.features import RETURN_MINUTES, _realized_vol, _resample_last, bar_sides, mark_side
 from tidemark.plans.labels import purged_split_rows, thin_by_gap_rows
 from tidemark.session import reuse
@@ -109,37 +113,51 @@ OUTCOMES = ["max_net_bps", "time_to_max_minutes", "min_net_bps", "time_to_min_mi
 def outcomes(entries: DataFrame, rows: DataFrame) -> DataFrame:
     """What buying at each entry would have led to within 15 minutes, and how far the price moved around it.
 
-    Both are feature rows.  Entries meet the rows of the five-minute bins that they
-    reach into, so the work follows the number of entries, and a busy series is
-    spread over its bins.  Entries too close to the end of their series, or
-    without a later row in time, are left out.
+    Both are feature rows.  They meet in blocks of an hour, which also hold the
+    rows outside that their entries reach.  An entry reads its stretches of the
+    block's sorted rows in place, so pairs of entries and rows are never built.
+    Entries too close to the end of their series, or without a later row in time,
+    are left out.
     """
-    order = [F.col(c) for c in BOOK_ORDER]
-    bins = F.sequence(F.floor((F.col("timestamp") - NEAR_MS) / NEAR_MS), F.floor((F.col("timestamp") + PATH_MS) / NEAR_MS))
-    asked = entries.select(*SERIES, F.struct(*order).alias("at"), F.col("best_ask").alias("ask"), F.col("mid_price_swap").alias("m"),
-                           F.explode(bins).alias("bin"))
-    seen = rows.select(*SERIES, F.floor(F.col("timestamp") / NEAR_MS).alias("bin"), F.struct(*order).alias("now"),
-                       F.col("best_bid").alias("bid"), F.col("mid_price_swap").alias("mid"))
-    met = asked.join(seen, [*SERIES, "bin"])
-    since = F.col("now.timestamp") - F.col("at.timestamp")
-    after, before = (F.col("now") > F.col("at")) & (since <= PATH_MS), (F.col("now") < F.col("at")) & (since >= -NEAR_MS)
-    net = (F.try_divide("bid", "ask") - 1) * 1e4 - COST_BPS
-    soon = after & (since <= NEAR_MS)
-    found = met.where(after | before).groupBy(*SERIES, "at").agg(
-        F.first("m").alias("m"), F.max(F.when(after, F.struct(net.alias("net"), (-since).alias("t")))).alias("top"),
-        F.min(F.when(after, F.struct(net.alias("net"), since.alias("t")))).alias("low"),
-        F.max(F.when(after, F.struct("now", net.alias("net")))).alias("end"),
-        *[f(F.when(when, F.col("mid"))).alias(n) for n, f, when in (
-            ("past_high", F.max, before), ("past_low", F.min, before), ("next_high", F.max, soon), ("next_low", F.min, soon))])
+    reached = F.sequence(F.floor((F.col("timestamp") - PATH_MS) / HOUR_MS), F.floor((F.col("timestamp") + NEAR_MS) / HOUR_MS))
+    prices = ["best_bid", "best_ask", "mid_price_swap"]
+    met = entries.select(*BOOK_ID, *prices, F.floor(F.col("timestamp") / HOUR_MS).alias("block"), F.lit(True).alias("entry")).unionByName(
+        rows.select(*BOOK_ID, *prices, F.explode(reached).alias("block"), F.lit(False).alias("entry")))
+    ids = [f"{name} {kind}" for name, kind in met.select(*BOOK_ID).dtypes]
+    measured = OUTCOMES[:7] + ["future_up_bps_5m", "future_down_bps_5m"]
+    columns = BOOK_ID + measured
+
+    def look_around(met: pd.DataFrame) -> pd.DataFrame:
+        asked, seen = met[met["entry"]], met[~met["entry"]].sort_values(BOOK_ORDER)
+        t, bid, mid = (seen[c].to_numpy() for c in ("timestamp", "best_bid", "mid_price_swap"))
+        order = list(zip(*[seen[c] for c in BOOK_ORDER]))
+        found = []
+        for e in asked.drop_duplicates(BOOK_ORDER).itertuples(index=False):
+            at = (e.timestamp, e.local_timestamp, e.nonce)
+            before, after = bisect_left(order, at), bisect_right(order, at)
+            past = np.searchsorted(t, e.timestamp - NEAR_MS)
+            near, end = np.searchsorted(t, [e.timestamp + NEAR_MS, e.timestamp + PATH_MS], side="right")
+            if after == end:
+                continue
+            # a price of zero divides nothing: its figures are null
+            m = e.mid_price_swap or np.nan
+            net = (bid[after:end] / (e.best_ask or np.nan) - 1) * 1e4 - COST_BPS
+            top, low = net.argmax(), net.argmin()
+            minutes = (t[after:end] - e.timestamp) / MINUTE_MS
+            was, soon = np.append(mid[past:before], e.mid_price_swap), np.append(mid[after:near], e.mid_price_swap)
+            found.append((e.exchange_id, e.symbol, *at, net[top], minutes[top], net[low], minutes[low], net[-1], t[end - 1],
+                          (was.max() - was.min()) / m * 1e4, (soon.max() / m - 1) * 1e4, (e.mid_price_swap / (soon.min() or np.nan) - 1) * 1e4))
+        return pd.DataFrame(found, columns=columns)
+
+    found = met.groupBy(*SERIES, "block").applyInPandas(
+        look_around, ", ".join(ids + [f"{c} {'long' if c == 'end_timestamp' else 'double'}" for c in measured]))
     ends = rows.groupBy(*SERIES).agg(F.max("timestamp").alias("last"))
-    found = found.join(ends, SERIES).where((F.col("last") >= F.col("at.timestamp") + PATH_MS) & F.col("end").isNotNull())
-    m = F.col("m")
-    past = F.try_divide(F.greatest("past_high", m) - F.least("past_low", m), m) * 1e4
-    up, down = (F.try_divide(F.greatest("next_high", m), m) - 1) * 1e4, (F.try_divide(m, F.least("next_low", m)) - 1) * 1e4
-    label = (F.when((F.col("top.net") >= 8) & (F.col("low.net") > -16), "safe_profit").when(F.col("top.net") < 0, "no_profit").otherwise("neutral"))
-    columns = [F.col("top.net"), -F.col("top.t") / MINUTE_MS, F.col("low.net"), F.col("low.t") / MINUTE_MS, F.col("end.net"), F.col("end.now.timestamp"),
-               past, F.greatest(up, down), up, down, F.when(F.greatest(up, down) >= TRIGGER_BPS, 1).otherwise(0), label]
-    return found.select(*SERIES, "at.*", *[c.alias(n) for n, c in zip(OUTCOMES, columns, strict=True)])
+    found = found.join(ends, SERIES).where(F.col("last") >= F.col("timestamp") + PATH_MS)
+    move = F.greatest("future_up_bps_5m", "future_down_bps_5m")
+    label = (F.when((F.col("max_net_bps") >= 8) & (F.col("min_net_bps") > -16), "safe_profit")
+             .when(F.col("max_net_bps") < 0, "no_profit").otherwise("neutral"))
+    return found.withColumns({"future_move_bps_5m": move, "volatility_trigger": F.when(move >= TRIGGER_BPS, 1).otherwise(0),
+                              "label": label}).select(*BOOK_ID, *OUTCOMES)
 
 
 def training_rows(spark: SparkSession, source, gap_ms: int = SAMPLE_MS) -> DataFrame:
