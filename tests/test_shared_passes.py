@@ -75,3 +75,21 @@ def test_taker_features_read_each_book_once(spark):
 
     assert len(taker.taker_features(spark, Books()).collect()) == 50
     assert seen.value == 50
+
+
+def test_earlier_values_from_the_rows_themselves(spark):
+    """Lookups into the own past cross slices and long gaps."""
+    rng, t, rows = random.Random(3), 0, []
+    for i in range(300):
+        t += rng.choice([0, 0, 300, 1_500, 4_000, 60_000 if i % 50 == 49 else 10])
+        rows.append(("binance", "BTC/USDT", t, rng.randrange(5), i, None if i % 17 == 0 else float(i)))
+    left = spark.createDataFrame(rows, "exchange_id string, symbol string, timestamp long, local_timestamp long, nonce long, mid double")
+    lags = {"near": 1_000, "far": 7_000}
+    joined = asof_join(left, [], slice_ms=10_000, earlier={name: ("mid", ms) for name, ms in lags.items()}, order=["local_timestamp", "nonce"])
+    got = {r.nonce: (r.near, r.far) for r in joined.collect()}
+    ordered = sorted(rows, key=lambda r: r[2:5])
+
+    def before(at, ms):
+        return next((r[5] for r in reversed(ordered) if r[2] <= at - ms), None)
+
+    assert got == {r[4]: tuple(before(r[2], ms) for ms in lags.values()) for r in rows}

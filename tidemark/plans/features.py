@@ -150,15 +150,9 @@ def forward_return(spark: SparkSession, root: str) -> DataFrame:
 def trailing_return_cols(swap: DataFrame, minutes=RETURN_MINUTES) -> DataFrame:
     """Add ``ret_{m}m`` and ``abs_ret_{m}m`` against the last mid at or before t - m."""
     base = swap.select(*BOOK_ID, B.mid().alias("mid"))
-    sides = [
-        Side(base.select(*SERIES, (F.col("timestamp") + m * MINUTE_MS).alias("_vis"),
-                         "local_timestamp", "nonce", "mid"),
-             name=f"_past{m}", payload=["mid"], time_col="_vis", tie=["local_timestamp", "nonce"])
-        for m in minutes
-    ]
-    out = asof_join(base, sides)
+    out = asof_join(base, [], earlier={f"_past{m}": ("mid", m * MINUTE_MS) for m in minutes}, order=["local_timestamp", "nonce"])
     for m in minutes:
-        ret = (F.try_divide(F.col("mid"), F.col(f"_past{m}.mid")) - 1) * 1e4
+        ret = (F.try_divide(F.col("mid"), F.col(f"_past{m}")) - 1) * 1e4
         out = out.withColumn(f"ret_{m}m", ret).withColumn(f"abs_ret_{m}m", F.abs(ret))
     return out.drop(*[f"_past{m}" for m in minutes])
 

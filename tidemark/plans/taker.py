@@ -52,9 +52,9 @@ MODEL_FEATURES = (
 
 def taker_rows(spark: SparkSession, root: str) -> DataFrame:
     """Per swap book: the 42 taker features (plus the book id and series)."""
-    # five steps read the books, none of them below the fifth level
-    top = {side: F.slice(side, 1, 5) for side in ("bid_prices", "bid_volumes", "ask_prices", "ask_volumes")}
-    swap = reuse(books(spark, root, "swap").select(*BOOK_ID, *[c.alias(side) for side, c in top.items()]))
+    # several steps read the books; only the deeper imbalance needs more than their best level
+    top = {side: F.slice(side, 1, 1) for side in ("bid_prices", "bid_volumes", "ask_prices", "ask_volumes")}
+    swap = reuse(books(spark, root, "swap").select(*BOOK_ID, B.imbalance(5).alias("swap_obi_l5"), *[c.alias(side) for side, c in top.items()]))
     spot = books(spark, root, "spot").select(*SERIES, *BOOK_ORDER, B.imbalance(1).alias("obi1"),
                                              B.imbalance(5).alias("obi5"), B.mid().alias("mid"))
     lengths = [s * 1000 for s in BAR_SECONDS]
@@ -63,7 +63,6 @@ def taker_rows(spark: SparkSession, root: str) -> DataFrame:
     obars = reuse(book_ofi_bars(swap, lengths, keys=SERIES))
     volatility = [f"realized_vol_bps_{m}m" for m in RETURN_MINUTES]
     rv = reuse(_realized_vol(_resample_last(swap), prefix="realized_vol_bps_").select(*SERIES, "second_end", *volatility))
-    mids = swap.select(*SERIES, "timestamp", "local_timestamp", "nonce", B.mid().alias("mid"))
     sides = (
         [Side(spot, "_spot", ["obi1", "obi5", "mid"], tie=["local_timestamp", "nonce"]),
          mark_side(distinct_table(spark, root, "mark_price_swap")),
@@ -72,16 +71,15 @@ def taker_rows(spark: SparkSession, root: str) -> DataFrame:
          Side(rv, "_rv", volatility, time_col="second_end")]
         + bar_sides(tbars, lengths, ["signed_turnover", "turnover", "trades"], "_tb")
         + bar_sides(obars, lengths, ["ofi"], "_ob")
-        + [Side(mids.withColumn("_vis", F.col("timestamp") + m * MINUTE_MS).drop("timestamp"), f"_past{m}",
-                ["mid"], time_col="_vis", tie=["local_timestamp", "nonce"]) for m in RETURN_MINUTES]
     )
     left = swap.select(*BOOK_ID, B.mid().alias("mid_price_swap"), B.micro_price().alias("micro_price_swap"),
                        B.spread().alias("spread_swap"), B.best_bid().alias("best_bid"), B.best_ask().alias("best_ask"),
-                       B.imbalance(1).alias("swap_obi_l1"), B.imbalance(5).alias("swap_obi_l5"))
-    j = asof_join(left, sides)
+                       B.imbalance(1).alias("swap_obi_l1"), "swap_obi_l5")
+    j = asof_join(left, sides, earlier={f"_past{m}": ("mid_price_swap", m * MINUTE_MS) for m in RETURN_MINUTES},
+                  order=["local_timestamp", "nonce"])
     cols = [F.col(f"_rv.realized_vol_bps_{m}m").alias(f"realized_vol_bps_{m}m") for m in RETURN_MINUTES]
     for m in RETURN_MINUTES:
-        ret = (F.try_divide(F.col("mid_price_swap"), F.col(f"_past{m}.mid")) - 1) * 1e4
+        ret = (F.try_divide(F.col("mid_price_swap"), F.col(f"_past{m}")) - 1) * 1e4
         cols += [ret.alias(f"return_bps_{m}m"), F.abs(ret).alias(f"abs_return_bps_{m}m")]
     for s in BAR_SECONDS:
         tb = f"_tb{s * 1000}"
